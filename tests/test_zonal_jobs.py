@@ -1,0 +1,15 @@
+import pytest
+
+from gridlens.plans import reference_sql, zonal_jobs
+from tests.compare import assert_same, duck
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+def test_province_elevation_slice_matches_sql(spark, sf001, con):
+    df = zonal_jobs.province_elevation_slice(spark, sf001)
+    assert df.columns == ["iso3", "adm0_name", "adm1_name", "elevation_bin", "aez5_clas", "maiz_h", "cass_y"]
+    assert_same(df, con, reference_sql()["province_elevation_slice"])
