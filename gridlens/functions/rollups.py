@@ -37,18 +37,39 @@ WEIGHTED_FORMULA = re.compile(rf"^\s*SUM\({_ONE}\*{_ONE}\)\s*/\s*SUM\({_ONE}\)\s
 UNROUNDED = frozenset({"x", "y"})
 
 
+# Grain of the exact part of a split sum (a power of two, so splitting is exact).
+_GRAIN = 2.0 ** -20
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum of doubles that does not depend on the order of the rows.
+
+    Each value is split into a multiple of 2^-20 and a remainder below it
+    (``%`` on doubles is exact). The multiples add up exactly while partial
+    sums stay below 2^33; the tiny remainders carry the rest. The result is
+    the correctly rounded sum in practice, so a rounded mean or total is the
+    same however Spark partitions the cells. NULL when there are no values.
+    """
+    low = c % F.lit(_GRAIN)
+    return F.sum(c - low) + F.sum(low)
+
+
 def sum_or_zero(c: Column) -> Column:
-    return F.coalesce(F.sum(c), F.lit(0.0))
+    return F.coalesce(exact_sum(c), F.lit(0.0))
+
+
+def mean(c: Column) -> Column:
+    return F.try_divide(exact_sum(c), F.count(c).cast("double"))
 
 
 def ratio_of_sums(numerator: str, denominator: str, scale: float = 1.0) -> Column:
-    ratio = F.try_divide(sum_or_zero(F.col(numerator)), F.sum(F.col(denominator)))
+    ratio = F.try_divide(sum_or_zero(F.col(numerator)), exact_sum(F.col(denominator)))
     return ratio * F.lit(float(scale)) if scale != 1.0 else ratio
 
 
 def weighted_mean(value: str, weight: str) -> Column:
     v, w = F.col(value), F.col(weight)
-    return F.try_divide(F.sum(v * w), F.sum(F.when(v.isNotNull(), w)))
+    return F.try_divide(exact_sum(v * w), exact_sum(F.when(v.isNotNull(), w)))
 
 
 def dominant(c: Column) -> Column:
@@ -66,7 +87,7 @@ def rollup_expr(ind: Indicator) -> Column:
         return sum_or_zero(F.col(m.group(1) if m else ind.code))
     if kind == "AVG":
         m = AVG_FORMULA.match(formula)
-        return F.avg(F.col(m.group(1) if m else ind.code))
+        return mean(F.col(m.group(1) if m else ind.code))
     if kind == "WGHTD":
         m = WEIGHTED_FORMULA.match(formula)
         if m and m.group(2).lower() == m.group(3).lower():

@@ -196,3 +196,23 @@ def broadcast_zones(
     cond = [keyed[k].eqNullSafe(zones[f"_z_{k}"]) for k in names]
     joined = keyed.join(zones, cond, "inner")
     return joined.select(*unique(list(carry) + names), *codes)
+
+
+def summarise_lists(cells: DataFrame, catalog: Catalog, lists: DataFrame, indicators: Iterable[str],
+                    list_key: str = "pick_id") -> DataFrame:
+    """Roll indicators up over every cell list at once, one row per list.
+
+    Repeated ``(list, cell)`` rows collapse in a map-side aggregate first, so
+    a much-repeated pair never reaches the join whole; ids that are no cell
+    join to nothing. Lists with no matched cell still get a row
+    (``n_cells`` 0, sums 0, other roll-ups NULL).
+    """
+    from gridlens.functions.rollups import input_columns
+
+    codes = unique(indicators)
+    needed = unique(["cell_id"] + [c for code in codes for c in input_columns(catalog.get(code))])
+    pairs = lists.select(list_key, "cell_id").dropDuplicates([list_key, "cell_id"])
+    measured = cells.select(*needed).withColumn("_hit", F.lit(1))
+    joined = pairs.join(measured, "cell_id", "left")
+    return joined.groupBy(list_key).agg(F.count("_hit").alias("n_cells"),
+                                        *[rollup(catalog.get(c)) for c in codes])

@@ -23,3 +23,23 @@ def reference_sql() -> dict[str, str]:
         if entry.name.endswith(".sql"):
             out[entry.name[:-4]] = entry.read_text()
     return out
+
+
+def jobs() -> dict:
+    """Every ready-made job, keyed by name (for tests and tools)."""
+    import inspect
+
+    from gridlens.plans import zonal_jobs
+
+    modules = [zonal_jobs]
+    for extra in ("catalog_jobs", "geometry_jobs", "ranking_jobs", "distribution_jobs", "export_jobs", "router"):
+        try:
+            modules.append(__import__(f"gridlens.plans.{extra}", fromlist=[extra]))
+        except ImportError:
+            pass
+    out = {}
+    for mod in modules:
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            if fn.__module__ == mod.__name__ and not name.startswith("_"):
+                out[name] = fn
+    return out

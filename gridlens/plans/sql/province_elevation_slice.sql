@@ -3,11 +3,11 @@
 WITH b AS (
   SELECT *, CASE WHEN e <= 300 THEN NULL WHEN e <= 500 THEN 1 WHEN e <= 1000 THEN 2
                  WHEN e <= 2000 THEN 3 WHEN e <= 4500 THEN 4 END AS elevation_bin
-  FROM (SELECT *, nullif(elevation, 'NaN'::DOUBLE) AS e FROM grid_cells WHERE iso3 = 'QDB')
+  FROM (SELECT *, if(isnan(elevation), NULL, elevation) AS e FROM grid_cells WHERE iso3 = 'QDB')
 ), m AS (
   SELECT iso3, adm0_name, adm1_name, elevation_bin,
-         coalesce(sum(nullif(maiz_h, 'NaN'::DOUBLE)), 0) AS maiz_h,
-         coalesce(sum(nullif(cass_p, 'NaN'::DOUBLE)), 0) / nullif(sum(nullif(cass_h, 'NaN'::DOUBLE)), 0) * 1000 AS cass_y
+         coalesce(fsum(if(isnan(maiz_h), NULL, maiz_h)), 0) AS maiz_h,
+         coalesce(fsum(if(isnan(cass_p), NULL, cass_p)), 0) / nullif(fsum(if(isnan(cass_h), NULL, cass_h)), 0) * 1000 AS cass_y
   FROM b GROUP BY ALL
 ), z AS (
   SELECT iso3, adm0_name, adm1_name, elevation_bin, aez5_clas FROM b WHERE aez5_clas IS NOT NULL
