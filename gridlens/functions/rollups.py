@@ -37,11 +37,16 @@ WEIGHTED_FORMULA = re.compile(rf"^\s*SUM\({_ONE}\*{_ONE}\)\s*/\s*SUM\({_ONE}\)\s
 UNROUNDED = frozenset({"x", "y"})
 
 
-# Grain of the exact part of a split sum (a power of two, so splitting is exact).
-_GRAIN = 2.0 ** -20
+# Grain of the exact part of a split sum: 2^-20, written exactly.
+_GRAIN = "9.5367431640625E-7"
 
 
-def exact_sum(c: Column) -> Column:
+def q(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def exact_sum_sql(e: str) -> str:
     """Sum of doubles that does not depend on the order of the rows.
 
     Each value is split into a multiple of 2^-20 and a remainder below it
@@ -50,59 +55,77 @@ def exact_sum(c: Column) -> Column:
     the correctly rounded sum in practice, so a rounded mean or total is the
     same however Spark partitions the cells. NULL when there are no values.
     """
-    low = c % F.lit(_GRAIN)
-    return F.sum(c - low) + F.sum(low)
+    return f"(sum(({e}) - (({e}) % {_GRAIN})) + sum(({e}) % {_GRAIN}))"
 
 
-def sum_or_zero(c: Column) -> Column:
-    return F.coalesce(exact_sum(c), F.lit(0.0))
+def sum_sql(e: str) -> str:
+    return f"coalesce({exact_sum_sql(e)}, 0D)"
+
 
+def mean_sql(e: str) -> str:
+    return f"try_divide({exact_sum_sql(e)}, CAST(count({e}) AS DOUBLE))"
 
-def mean(c: Column) -> Column:
-    return F.try_divide(exact_sum(c), F.count(c).cast("double"))
 
+def ratio_sql(numerator: str, denominator: str, scale: float = 1.0) -> str:
+    ratio = f"try_divide({sum_sql(q(numerator))}, {exact_sum_sql(q(denominator))})"
+    return f"({ratio} * {float(scale)!r}D)" if scale != 1.0 else ratio
 
-def ratio_of_sums(numerator: str, denominator: str, scale: float = 1.0) -> Column:
-    ratio = F.try_divide(sum_or_zero(F.col(numerator)), exact_sum(F.col(denominator)))
-    return ratio * F.lit(float(scale)) if scale != 1.0 else ratio
+
+def weighted_mean_sql(value: str, weight: str) -> str:
+    v, w = q(value), q(weight)
+    return f"try_divide({exact_sum_sql(f'{v} * {w}')}, {exact_sum_sql(f'CASE WHEN {v} IS NOT NULL THEN {w} END')})"
+
+
+def dominant_sql(code: str) -> str:
+    return f"mode({q(code)}, true)"
+
+
+def exact_sum(c: Column) -> Column:
+    """Column form of :func:`exact_sum_sql` for callers holding a Column."""
+    low = c % F.lit(2.0 ** -20)
+    return F.sum(c - low) + F.sum(low)
 
 
-def weighted_mean(value: str, weight: str) -> Column:
-    v, w = F.col(value), F.col(weight)
-    return F.try_divide(exact_sum(v * w), exact_sum(F.when(v.isNotNull(), w)))
+def sum_or_zero(c: Column) -> Column:
+    return F.coalesce(exact_sum(c), F.lit(0.0))
 
 
 def dominant(c: Column) -> Column:
     return F.mode(c, deterministic=True)
 
 
-def rollup_expr(ind: Indicator) -> Column:
-    """The unrounded aggregate expression of one indicator."""
+def rollup_sql(ind: Indicator) -> str:
+    """The unrounded aggregate of one indicator as a Spark SQL expression."""
     kind = (ind.kind or "").upper()
     formula = ind.formula or ""
     if kind == "DOMINANT" or (ind.is_class and kind in ("", "DOMINANT")):
-        return dominant(F.col(ind.code))
+        return dominant_sql(ind.code)
     if kind == "SUM":
         m = SUM_FORMULA.match(formula)
-        return sum_or_zero(F.col(m.group(1) if m else ind.code))
+        return sum_sql(q(m.group(1) if m else ind.code))
     if kind == "AVG":
         m = AVG_FORMULA.match(formula)
-        return mean(F.col(m.group(1) if m else ind.code))
+        return mean_sql(q(m.group(1) if m else ind.code))
     if kind == "WGHTD":
         m = WEIGHTED_FORMULA.match(formula)
         if m and m.group(2).lower() == m.group(3).lower():
-            return weighted_mean(m.group(1), m.group(2))
+            return weighted_mean_sql(m.group(1), m.group(2))
         m = RATIO_FORMULA.match(formula)
         if m:
-            return ratio_of_sums(m.group(1), m.group(2), float(m.group(3)) if m.group(3) else 1.0)
+            return ratio_sql(m.group(1), m.group(2), float(m.group(3)) if m.group(3) else 1.0)
         raise ValueError(f"{ind.code}: unsupported weighted formula {formula!r}")
     if kind == "CUSTOM":
         if not formula:
             raise ValueError(f"{ind.code}: custom roll-up without a formula")
-        return F.expr(formula)
+        return formula
     raise ValueError(f"{ind.code}: unknown roll-up kind {ind.kind!r}")
 
 
+def rollup_expr(ind: Indicator) -> Column:
+    """The unrounded aggregate expression of one indicator."""
+    return F.expr(rollup_sql(ind))
+
+
 def input_columns(ind: Indicator) -> list[str]:
     """Cell columns a roll-up reads (a yield reads production and area)."""
     kind = (ind.kind or "").upper()
@@ -128,6 +151,28 @@ def round_to_catalog(c: Column, ind: Indicator | None, name: str | None = None)
     return F.bround(c, int(ind.dec))
 
 
-def rollup(ind: Indicator, alias: str | None = None) -> Column:
-    """Rounded roll-up of one indicator, named after its code."""
-    return round_to_catalog(rollup_expr(ind), ind).alias(alias or ind.code)
+def rounded_sql(ind: Indicator, e: str) -> str:
+    if ind.is_class or ind.dec is None or ind.code in UNROUNDED:
+        return e
+    return f"bround({e}, {int(ind.dec)})"
+
+
+def rollup(ind: Indicator, alias: str | None = None, cast: str | None = None) -> Column:
+    """Rounded roll-up of one indicator, named after its code (one expression, one call)."""
+    e = rounded_sql(ind, rollup_sql(ind))
+    if cast:
+        e = f"CAST({e} AS {cast})"
+    return F.expr(f"{e} AS {q(alias or ind.code)}")
+
+
+def sql_string(value) -> str:
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literal_map(pairs: dict) -> Column:
+    """A string-to-string map literal built in one expression."""
+    if not pairs:
+        return F.expr("map()").cast("map<string,string>")
+    return F.expr("map(" + ", ".join(f"{sql_string(k)}, {sql_string(v)}" for k, v in pairs.items()) + ")")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.rollups import rollup
+from gridlens.functions.rollups import literal_map, rollup
 from gridlens.sources.catalog import Catalog
 
 COORDINATES = ("x", "y")
@@ -28,9 +28,9 @@ def long_rollup_table(cells: DataFrame, catalog: Catalog, keys: Sequence[str],
     small aggregated result is unpivoted into long rows.
     """
     codes = list(codes) if codes is not None else published_continuous(cells, catalog)
-    wide = cells.groupBy(*keys).agg(*[rollup(catalog.get(c)).cast("double") for c in codes])
+    wide = cells.groupBy(*keys).agg(*[rollup(catalog.get(c), cast="double") for c in codes])
     long = wide.unpivot(list(keys), codes, "code", "value")
     if not with_rollup:
         return long
-    kinds = F.create_map(*[x for c in codes for x in (F.lit(c), F.lit(catalog.get(c).extra.get("agg_type")))])
+    kinds = literal_map({c: catalog.get(c).extra.get("agg_type") for c in codes})
     return long.select(*keys, "code", kinds[F.col("code")].alias("rollup"), "value")
