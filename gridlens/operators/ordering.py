@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.session import cut_lineage
+
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "position",
                 by: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +26,9 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "posit
     order = [F.col(o) if isinstance(o, str) else o for o in order]
     if by:
         return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    ranged = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    # Materialised once: the range bounds come from sampling, so the counts and
+    # the numbering must read the very same partitions.
+    ranged = cut_lineage(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn("_n", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = sorted((r["_pid"], r["count"]) for r in ranged.groupBy("_pid").count().collect())
     offsets, running = [], 0
