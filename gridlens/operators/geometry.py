@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions import wkt
+from gridlens.functions.rollups import input_columns, rollup
+from gridlens.operators.filters import unique
+from gridlens.operators.zonal import plan_zones
 from gridlens.functions.grid import DEFAULT_GRID, GridSpec
 
 TILE = 12  # lattice cells per tile side (one degree on the default grid)
@@ -139,3 +142,17 @@ def small_polygon_cells(parsed: DataFrame, cells: DataFrame, grid: GridSpec = DE
     inside = cells_inside_parts(parts, cells, grid).select("geom_id").distinct()
     uncovered = parts.join(inside, "geom_id", "left_anti")
     return locate_points(outer_vertices(uncovered), cells, grid).select("geom_id", "cell_id")
+
+
+def summarise_selection(cells: DataFrame, catalog, selection: DataFrame, indicators, by=()) -> DataFrame:
+    """Roll indicators up over each geometry's cells, by country and optional zones.
+
+    An empty selection gives no rows; it never means every cell.
+    """
+    codes = unique(indicators)
+    plan = plan_zones(cells, catalog, by)
+    needed = unique(["cell_id", "iso3"] + plan.class_keys
+                    + [c for code in codes for c in input_columns(catalog.get(code))])
+    keyed = selection.select("geom_id", "cell_id").join(cells.select(*needed), "cell_id")
+    keys = ["geom_id", "iso3"] + [k for k in plan.class_keys if k != "iso3"]
+    return keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_cells"), *[rollup(catalog.get(c)) for c in codes])

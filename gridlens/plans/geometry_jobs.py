@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from gridlens.functions import wkt
 from gridlens.functions.grid import grid_index as lattice_index
 from gridlens.operators import geometry as G
-from gridlens.operators.filters import unique
-from gridlens.operators.zonal import plan_zones
-from gridlens.functions.rollups import input_columns, rollup
 from gridlens.plans.common import cells_and_catalog
 from gridlens.session import work_path
 from gridlens.sources.tables import read_cells, read_query_shapes
@@ -63,26 +60,12 @@ def geometry_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.geometry_cells(_parsed(spark, data_dir), read_cells(spark, data_dir))
 
 
-def summarise_geometries(cells: DataFrame, catalog, selection: DataFrame, indicators, by=()) -> DataFrame:
-    """Roll indicators up over each geometry's cells, by country and optional zones.
-
-    An empty selection gives no rows; it never means every cell.
-    """
-    codes = unique(indicators)
-    plan = plan_zones(cells, catalog, by)
-    needed = unique(["cell_id", "iso3"] + plan.class_keys
-                    + [c for code in codes for c in input_columns(catalog.get(code))])
-    keyed = selection.select("geom_id", "cell_id").join(cells.select(*needed), "cell_id")
-    keys = ["geom_id", "iso3"] + [k for k in plan.class_keys if k != "iso3"]
-    return keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_cells"), *[rollup(catalog.get(c)) for c in codes])
-
-
 def summary_by_geometry(spark: SparkSession, data_dir: str,
                         indicators=("maiz_h", "maiz_p", "maiz_y", "pn12_tot", "aez5_clas")) -> DataFrame:
     """Indicators rolled up over each geometry's cells, one row per geometry and country."""
     cells, catalog = cells_and_catalog(spark, data_dir)
     selection = G.geometry_cells(_parsed(spark, data_dir), cells)
-    return summarise_geometries(cells, catalog, selection, indicators)
+    return G.summarise_selection(cells, catalog, selection, indicators)
 
 
 def geometry_by_zone_summary(spark: SparkSession, data_dir: str,
@@ -90,4 +73,4 @@ def geometry_by_zone_summary(spark: SparkSession, data_dir: str,
     """Indicators over each geometry's cells by country and agro-ecological zone."""
     cells, catalog = cells_and_catalog(spark, data_dir)
     selection = G.geometry_cells(_parsed(spark, data_dir), cells)
-    return summarise_geometries(cells, catalog, selection, indicators, by=["aez8_clas"])
+    return G.summarise_selection(cells, catalog, selection, indicators, by=["aez8_clas"])
