@@ -1,0 +1,6 @@
+"""No streaming jobs.
+
+The cell table is a snapshot: a new release replaces it as a whole and is
+loaded with :func:`gridlens.sources.cell_store.store_cells`. There are no
+event times, late data or per-key state to keep, so every job is a batch job.
+"""
