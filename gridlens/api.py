@@ -17,6 +17,7 @@ from gridlens.operators import distribution, geometry, legend
 from gridlens.operators.filters import UNASSIGNED_NAME, filter_countries, select_layers
 from gridlens.operators.zonal import broadcast_zones, summarise
 from gridlens.sinks import raster, tables
+from gridlens.session import cut_lineage
 from gridlens.sources.catalog import Catalog
 from gridlens.sources.tables import read_cells
 
@@ -39,7 +40,7 @@ def query(spark: SparkSession, data_dir: str, var: Sequence[str], iso3=None, by:
     catalog = Catalog.load(spark, data_dir)
     if wkt is not None:
         shapes = wkt if isinstance(wkt, DataFrame) else spark.createDataFrame([(1, wkt)], "geom_id long, wkt string")
-        parsed = wkt_text.parse(shapes)
+        parsed = cut_lineage(wkt_text.parse(shapes))
         selection = geometry.geometry_cells(parsed, cells)
         return geometry.summarise_selection(cells, catalog, selection, var, by=[b for b in by if isinstance(b, str)])
     if output == "table":

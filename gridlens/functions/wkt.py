@@ -56,7 +56,7 @@ POLYGON_TYPES = ("POLYGON", "MULTIPOLYGON")
 
 def _xy(pair: Column) -> Column:
     nums = F.split(F.trim(pair), " ")
-    return F.struct(nums[0].try_cast("double").alias("x"), nums[1].try_cast("double").alias("y"))
+    return F.struct(F.get(nums, 0).try_cast("double").alias("x"), F.get(nums, 1).try_cast("double").alias("y"))
 
 
 def _ring(text: Column) -> Column:
@@ -86,8 +86,8 @@ def parse(shapes: DataFrame, wkt: str = "wkt") -> DataFrame:
     flat = F.split(F.trim(F.regexp_replace(b, r"[(),]", " ")), " +")
     n_pairs = (F.size(flat) / 2).cast("int")
     points = F.transform(F.sequence(F.lit(0), n_pairs - 1),
-                         lambda i: F.struct(flat[2 * i].try_cast("double").alias("x"),
-                                            flat[2 * i + 1].try_cast("double").alias("y")))
+                         lambda i: F.struct(F.get(flat, 2 * i).try_cast("double").alias("x"),
+                                            F.get(flat, 2 * i + 1).try_cast("double").alias("y")))
     polygon = F.array(_rings(b))
     multi_inner = F.regexp_replace(F.trim(b), r"^\( ?\( ?\( ?| ?\) ?\) ?\)$", "")
     multipolygon = F.transform(F.split(multi_inner, r" ?\) ?\) ?, ?\( ?\( ?"),

@@ -9,12 +9,21 @@ from gridlens.functions import wkt
 from gridlens.functions.grid import grid_index as lattice_index
 from gridlens.operators import geometry as G
 from gridlens.plans.common import cells_and_catalog
-from gridlens.session import work_path
+from gridlens.session import cut_lineage, work_path
 from gridlens.sources.tables import read_cells, read_query_shapes
 
 
 def _parsed(spark, data_dir):
-    return wkt.parse(read_query_shapes(spark, data_dir))
+    return parsed_shapes(spark, data_dir)
+
+
+def parsed_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested shapes parsed once and stored in the checkpoint folder.
+
+    Parsing long rings is the costly step and every selection reads the
+    parsed shapes several times (points, candidates, edges, vertices).
+    """
+    return cut_lineage(wkt.parse(read_query_shapes(spark, data_dir)))
 
 
 def parse_geometries(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from gridlens.operators import similarity as S
 from gridlens.operators.filters import assigned, filter_countries
 from gridlens.operators.zonal import summarise
 from gridlens.plans.common import cells_and_catalog
-from gridlens.functions import wkt
-from gridlens.sources.tables import read_cells, read_query_shapes
+from gridlens.plans.geometry_jobs import parsed_shapes
+from gridlens.sources.tables import read_cells
 
 
 def unpivot_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def rank_commodities_by_zone(spark: SparkSession, data_dir: str, country: str =
 def rank_commodities_by_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crops ranked by area and production within each geometry and country touched."""
     cells, catalog = cells_and_catalog(spark, data_dir)
-    selection = G.geometry_cells(wkt.parse(read_query_shapes(spark, data_dir)), cells)
+    selection = G.geometry_cells(parsed_shapes(spark, data_dir), cells)
     codes = R.product_codes(cells, catalog, ("h", "p"))
     selected = selection.select("geom_id", "cell_id").join(cells.select("cell_id", "iso3", *codes), "cell_id")
     totals = R.crop_totals(selected, catalog, ["geom_id", "iso3"], measures=("h", "p"))
