@@ -20,6 +20,7 @@ All of them are built-in aggregates, so Spark runs them as a partial
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -126,6 +127,49 @@ def rollup_expr(ind: Indicator) -> Column:
     return F.expr(rollup_sql(ind))
 
 
+@dataclass(frozen=True)
+class RollupTerms:
+    """A roll-up written as two per-cell terms and a finishing rule.
+
+    Every SUM, AVG and WGHTD roll-up is ``finish(sum(numerator),
+    sum(denominator))``: a sum keeps the numerator sum (0 when empty); a
+    ratio divides the sums and scales; a mean divides the numerator sum by
+    the denominator sum, where the denominator counts (or weighs) only the
+    cells whose numerator is present. Writing roll-ups this way lets many
+    indicators share one fixed aggregate over ``(zone, code)`` rows.
+    """
+    numerator: str
+    denominator: str
+    finish: str  # "sum", "ratio" or "mean"
+    scale: float = 1.0
+
+
+def rollup_terms(ind: Indicator) -> RollupTerms | None:
+    """The per-cell terms of a SUM, AVG or WGHTD roll-up; None for others."""
+    kind = (ind.kind or "").upper()
+    formula = ind.formula or ""
+    none = "CAST(NULL AS DOUBLE)"
+    if ind.is_class or kind in ("DOMINANT", "CUSTOM"):
+        return None
+    if kind == "SUM":
+        m = SUM_FORMULA.match(formula)
+        return RollupTerms(q(m.group(1) if m else ind.code), none, "sum")
+    if kind == "AVG":
+        m = AVG_FORMULA.match(formula)
+        v = q(m.group(1) if m else ind.code)
+        return RollupTerms(v, f"CASE WHEN {v} IS NOT NULL THEN 1D END", "mean")
+    if kind == "WGHTD":
+        m = WEIGHTED_FORMULA.match(formula)
+        if m and m.group(2).lower() == m.group(3).lower():
+            v, w = q(m.group(1)), q(m.group(2))
+            return RollupTerms(f"{v} * {w}", f"CASE WHEN {v} IS NOT NULL THEN {w} END", "mean")
+        m = RATIO_FORMULA.match(formula)
+        if m:
+            return RollupTerms(q(m.group(1)), q(m.group(2)), "ratio", float(m.group(3)) if m.group(3) else 1.0)
+        raise ValueError(f"{ind.code}: unsupported weighted formula {formula!r}")
+    return None
+
+
 def input_columns(ind: Indicator) -> list[str]:
     """Cell columns a roll-up reads (a yield reads production and area)."""
     kind = (ind.kind or "").upper()

@@ -7,8 +7,7 @@ later aggregate treats NaN as missing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, FloatType
 
 # The nine identity columns that lead every cell-level result.
@@ -30,15 +29,20 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN by NULL in every floating-point column.
 
     The projection is a plain alias per column, so Catalyst still prunes the
-    unused ones and pushes filters on other columns to the scan.
+    unused ones and pushes filters on other columns to the scan. It is sent
+    to Spark as one list of SQL expressions: a wide cell table has hundreds
+    of columns, and building them one ``Column`` at a time costs a round trip
+    to the JVM each.
     """
-    cols: list[Column] = []
+    exprs: list[str] = []
     for field in df.schema.fields:
+        name = "`" + field.name.replace("`", "``") + "`"
         if isinstance(field.dataType, (DoubleType, FloatType)):
-            cols.append(F.nanvl(F.col(field.name), F.lit(None).cast(field.dataType)).alias(field.name))
+            kind = field.dataType.simpleString()
+            exprs.append(f"nanvl({name}, CAST(NULL AS {kind})) AS {name}")
         else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)
+            exprs.append(name)
+    return df.selectExpr(*exprs)
 
 
 def read_cells(spark: SparkSession, data_dir: str, name: str = "grid_cells") -> DataFrame:
