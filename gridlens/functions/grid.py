@@ -36,10 +36,11 @@ class GridSpec:
         return F.lit(self.north) - (row + F.lit(0.5)) / F.lit(float(self.cells_per_degree))
 
     def clamp_row(self, r: Column) -> Column:
-        return F.least(F.greatest(r, F.lit(0)), F.lit(self.nrows - 1))
+        # least() and greatest() skip NULLs; a missing row stays missing.
+        return F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(0)), F.lit(self.nrows - 1)))
 
     def clamp_col(self, c: Column) -> Column:
-        return F.least(F.greatest(c, F.lit(0)), F.lit(self.ncols - 1))
+        return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(0)), F.lit(self.ncols - 1)))
 
 
 DEFAULT_GRID = GridSpec()

@@ -140,7 +140,7 @@ class RollupTerms:
     """
     numerator: str
     denominator: str
-    finish: str  # "sum", "ratio" or "mean"
+    finish: str  # "sum", "ratio", "mean" or "none" (no usable formula: NULL)
     scale: float = 1.0
 
 
@@ -166,7 +166,8 @@ def rollup_terms(ind: Indicator) -> RollupTerms | None:
         m = RATIO_FORMULA.match(formula)
         if m:
             return RollupTerms(q(m.group(1)), q(m.group(2)), "ratio", float(m.group(3)) if m.group(3) else 1.0)
-        raise ValueError(f"{ind.code}: unsupported weighted formula {formula!r}")
+        # A weighted roll-up without a readable formula has no value.
+        return RollupTerms(none, none, "none")
     return None
 
 

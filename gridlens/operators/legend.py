@@ -44,7 +44,9 @@ def ramp_step(v: Column, lo: float | None, hi: float | None, steps: int = 100) -
         return F.lit(None).cast("int")
     if hi == lo:
         return F.when(v.isNotNull(), F.lit(1))
-    return F.least(F.lit(steps), F.lit(1) + F.floor(F.lit(float(steps)) * (v - F.lit(lo)) / F.lit(hi - lo))).cast("int")
+    # least() skips NULLs, so a missing value is kept NULL explicitly.
+    step = F.least(F.lit(steps), F.lit(1) + F.floor(F.lit(float(steps)) * (v - F.lit(lo)) / F.lit(hi - lo)))
+    return F.when(v.isNotNull(), step).cast("int")
 
 
 def legend_stops(cells: DataFrame, catalog: Catalog, layers: Sequence[str], intervals: int = 8) -> DataFrame:

@@ -30,7 +30,9 @@ def long_rollup_table(cells: DataFrame, catalog: Catalog, keys: Sequence[str],
     whole-stage code generation however many indicators there are, and the
     map-side partial aggregate shrinks each task's output to one row per
     zone and code before the shuffle. Roll-ups that are not sums of terms
-    (a custom expression) are aggregated separately and appended.
+    (a custom expression) are aggregated separately and appended. A
+    weighted roll-up whose catalog formula cannot be read gets NULL values
+    rather than failing the whole table.
     """
     codes = list(codes) if codes is not None else published_continuous(cells, catalog)
     terms = {c: rollup_terms(catalog.get(c)) for c in codes}
@@ -48,7 +50,7 @@ def long_rollup_table(cells: DataFrame, catalog: Catalog, keys: Sequence[str],
         scale = literal_map({c: repr(terms[c].scale) for c in stacked})[F.col("code")].cast("double")
         value = (F.when(finish == "sum", F.coalesce("sn", F.lit(0.0)))
                  .when(finish == "ratio", F.try_divide(F.coalesce("sn", F.lit(0.0)), F.col("sd")) * scale)
-                 .otherwise(F.try_divide("sn", "sd")))
+                 .when(finish == "mean", F.try_divide("sn", "sd")))
         parts.append(sums.select(*keys, "code", _round_by_code(value, catalog, stacked).alias("value")))
     if others:
         wide = cells.groupBy(*keys).agg(*[rollup(catalog.get(c), cast="double") for c in others])

@@ -22,10 +22,11 @@ f AS (
 k AS (
   SELECT code, agg_type, dec,
          CASE WHEN kind = 'SUM' THEN 'sum' WHEN kind = 'AVG' THEN 'avg'
-              WHEN regexp_matches(fun, '^SUM\(\w+\*\w+\)/SUM\(\w+\)$') THEN 'wmean' ELSE 'ratio' END AS form,
-         CASE WHEN kind IN ('SUM', 'AVG') THEN coalesce(nullif(regexp_extract(fun, '^\w+\((\w+)\)$', 1), ''), code)
+              WHEN regexp_matches(fun, '^SUM\(\w+\*\w+\)/SUM\(\w+\)$') THEN 'wmean'
+              WHEN regexp_matches(fun, '^SUM\(\w+\)/SUM\(\w+\)(\*[0-9.eE+-]+)?$') THEN 'ratio' ELSE 'none' END AS form,
+         coalesce(nullif(CASE WHEN kind IN ('SUM', 'AVG') THEN regexp_extract(fun, '^\w+\((\w+)\)$', 1)
               WHEN regexp_matches(fun, '^SUM\(\w+\*\w+\)/SUM\(\w+\)$') THEN regexp_extract(fun, '^SUM\((\w+)\*', 1)
-              ELSE regexp_extract(fun, '^SUM\((\w+)\)/', 1) END AS p1,
+              ELSE regexp_extract(fun, '^SUM\((\w+)\)/', 1) END, ''), code) AS p1,
          CASE WHEN regexp_matches(fun, '^SUM\(\w+\*\w+\)/SUM\(\w+\)$') THEN regexp_extract(fun, '/SUM\((\w+)\)$', 1)
               WHEN kind = 'WGHTD' THEN regexp_extract(fun, '/SUM\((\w+)\)', 1) END AS p2,
          CAST(coalesce(nullif(regexp_extract(fun, '\*([0-9.eE+-]+)$', 1), ''), '1') AS DOUBLE) AS scale
@@ -33,7 +34,7 @@ k AS (
 ),
 t AS (
   SELECT a.iso3, k.code, k.agg_type, k.dec, k.form, k.scale,
-         CASE k.form WHEN 'wmean' THEN a.v * b.v ELSE a.v END AS num,
+         CASE k.form WHEN 'wmean' THEN a.v * b.v WHEN 'none' THEN NULL ELSE a.v END AS num,
          CASE k.form WHEN 'avg' THEN CASE WHEN a.v IS NOT NULL THEN 1.0 END
                      WHEN 'ratio' THEN b.v
                      WHEN 'wmean' THEN CASE WHEN a.v IS NOT NULL THEN b.v END END AS den
@@ -44,6 +45,7 @@ g AS (
   SELECT iso3, code, agg_type, dec,
          CASE form WHEN 'sum' THEN coalesce((sum(num - num % 9.5367431640625E-7) + sum(num % 9.5367431640625E-7)), 0)
                    WHEN 'ratio' THEN coalesce((sum(num - num % 9.5367431640625E-7) + sum(num % 9.5367431640625E-7)), 0) / nullif((sum(den - den % 9.5367431640625E-7) + sum(den % 9.5367431640625E-7)), 0) * scale
+                   WHEN 'none' THEN NULL
                    ELSE (sum(num - num % 9.5367431640625E-7) + sum(num % 9.5367431640625E-7)) / nullif((sum(den - den % 9.5367431640625E-7) + sum(den % 9.5367431640625E-7)), 0) END AS v
   FROM t GROUP BY iso3, code, agg_type, dec, form, scale
 )
