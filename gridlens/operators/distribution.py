@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import bins
@@ -104,9 +104,12 @@ def approx_quantiles(df: DataFrame, codes: Sequence[str], probabilities: Sequenc
                                                "n_values")
 
 
-def histogram(df: DataFrame, codes: Sequence[str], n: int = 30) -> DataFrame:
-    """Counts in round-number bins ``(lo, hi]`` (the first also holds its lower edge)."""
-    spark = df.sparkSession
+def histogram_bins(df: DataFrame, codes: Sequence[str], n: int = 30) -> tuple[dict, list[Column]]:
+    """Round-number edges per code (from one min/max pass) and a bin-number column per code.
+
+    Bins are ``(lo, hi]`` with the first also holding its lower edge; a
+    constant column gets one bin ``[v, v]``; an all-NULL column gets none.
+    """
     head = df.agg(*[F.min(c).alias(f"min_{c}") for c in codes], *[F.max(c).alias(f"max_{c}") for c in codes]).first()
     edges, bin_cols = {}, []
     for c in codes:
@@ -119,18 +122,52 @@ def histogram(df: DataFrame, codes: Sequence[str], n: int = 30) -> DataFrame:
         for k in range(2, len(e)):
             chain += f" WHEN {q(c)} <= {e[k]!r}D THEN {k}"
         bin_cols.append(F.expr(chain + f" END AS {q(c)}"))
+    return edges, bin_cols
+
+
+def _bin_frame(spark, edges: dict) -> DataFrame:
+    """``(code, bin, lo, hi)`` for every bin: a few dozen rows per code."""
+    return spark.createDataFrame(
+        [(c, k, e[k - 1], e[k]) for c, e in edges.items() for k in range(1, len(e))],
+        "code string, bin int, lo double, hi double")
+
+
+def histogram(df: DataFrame, codes: Sequence[str], n: int = 30) -> DataFrame:
+    """Counts in round-number bins ``(lo, hi]`` (the first also holds its lower edge)."""
+    spark = df.sparkSession
+    edges, bin_cols = histogram_bins(df, codes, n)
     schema = "code string, bin int, lo double, hi double, count long"
     if not edges:
         return spark.createDataFrame([], schema)
     binned = df.select(*bin_cols).unpivot([], list(edges), "code", "bin").where(F.col("bin").isNotNull())
     counts = binned.groupBy("code", "bin").agg(F.count(F.lit(1)).alias("count"))
-    frame = spark.createDataFrame(
-        [(c, k, e[k - 1], e[k]) for c, e in edges.items() for k in range(1, len(e))],
-        "code string, bin int, lo double, hi double")
-    out = frame.join(counts, ["code", "bin"], "left")
+    out = _bin_frame(spark, edges).join(counts, ["code", "bin"], "left")
     return out.select("code", "bin", "lo", "hi", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
+def histogram_by_zone(df: DataFrame, codes: Sequence[str], zone: str, n: int = 30) -> DataFrame:
+    """Counts per zone in the same round-number bins for every zone.
+
+    The edges come from the whole selection, so zones can be compared bin by
+    bin; ``share`` is the bin's part of the zone's non-null values. Bins
+    where a zone has no values are left out (listing them would pair every
+    zone with every bin). The counts are a partial and final aggregate on
+    ``(zone, code, bin)``; the share's window holds one zone's bins of one
+    code, a few dozen rows.
+    """
+    spark = df.sparkSession
+    edges, bin_cols = histogram_bins(df, codes, n)
+    schema = f"{zone} string, code string, bin int, lo double, hi double, count long, share double"
+    if not edges:
+        return spark.createDataFrame([], schema)
+    binned = df.select(zone, *bin_cols).unpivot([zone], list(edges), "code", "bin").where(F.col("bin").isNotNull())
+    counts = binned.groupBy(zone, "code", "bin").agg(F.count(F.lit(1)).alias("count"))
+    zone_total = F.sum("count").over(Window.partitionBy(zone, "code"))
+    out = counts.join(F.broadcast(_bin_frame(spark, edges)), ["code", "bin"])
+    return out.select(zone, "code", "bin", "lo", "hi", F.col("count").cast("long").alias("count"),
+                      (F.col("count") / zone_total).alias("share"))
+
+
 def boxplot(df: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Median, Tukey hinges, whiskers at 1.5 hinge spreads and outlier counts per code."""
     spark = df.sparkSession

@@ -36,6 +36,12 @@ def histogram(spark: SparkSession, data_dir: str, codes=("bmi", "cass_y", "eleva
     return D.histogram(read_cells(spark, data_dir), list(codes), 30)
 
 
+def histogram_by_zone(spark: SparkSession, data_dir: str, codes=("bmi", "cass_y", "elevation"),
+                      zone: str = "iso3") -> DataFrame:
+    """Per-country counts and shares in the same thirty-odd round-number bins, side by side."""
+    return D.histogram_by_zone(read_cells(spark, data_dir), list(codes), zone, 30)
+
+
 def boxplot_stats(spark: SparkSession, data_dir: str, codes=("elevation", "bmi", "soc_d5")) -> DataFrame:
     """Median, Tukey hinges and whiskers over all cells."""
     return D.boxplot(read_cells(spark, data_dir), list(codes))

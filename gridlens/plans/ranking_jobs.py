@@ -43,6 +43,14 @@ def rank_commodities_by_zone(spark: SparkSession, data_dir: str, country: str =
     return R.rank_within(totals, ["iso3", zone]).select("iso3", zone, "code", "crop", "value", "rank")
 
 
+def rank_commodities_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crops ranked within every province of every country by total area, production and value."""
+    cells, catalog = cells_and_catalog(spark, data_dir)
+    keys = ["iso3", "adm1_code"]
+    ranked = R.rank_within(R.crop_totals(cells, catalog, keys), keys + ["measure"])
+    return ranked.select(*keys, "measure", "code", "crop", "value", "rank")
+
+
 def rank_commodities_by_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crops ranked by area and production within each geometry and country touched."""
     cells, catalog = cells_and_catalog(spark, data_dir)
