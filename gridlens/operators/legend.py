@@ -49,7 +49,8 @@ def ramp_step(v: Column, lo: float | None, hi: float | None, steps: int = 100) -
     return F.when(v.isNotNull(), step).cast("int")
 
 
-def legend_stops(cells: DataFrame, catalog: Catalog, layers: Sequence[str], intervals: int = 8) -> DataFrame:
+def legend_stops(cells: DataFrame, catalog: Catalog, layers: Sequence[str], intervals: int = 8,
+                 max_classes: int = 10_000) -> DataFrame:
     spark = cells.sparkSession
     inds = [catalog.get(c) for c in layers]
     continuous = [i.code for i in inds if not i.is_class]
@@ -58,7 +59,12 @@ def legend_stops(cells: DataFrame, catalog: Catalog, layers: Sequence[str], inte
     need_classes = [i.code for i in inds if i.is_class and not i.breaks]
     classes = {}
     for c in need_classes:
-        classes[c] = sorted(r[0] for r in cells.select(c).where(F.col(c).isNotNull()).distinct().collect())
+        # A legend lists every class, so the distinct classes come to the driver;
+        # fetch one more than the bound to refuse a column that is not categorical.
+        found = cells.select(c).where(F.col(c).isNotNull()).distinct().limit(max_classes + 1).collect()
+        if len(found) > max_classes:
+            raise ValueError(f"{c}: more than {max_classes} distinct classes; not a class layer to draw a legend for")
+        classes[c] = sorted(r[0] for r in found)
     rows = []
     for ind in inds:
         stops: list[tuple[float, str | None, str | None]] = []
