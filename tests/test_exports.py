@@ -87,3 +87,71 @@ def test_approx_quantiles_within_rank_error(spark, sf001, cells):
         below, at_or_below = (values < r["value"]).mean(), (values <= r["value"]).mean()
         slack = 0.01 + 1 / len(values)
         assert below - slack <= r["p"] <= at_or_below + slack, (r, below, at_or_below)
+
+
+def part_lines(folder, suffix):
+    lines = []
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("part-") and not name.endswith(".crc") and name.endswith(suffix):
+            with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                lines += fh.read().splitlines()
+    return lines
+
+
+def test_csv_files_have_header_and_empty_missing_fields(spark, sf001, tmp_path):
+    import csv
+
+    folder = str(tmp_path / "csv")
+    back = export_jobs.export_csv(spark, sf001, path=folder).collect()
+    files = [n for n in os.listdir(folder) if n.startswith("part-") and n.endswith(".csv")]
+    rows = []
+    for name in files:
+        with open(os.path.join(folder, name), newline="", encoding="utf-8") as fh:
+            reader = list(csv.reader(fh))
+            assert reader[0] == ["iso3", "adm0_name", "aez16_clas", "whea_h", "whea_y"]
+            rows += reader[1:]
+    assert len(rows) == len(back)
+    # A missing zone or yield is an empty field, never a word such as null.
+    assert all("null" not in (f.lower() for f in r) for r in rows)
+    assert any(r[2] == "" for r in rows) == any(b["aez16_clas"] is None for b in back)
+
+
+def test_json_lines_leave_out_missing_fields(spark, sf001, tmp_path):
+    import json
+
+    folder = str(tmp_path / "json")
+    back = export_jobs.export_json(spark, sf001, path=folder).collect()
+    objects = [json.loads(line) for line in part_lines(folder, ".json")]
+    assert len(objects) == len(back)
+    assert all(None not in obj.values() for obj in objects)
+    assert sum("fs_2012_tx" not in obj for obj in objects) == sum(b["fs_2012_tx"] is None for b in back)
+
+
+def test_geojson_features(spark, sf001, cells, tmp_path):
+    import json
+
+    folder = str(tmp_path / "geojson")
+    back = export_jobs.export_geojson(spark, sf001, path=folder).collect()
+    features = [json.loads(line) for line in part_lines(folder, "")]
+    qdb = cells[cells["iso3"] == "QDB"]
+    assert len(features) == len(back) == len(qdb)
+    where = {int(r.cell_id): (r.x, r.y) for r in qdb.itertuples()}
+    for f in features:
+        assert f["type"] == "Feature" and f["geometry"]["type"] == "Point"
+        assert tuple(f["geometry"]["coordinates"]) == where[f["properties"]["cell_id"]]
+
+
+def test_labelled_columns_carry_label_and_unit(spark, sf001, tmp_path):
+    folder = str(tmp_path / "labelled")
+    export_jobs.export_labelled(spark, sf001, path=folder).collect()
+    cat = pq.read_table(os.path.join(sf001, "indicator_catalog.parquet")).to_pandas().set_index("var_code")
+    schema = spark.read.parquet(folder).schema
+    meta = {f.name: f.metadata for f in schema.fields}
+    for code in ("cass_h", "elevation"):
+        assert meta[code]["label"] == cat.loc[code, "var_label"]
+        assert meta[code]["unit"] == cat.loc[code, "unit"]
+    for name in ("iso3", "adm0_name", "adm1_name"):
+        want = cat.loc[name, "var_label"] if name in cat.index else name
+        assert meta[name]["label"] == want
+    record = spark.read.json(os.path.join(folder, "_dataset")).first()
+    assert record["label"] == "cass_h, elevation by province" and record["date"] == "2026-12-31"
