@@ -168,3 +168,88 @@ def test_geometry_cells_rules(spark, sf001, tables):
     got = {(r["geom_id"], r["cell_id"]): r["rule"] for r in rows}
     assert len(rows) == len(got)
     assert got == want
+
+
+# Roll-ups over a selection, stated in SQL over the selection (checked above) and the cells.
+SUMMARY_SQL = """
+WITH c AS (
+  SELECT s.geom_id, g.iso3, if(isnan(g.maiz_h), NULL, g.maiz_h) AS maiz_h, if(isnan(g.maiz_p), NULL, g.maiz_p) AS maiz_p,
+         if(isnan(g.pn12_tot), NULL, g.pn12_tot) AS pn12_tot, g.aez5_clas
+  FROM sel s JOIN grid_cells g ON g.cell_id = s.cell_id
+),
+m AS (
+  SELECT geom_id, iso3, count(*) AS n_cells,
+         CAST(round_even(CAST(CAST(coalesce((sum(maiz_h - maiz_h % 9.5367431640625E-7) + sum(maiz_h % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS maiz_h,
+         CAST(round_even(CAST(CAST(coalesce((sum(maiz_p - maiz_p % 9.5367431640625E-7) + sum(maiz_p % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS maiz_p,
+         CAST(round_even(CAST(CAST(coalesce((sum(maiz_p - maiz_p % 9.5367431640625E-7) + sum(maiz_p % 9.5367431640625E-7)), 0) / nullif((sum(maiz_h - maiz_h % 9.5367431640625E-7) + sum(maiz_h % 9.5367431640625E-7)), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS maiz_y,
+         CAST(round_even(CAST(CAST(coalesce((sum(pn12_tot - pn12_tot % 9.5367431640625E-7) + sum(pn12_tot % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS pn12_tot
+  FROM c GROUP BY geom_id, iso3
+),
+d AS (
+  SELECT geom_id, iso3, aez5_clas FROM (
+    SELECT geom_id, iso3, aez5_clas,
+           row_number() OVER (PARTITION BY geom_id, iso3 ORDER BY count(*) DESC, aez5_clas) AS rn
+    FROM c WHERE aez5_clas IS NOT NULL GROUP BY geom_id, iso3, aez5_clas
+  ) WHERE rn = 1
+)
+SELECT m.*, d.aez5_clas FROM m LEFT JOIN d ON m.geom_id = d.geom_id AND m.iso3 = d.iso3
+"""
+
+BY_ZONE_SQL = """
+WITH c AS (
+  SELECT s.geom_id, g.iso3, g.aez8_clas, if(isnan(g.cass_h), NULL, g.cass_h) AS cass_h,
+         if(isnan(g.cass_p), NULL, g.cass_p) AS cass_p, if(isnan(g.elevation), NULL, g.elevation) AS elevation
+  FROM sel s JOIN grid_cells g ON g.cell_id = s.cell_id
+)
+SELECT geom_id, iso3, aez8_clas, count(*) AS n_cells,
+       CAST(round_even(CAST(CAST(coalesce((sum(cass_h - cass_h % 9.5367431640625E-7) + sum(cass_h % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS cass_h,
+       CAST(round_even(CAST(CAST(coalesce((sum(cass_p - cass_p % 9.5367431640625E-7) + sum(cass_p % 9.5367431640625E-7)), 0) / nullif((sum(cass_h - cass_h % 9.5367431640625E-7) + sum(cass_h % 9.5367431640625E-7)), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS cass_y,
+       CAST(round_even(CAST(CAST((sum(elevation - elevation % 9.5367431640625E-7) + sum(elevation % 9.5367431640625E-7)) / count(elevation) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS elevation
+FROM c GROUP BY geom_id, iso3, aez8_clas
+"""
+
+RANK_SQL = """
+WITH u AS (
+  SELECT * FROM (SELECT cell_id, iso3, COLUMNS('^[a-z]+_[hp]$') FROM grid_cells)
+  UNPIVOT INCLUDE NULLS (v FOR code IN (COLUMNS(* EXCLUDE (cell_id, iso3))))
+),
+c AS (SELECT s.geom_id, u.iso3, u.code, if(isnan(u.v), NULL, u.v) AS v FROM sel s JOIN u ON u.cell_id = s.cell_id),
+t AS (
+  SELECT geom_id, iso3, code, CAST(round_even(CAST(CAST(coalesce((sum(v - v % 9.5367431640625E-7) + sum(v % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS value
+  FROM c GROUP BY geom_id, iso3, code
+),
+p AS (SELECT t.geom_id, t.iso3, right(t.code, 1) AS measure, t.code, t.value
+      FROM t JOIN indicator_catalog k ON k.var_code = t.code AND k.published)
+SELECT geom_id, iso3, measure, code, value,
+       CAST(rank() OVER (PARTITION BY geom_id, iso3, measure ORDER BY value DESC) AS INTEGER) AS rank
+FROM p
+"""
+
+
+@pytest.fixture(scope="module")
+def selection_con(spark, sf001):
+    from tests.compare import duck
+
+    con = duck(sf001)
+    sel = geometry_jobs.geometry_cells(spark, sf001).toPandas()
+    con.register("sel", sel)
+    return con
+
+
+def test_summary_by_geometry(spark, sf001, selection_con):
+    from tests.compare import assert_same
+
+    assert_same(geometry_jobs.summary_by_geometry(spark, sf001), selection_con, SUMMARY_SQL)
+
+
+def test_geometry_by_zone_summary(spark, sf001, selection_con):
+    from tests.compare import assert_same
+
+    assert_same(geometry_jobs.geometry_by_zone_summary(spark, sf001), selection_con, BY_ZONE_SQL)
+
+
+def test_rank_commodities_by_geometry(spark, sf001, selection_con):
+    from gridlens.plans import ranking_jobs
+    from tests.compare import assert_same
+
+    assert_same(ranking_jobs.rank_commodities_by_geometry(spark, sf001), selection_con, RANK_SQL)
