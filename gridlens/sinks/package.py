@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.operators.search import period
+from gridlens.sinks.tables import CSV_FIDELITY
 
 MEDIA_TYPES = {"csv": "text/csv", "json": "application/json", "geojson": "application/geo+json",
                "parquet": "application/vnd.apache.parquet", "asc": "text/plain"}
@@ -46,7 +47,7 @@ def write_package(catalog: DataFrame, columns: Sequence[str], fmt: str, data_pat
     """Write ``<path>/meta`` (CSV with header) and ``<path>/manifest`` (JSON); return the metadata."""
     base = path.rstrip("/")
     meta = metadata_table(catalog, columns, as_of)
-    meta.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{base}/meta")
+    meta.coalesce(1).write.mode("overwrite").options(**CSV_FIDELITY).option("header", True).csv(f"{base}/meta")
     manifest(catalog, columns, data_path, fmt).coalesce(1).write.mode("overwrite").json(f"{base}/manifest")
     spark = catalog.sparkSession
-    return spark.read.schema(meta.schema).option("header", True).csv(f"{base}/meta")
+    return spark.read.schema(meta.schema).options(**CSV_FIDELITY).option("header", True).csv(f"{base}/meta")

@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Spark's CSV writer trims values by default and its reader splits quoted line
+# breaks; these options write text and read it back exactly as it is.
+CSV_FIDELITY = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True}
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """CSV folder with a header line and no row index; NULL as an empty field."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", "") \
-        .option("encoding", "UTF-8").csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).option("nullValue", "").csv(path)
+    df.write.mode("overwrite").options(**CSV_FIDELITY).option("header", True).option("nullValue", "") \
+        .option("emptyValue", "").option("encoding", "UTF-8").csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**CSV_FIDELITY).option("header", True) \
+        .option("nullValue", "").csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:
