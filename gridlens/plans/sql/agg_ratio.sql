@@ -4,7 +4,7 @@ WITH c AS (
   FROM grid_cells
 ),
 m AS (
-  SELECT iso3, CAST(round_even(CAST(CAST(coalesce(fsum(maiz_p), 0) / nullif(fsum(maiz_h), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS maiz_y, CAST(round_even(CAST(CAST(coalesce(fsum(rice_p), 0) / nullif(fsum(rice_h), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS rice_y, CAST(round_even(CAST(CAST(coalesce(fsum(whea_p), 0) / nullif(fsum(whea_h), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS whea_y, CAST(round_even(CAST(CAST(coalesce(fsum(cass_p), 0) / nullif(fsum(cass_h), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS cass_y, CAST(round_even(CAST(CAST(coalesce(fsum(whea_i_p), 0) / nullif(fsum(whea_i_h), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS whea_i_y
+  SELECT iso3, CAST(round_even(CAST(CAST(coalesce((sum((maiz_p) - (maiz_p) % 9.5367431640625E-7) + sum((maiz_p) % 9.5367431640625E-7)), 0) / nullif((sum((maiz_h) - (maiz_h) % 9.5367431640625E-7) + sum((maiz_h) % 9.5367431640625E-7)), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS maiz_y, CAST(round_even(CAST(CAST(coalesce((sum((rice_p) - (rice_p) % 9.5367431640625E-7) + sum((rice_p) % 9.5367431640625E-7)), 0) / nullif((sum((rice_h) - (rice_h) % 9.5367431640625E-7) + sum((rice_h) % 9.5367431640625E-7)), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS rice_y, CAST(round_even(CAST(CAST(coalesce((sum((whea_p) - (whea_p) % 9.5367431640625E-7) + sum((whea_p) % 9.5367431640625E-7)), 0) / nullif((sum((whea_h) - (whea_h) % 9.5367431640625E-7) + sum((whea_h) % 9.5367431640625E-7)), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS whea_y, CAST(round_even(CAST(CAST(coalesce((sum((cass_p) - (cass_p) % 9.5367431640625E-7) + sum((cass_p) % 9.5367431640625E-7)), 0) / nullif((sum((cass_h) - (cass_h) % 9.5367431640625E-7) + sum((cass_h) % 9.5367431640625E-7)), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS cass_y, CAST(round_even(CAST(CAST(coalesce((sum((whea_i_p) - (whea_i_p) % 9.5367431640625E-7) + sum((whea_i_p) % 9.5367431640625E-7)), 0) / nullif((sum((whea_i_h) - (whea_i_h) % 9.5367431640625E-7) + sum((whea_i_h) % 9.5367431640625E-7)), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS whea_i_y
   FROM c GROUP BY iso3
 )
 SELECT m.iso3, m.maiz_y, m.rice_y, m.whea_y, m.cass_y, m.whea_i_y

@@ -4,7 +4,7 @@ WITH c AS (
   FROM grid_cells
 ),
 m AS (
-  SELECT aez16_clas, bmi_bin, count(*) AS n_cells, CAST(round_even(CAST(CAST(coalesce(fsum(pn12_tot), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS pn12_tot, CAST(round_even(CAST(CAST(fsum(bmi * pn12_tot) / nullif(fsum(CASE WHEN bmi IS NOT NULL THEN pn12_tot END), 0) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS bmi
+  SELECT aez16_clas, bmi_bin, count(*) AS n_cells, CAST(round_even(CAST(CAST(coalesce((sum((pn12_tot) - (pn12_tot) % 9.5367431640625E-7) + sum((pn12_tot) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS pn12_tot, CAST(round_even(CAST(CAST((sum((bmi * pn12_tot) - (bmi * pn12_tot) % 9.5367431640625E-7) + sum((bmi * pn12_tot) % 9.5367431640625E-7)) / nullif((sum((CASE WHEN bmi IS NOT NULL THEN pn12_tot END) - (CASE WHEN bmi IS NOT NULL THEN pn12_tot END) % 9.5367431640625E-7) + sum((CASE WHEN bmi IS NOT NULL THEN pn12_tot END) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS bmi
   FROM c GROUP BY aez16_clas, bmi_bin
 )
 SELECT m.aez16_clas, m.bmi_bin, m.n_cells, m.pn12_tot, m.bmi

@@ -14,6 +14,6 @@ b AS (
   FROM c
 )
 SELECT CAST(bmi_bin AS INTEGER) AS bmi_bin, lo.edge AS lo, hi.edge AS hi, count(*) AS n_cells,
-       CAST(round_even(CAST(CAST(coalesce(fsum(pn12_tot), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS pn12_tot
+       CAST(round_even(CAST(CAST(coalesce((sum((pn12_tot) - (pn12_tot) % 9.5367431640625E-7) + sum((pn12_tot) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS pn12_tot
 FROM b LEFT JOIN e lo ON lo.k = b.bmi_bin - 1 LEFT JOIN e hi ON hi.k = b.bmi_bin
 GROUP BY bmi_bin, lo.edge, hi.edge

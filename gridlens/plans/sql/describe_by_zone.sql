@@ -6,13 +6,13 @@ WITH c AS (
 ),
 z AS (
   SELECT iso3, adm1_name,
-    CAST(round_even(CAST(CAST(coalesce(fsum(pn12_tot), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS pn12_tot,
-    CAST(round_even(CAST(CAST(fsum(bmi * pn12_tot) / nullif(fsum(CASE WHEN bmi IS NOT NULL THEN pn12_tot END), 0) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS bmi,
-    CAST(round_even(CAST(CAST(coalesce(fsum(maiz_p), 0) / nullif(fsum(maiz_h), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS maiz_y
+    CAST(round_even(CAST(CAST(coalesce((sum((pn12_tot) - (pn12_tot) % 9.5367431640625E-7) + sum((pn12_tot) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS pn12_tot,
+    CAST(round_even(CAST(CAST((sum((bmi * pn12_tot) - (bmi * pn12_tot) % 9.5367431640625E-7) + sum((bmi * pn12_tot) % 9.5367431640625E-7)) / nullif((sum((CASE WHEN bmi IS NOT NULL THEN pn12_tot END) - (CASE WHEN bmi IS NOT NULL THEN pn12_tot END) % 9.5367431640625E-7) + sum((CASE WHEN bmi IS NOT NULL THEN pn12_tot END) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS bmi,
+    CAST(round_even(CAST(CAST(coalesce((sum((maiz_p) - (maiz_p) % 9.5367431640625E-7) + sum((maiz_p) % 9.5367431640625E-7)), 0) / nullif((sum((maiz_h) - (maiz_h) % 9.5367431640625E-7) + sum((maiz_h) % 9.5367431640625E-7)), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS maiz_y
   FROM c GROUP BY iso3, adm1_name
 ),
 l AS (SELECT * FROM (SELECT pn12_tot, bmi, maiz_y FROM z) UNPIVOT INCLUDE NULLS (v FOR code IN (pn12_tot, bmi, maiz_y)))
 SELECT code, count(*) AS n, count(*) - count(v) AS n_missing, min(v) AS min,
-       quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, fsum(v) / count(v) AS mean,
+       quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, (sum((v) - (v) % 9.5367431640625E-7) + sum((v) % 9.5367431640625E-7)) / count(v) AS mean,
        quantile_cont(v, 0.75) AS q3, max(v) AS max
 FROM l GROUP BY code

@@ -6,6 +6,6 @@ WITH c AS (
 ),
 l AS (SELECT * FROM c UNPIVOT INCLUDE NULLS (v FOR code IN (bmi, cass_y, elevation, pn12_tot)))
 SELECT code, count(*) AS n, count(*) - count(v) AS n_missing, min(v) AS min,
-       quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, fsum(v) / count(v) AS mean,
+       quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, (sum((v) - (v) % 9.5367431640625E-7) + sum((v) % 9.5367431640625E-7)) / count(v) AS mean,
        quantile_cont(v, 0.75) AS q3, max(v) AS max
 FROM l GROUP BY code

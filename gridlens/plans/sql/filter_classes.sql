@@ -4,7 +4,7 @@ WITH c AS (
   FROM grid_cells WHERE aez5_clas IN ('Arid', 'Semi-Arid') AND fs_2012_tx IN ('Agro-pastoral', 'Pastoral')
 ),
 m AS (
-  SELECT count(*) AS n_cells, CAST(round_even(CAST(CAST(coalesce(fsum(maiz_h), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS maiz_h, CAST(round_even(CAST(CAST(coalesce(fsum(cass_h), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS cass_h, CAST(round_even(CAST(CAST(coalesce(fsum(pn12_tot), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS pn12_tot
+  SELECT count(*) AS n_cells, CAST(round_even(CAST(CAST(coalesce((sum((maiz_h) - (maiz_h) % 9.5367431640625E-7) + sum((maiz_h) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS maiz_h, CAST(round_even(CAST(CAST(coalesce((sum((cass_h) - (cass_h) % 9.5367431640625E-7) + sum((cass_h) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS cass_h, CAST(round_even(CAST(CAST(coalesce((sum((pn12_tot) - (pn12_tot) % 9.5367431640625E-7) + sum((pn12_tot) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS pn12_tot
   FROM c
 )
 SELECT m.n_cells, m.maiz_h, m.cass_h, m.pn12_tot

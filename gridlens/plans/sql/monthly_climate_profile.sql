@@ -4,7 +4,7 @@ WITH c AS (
   FROM grid_cells
 ),
 m AS (
-  SELECT iso3, CAST(round_even(CAST(CAST(fsum(pre_01) / count(pre_01) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_01, CAST(round_even(CAST(CAST(fsum(tmp_01) / count(tmp_01) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_01, CAST(round_even(CAST(CAST(fsum(pet_01) / count(pet_01) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_01, CAST(round_even(CAST(CAST(fsum(pre_02) / count(pre_02) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_02, CAST(round_even(CAST(CAST(fsum(tmp_02) / count(tmp_02) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_02, CAST(round_even(CAST(CAST(fsum(pet_02) / count(pet_02) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_02, CAST(round_even(CAST(CAST(fsum(pre_03) / count(pre_03) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_03, CAST(round_even(CAST(CAST(fsum(tmp_03) / count(tmp_03) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_03, CAST(round_even(CAST(CAST(fsum(pet_03) / count(pet_03) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_03, CAST(round_even(CAST(CAST(fsum(pre_04) / count(pre_04) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_04, CAST(round_even(CAST(CAST(fsum(tmp_04) / count(tmp_04) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_04, CAST(round_even(CAST(CAST(fsum(pet_04) / count(pet_04) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_04, CAST(round_even(CAST(CAST(fsum(pre_05) / count(pre_05) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_05, CAST(round_even(CAST(CAST(fsum(tmp_05) / count(tmp_05) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_05, CAST(round_even(CAST(CAST(fsum(pet_05) / count(pet_05) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_05, CAST(round_even(CAST(CAST(fsum(pre_06) / count(pre_06) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_06, CAST(round_even(CAST(CAST(fsum(tmp_06) / count(tmp_06) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_06, CAST(round_even(CAST(CAST(fsum(pet_06) / count(pet_06) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_06, CAST(round_even(CAST(CAST(fsum(pre_07) / count(pre_07) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_07, CAST(round_even(CAST(CAST(fsum(tmp_07) / count(tmp_07) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_07, CAST(round_even(CAST(CAST(fsum(pet_07) / count(pet_07) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_07, CAST(round_even(CAST(CAST(fsum(pre_08) / count(pre_08) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_08, CAST(round_even(CAST(CAST(fsum(tmp_08) / count(tmp_08) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_08, CAST(round_even(CAST(CAST(fsum(pet_08) / count(pet_08) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_08, CAST(round_even(CAST(CAST(fsum(pre_09) / count(pre_09) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_09, CAST(round_even(CAST(CAST(fsum(tmp_09) / count(tmp_09) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_09, CAST(round_even(CAST(CAST(fsum(pet_09) / count(pet_09) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_09, CAST(round_even(CAST(CAST(fsum(pre_10) / count(pre_10) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_10, CAST(round_even(CAST(CAST(fsum(tmp_10) / count(tmp_10) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_10, CAST(round_even(CAST(CAST(fsum(pet_10) / count(pet_10) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_10, CAST(round_even(CAST(CAST(fsum(pre_11) / count(pre_11) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_11, CAST(round_even(CAST(CAST(fsum(tmp_11) / count(tmp_11) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_11, CAST(round_even(CAST(CAST(fsum(pet_11) / count(pet_11) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_11, CAST(round_even(CAST(CAST(fsum(pre_12) / count(pre_12) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_12, CAST(round_even(CAST(CAST(fsum(tmp_12) / count(tmp_12) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_12, CAST(round_even(CAST(CAST(fsum(pet_12) / count(pet_12) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_12
+  SELECT iso3, CAST(round_even(CAST(CAST((sum((pre_01) - (pre_01) % 9.5367431640625E-7) + sum((pre_01) % 9.5367431640625E-7)) / count(pre_01) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_01, CAST(round_even(CAST(CAST((sum((tmp_01) - (tmp_01) % 9.5367431640625E-7) + sum((tmp_01) % 9.5367431640625E-7)) / count(tmp_01) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_01, CAST(round_even(CAST(CAST((sum((pet_01) - (pet_01) % 9.5367431640625E-7) + sum((pet_01) % 9.5367431640625E-7)) / count(pet_01) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_01, CAST(round_even(CAST(CAST((sum((pre_02) - (pre_02) % 9.5367431640625E-7) + sum((pre_02) % 9.5367431640625E-7)) / count(pre_02) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_02, CAST(round_even(CAST(CAST((sum((tmp_02) - (tmp_02) % 9.5367431640625E-7) + sum((tmp_02) % 9.5367431640625E-7)) / count(tmp_02) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_02, CAST(round_even(CAST(CAST((sum((pet_02) - (pet_02) % 9.5367431640625E-7) + sum((pet_02) % 9.5367431640625E-7)) / count(pet_02) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_02, CAST(round_even(CAST(CAST((sum((pre_03) - (pre_03) % 9.5367431640625E-7) + sum((pre_03) % 9.5367431640625E-7)) / count(pre_03) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_03, CAST(round_even(CAST(CAST((sum((tmp_03) - (tmp_03) % 9.5367431640625E-7) + sum((tmp_03) % 9.5367431640625E-7)) / count(tmp_03) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_03, CAST(round_even(CAST(CAST((sum((pet_03) - (pet_03) % 9.5367431640625E-7) + sum((pet_03) % 9.5367431640625E-7)) / count(pet_03) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_03, CAST(round_even(CAST(CAST((sum((pre_04) - (pre_04) % 9.5367431640625E-7) + sum((pre_04) % 9.5367431640625E-7)) / count(pre_04) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_04, CAST(round_even(CAST(CAST((sum((tmp_04) - (tmp_04) % 9.5367431640625E-7) + sum((tmp_04) % 9.5367431640625E-7)) / count(tmp_04) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_04, CAST(round_even(CAST(CAST((sum((pet_04) - (pet_04) % 9.5367431640625E-7) + sum((pet_04) % 9.5367431640625E-7)) / count(pet_04) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_04, CAST(round_even(CAST(CAST((sum((pre_05) - (pre_05) % 9.5367431640625E-7) + sum((pre_05) % 9.5367431640625E-7)) / count(pre_05) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_05, CAST(round_even(CAST(CAST((sum((tmp_05) - (tmp_05) % 9.5367431640625E-7) + sum((tmp_05) % 9.5367431640625E-7)) / count(tmp_05) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_05, CAST(round_even(CAST(CAST((sum((pet_05) - (pet_05) % 9.5367431640625E-7) + sum((pet_05) % 9.5367431640625E-7)) / count(pet_05) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_05, CAST(round_even(CAST(CAST((sum((pre_06) - (pre_06) % 9.5367431640625E-7) + sum((pre_06) % 9.5367431640625E-7)) / count(pre_06) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_06, CAST(round_even(CAST(CAST((sum((tmp_06) - (tmp_06) % 9.5367431640625E-7) + sum((tmp_06) % 9.5367431640625E-7)) / count(tmp_06) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_06, CAST(round_even(CAST(CAST((sum((pet_06) - (pet_06) % 9.5367431640625E-7) + sum((pet_06) % 9.5367431640625E-7)) / count(pet_06) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_06, CAST(round_even(CAST(CAST((sum((pre_07) - (pre_07) % 9.5367431640625E-7) + sum((pre_07) % 9.5367431640625E-7)) / count(pre_07) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_07, CAST(round_even(CAST(CAST((sum((tmp_07) - (tmp_07) % 9.5367431640625E-7) + sum((tmp_07) % 9.5367431640625E-7)) / count(tmp_07) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_07, CAST(round_even(CAST(CAST((sum((pet_07) - (pet_07) % 9.5367431640625E-7) + sum((pet_07) % 9.5367431640625E-7)) / count(pet_07) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_07, CAST(round_even(CAST(CAST((sum((pre_08) - (pre_08) % 9.5367431640625E-7) + sum((pre_08) % 9.5367431640625E-7)) / count(pre_08) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_08, CAST(round_even(CAST(CAST((sum((tmp_08) - (tmp_08) % 9.5367431640625E-7) + sum((tmp_08) % 9.5367431640625E-7)) / count(tmp_08) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_08, CAST(round_even(CAST(CAST((sum((pet_08) - (pet_08) % 9.5367431640625E-7) + sum((pet_08) % 9.5367431640625E-7)) / count(pet_08) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_08, CAST(round_even(CAST(CAST((sum((pre_09) - (pre_09) % 9.5367431640625E-7) + sum((pre_09) % 9.5367431640625E-7)) / count(pre_09) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_09, CAST(round_even(CAST(CAST((sum((tmp_09) - (tmp_09) % 9.5367431640625E-7) + sum((tmp_09) % 9.5367431640625E-7)) / count(tmp_09) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_09, CAST(round_even(CAST(CAST((sum((pet_09) - (pet_09) % 9.5367431640625E-7) + sum((pet_09) % 9.5367431640625E-7)) / count(pet_09) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_09, CAST(round_even(CAST(CAST((sum((pre_10) - (pre_10) % 9.5367431640625E-7) + sum((pre_10) % 9.5367431640625E-7)) / count(pre_10) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_10, CAST(round_even(CAST(CAST((sum((tmp_10) - (tmp_10) % 9.5367431640625E-7) + sum((tmp_10) % 9.5367431640625E-7)) / count(tmp_10) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_10, CAST(round_even(CAST(CAST((sum((pet_10) - (pet_10) % 9.5367431640625E-7) + sum((pet_10) % 9.5367431640625E-7)) / count(pet_10) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_10, CAST(round_even(CAST(CAST((sum((pre_11) - (pre_11) % 9.5367431640625E-7) + sum((pre_11) % 9.5367431640625E-7)) / count(pre_11) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_11, CAST(round_even(CAST(CAST((sum((tmp_11) - (tmp_11) % 9.5367431640625E-7) + sum((tmp_11) % 9.5367431640625E-7)) / count(tmp_11) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_11, CAST(round_even(CAST(CAST((sum((pet_11) - (pet_11) % 9.5367431640625E-7) + sum((pet_11) % 9.5367431640625E-7)) / count(pet_11) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_11, CAST(round_even(CAST(CAST((sum((pre_12) - (pre_12) % 9.5367431640625E-7) + sum((pre_12) % 9.5367431640625E-7)) / count(pre_12) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pre_12, CAST(round_even(CAST(CAST((sum((tmp_12) - (tmp_12) % 9.5367431640625E-7) + sum((tmp_12) % 9.5367431640625E-7)) / count(tmp_12) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS tmp_12, CAST(round_even(CAST(CAST((sum((pet_12) - (pet_12) % 9.5367431640625E-7) + sum((pet_12) % 9.5367431640625E-7)) / count(pet_12) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS pet_12
   FROM c GROUP BY iso3
 )
 SELECT iso3, 1 AS month, pre_01 AS pre, tmp_01 AS tmp, pet_01 AS pet FROM m

@@ -7,10 +7,10 @@ c AS (
 ),
 m AS (
   SELECT pick_id, count(cell_id) AS n_cells,
-         CAST(round_even(CAST(CAST(coalesce(fsum(rice_h), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS rice_h,
-         CAST(round_even(CAST(CAST(coalesce(fsum(rice_p), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS rice_p,
-         CAST(round_even(CAST(CAST(coalesce(fsum(rice_p), 0) / nullif(fsum(rice_h), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS rice_y,
-         CAST(round_even(CAST(CAST(coalesce(fsum(pn12_tot), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS pn12_tot
+         CAST(round_even(CAST(CAST(coalesce((sum((rice_h) - (rice_h) % 9.5367431640625E-7) + sum((rice_h) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS rice_h,
+         CAST(round_even(CAST(CAST(coalesce((sum((rice_p) - (rice_p) % 9.5367431640625E-7) + sum((rice_p) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS rice_p,
+         CAST(round_even(CAST(CAST(coalesce((sum((rice_p) - (rice_p) % 9.5367431640625E-7) + sum((rice_p) % 9.5367431640625E-7)), 0) / nullif((sum((rice_h) - (rice_h) % 9.5367431640625E-7) + sum((rice_h) % 9.5367431640625E-7)), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS rice_y,
+         CAST(round_even(CAST(CAST(coalesce((sum((pn12_tot) - (pn12_tot) % 9.5367431640625E-7) + sum((pn12_tot) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS pn12_tot
   FROM c GROUP BY pick_id
 ),
 d AS (

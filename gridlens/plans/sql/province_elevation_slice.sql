@@ -6,8 +6,8 @@ WITH b AS (
   FROM (SELECT *, if(isnan(elevation), NULL, elevation) AS e FROM grid_cells WHERE iso3 = 'QDB')
 ), m AS (
   SELECT iso3, adm0_name, adm1_name, elevation_bin,
-         coalesce(fsum(if(isnan(maiz_h), NULL, maiz_h)), 0) AS maiz_h,
-         coalesce(fsum(if(isnan(cass_p), NULL, cass_p)), 0) / nullif(fsum(if(isnan(cass_h), NULL, cass_h)), 0) * 1000 AS cass_y
+         coalesce((sum((if(isnan(maiz_h), NULL, maiz_h)) - (if(isnan(maiz_h), NULL, maiz_h)) % 9.5367431640625E-7) + sum((if(isnan(maiz_h), NULL, maiz_h)) % 9.5367431640625E-7)), 0) AS maiz_h,
+         coalesce((sum((if(isnan(cass_p), NULL, cass_p)) - (if(isnan(cass_p), NULL, cass_p)) % 9.5367431640625E-7) + sum((if(isnan(cass_p), NULL, cass_p)) % 9.5367431640625E-7)), 0) / nullif((sum((if(isnan(cass_h), NULL, cass_h)) - (if(isnan(cass_h), NULL, cass_h)) % 9.5367431640625E-7) + sum((if(isnan(cass_h), NULL, cass_h)) % 9.5367431640625E-7)), 0) * 1000 AS cass_y
   FROM b GROUP BY ALL
 ), z AS (
   SELECT iso3, adm0_name, adm1_name, elevation_bin, aez5_clas FROM b WHERE aez5_clas IS NOT NULL

@@ -4,7 +4,7 @@ WITH u AS (
   UNPIVOT INCLUDE NULLS (v FOR code IN (COLUMNS(* EXCLUDE (iso3))))
 ),
 t AS (
-  SELECT iso3, code, CAST(round_even(CAST(CAST(coalesce(fsum(if(isnan(v), NULL, v)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS value
+  SELECT iso3, code, CAST(round_even(CAST(CAST(coalesce((sum((if(isnan(v), NULL, v)) - (if(isnan(v), NULL, v)) % 9.5367431640625E-7) + sum((if(isnan(v), NULL, v)) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS value
   FROM u GROUP BY iso3, code
 ),
 p AS (SELECT t.iso3, right(t.code, 1) AS measure, t.code, k.cat3 AS crop, t.value

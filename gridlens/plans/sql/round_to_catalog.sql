@@ -4,7 +4,7 @@ WITH c AS (
   FROM grid_cells WHERE iso3 = 'QDB'
 ),
 m AS (
-  SELECT adm2_code, fsum(x) / count(x) AS x, fsum(y) / count(y) AS y, CAST(round_even(CAST(CAST(fsum(tmp_mean) / count(tmp_mean) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS tmp_mean, CAST(round_even(CAST(CAST(fsum(soc_d5) / count(soc_d5) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS soc_d5, CAST(round_even(CAST(CAST(fsum(slope) / count(slope) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS slope, CAST(round_even(CAST(CAST(coalesce(fsum(pn12_tot), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS pn12_tot
+  SELECT adm2_code, (sum((x) - (x) % 9.5367431640625E-7) + sum((x) % 9.5367431640625E-7)) / count(x) AS x, (sum((y) - (y) % 9.5367431640625E-7) + sum((y) % 9.5367431640625E-7)) / count(y) AS y, CAST(round_even(CAST(CAST((sum((tmp_mean) - (tmp_mean) % 9.5367431640625E-7) + sum((tmp_mean) % 9.5367431640625E-7)) / count(tmp_mean) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS tmp_mean, CAST(round_even(CAST(CAST((sum((soc_d5) - (soc_d5) % 9.5367431640625E-7) + sum((soc_d5) % 9.5367431640625E-7)) / count(soc_d5) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS soc_d5, CAST(round_even(CAST(CAST((sum((slope) - (slope) % 9.5367431640625E-7) + sum((slope) % 9.5367431640625E-7)) / count(slope) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS slope, CAST(round_even(CAST(CAST(coalesce((sum((pn12_tot) - (pn12_tot) % 9.5367431640625E-7) + sum((pn12_tot) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS pn12_tot
   FROM c GROUP BY adm2_code
 )
 SELECT m.adm2_code, m.x, m.y, m.tmp_mean, m.soc_d5, m.slope, m.pn12_tot

@@ -4,7 +4,7 @@ WITH c AS (
   FROM grid_cells WHERE cell_id IN (SELECT cell_id FROM cell_picks WHERE pick_id = (SELECT min(pick_id) FROM cell_picks))
 ),
 m AS (
-  SELECT count(*) AS n_cells, CAST(round_even(CAST(CAST(coalesce(fsum(whea_h), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS whea_h, CAST(round_even(CAST(CAST(coalesce(fsum(whea_p), 0) / nullif(fsum(whea_h), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS whea_y, CAST(round_even(CAST(CAST(fsum(elevation) / count(elevation) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS elevation
+  SELECT count(*) AS n_cells, CAST(round_even(CAST(CAST(coalesce((sum((whea_h) - (whea_h) % 9.5367431640625E-7) + sum((whea_h) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS whea_h, CAST(round_even(CAST(CAST(coalesce((sum((whea_p) - (whea_p) % 9.5367431640625E-7) + sum((whea_p) % 9.5367431640625E-7)), 0) / nullif((sum((whea_h) - (whea_h) % 9.5367431640625E-7) + sum((whea_h) % 9.5367431640625E-7)), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS whea_y, CAST(round_even(CAST(CAST((sum((elevation) - (elevation) % 9.5367431640625E-7) + sum((elevation) % 9.5367431640625E-7)) / count(elevation) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS elevation
   FROM c
 ),
 d_fs_2012_tx AS (

@@ -6,8 +6,8 @@ WITH c AS (
 ),
 m AS (
   SELECT iso3, adm2_code,
-         CAST(round_even(CAST(CAST(coalesce(fsum(sorg_h), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS sorg_h,
-         CAST(round_even(CAST(CAST(coalesce(fsum(sorg_p), 0) / nullif(fsum(sorg_h), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS sorg_y
+         CAST(round_even(CAST(CAST(coalesce((sum((sorg_h) - (sorg_h) % 9.5367431640625E-7) + sum((sorg_h) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS sorg_h,
+         CAST(round_even(CAST(CAST(coalesce((sum((sorg_p) - (sorg_p) % 9.5367431640625E-7) + sum((sorg_p) % 9.5367431640625E-7)), 0) / nullif((sum((sorg_h) - (sorg_h) % 9.5367431640625E-7) + sum((sorg_h) % 9.5367431640625E-7)), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS sorg_y
   FROM c GROUP BY iso3, adm2_code
 ),
 d AS (

@@ -4,7 +4,7 @@ WITH c AS (
   FROM grid_cells
 ),
 m AS (
-  SELECT adm1_name, elevation_bin, CAST(round_even(CAST(CAST(coalesce(fsum(bana_h), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS bana_h, CAST(round_even(CAST(CAST(fsum(tmp_mean) / count(tmp_mean) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS tmp_mean
+  SELECT adm1_name, elevation_bin, CAST(round_even(CAST(CAST(coalesce((sum((bana_h) - (bana_h) % 9.5367431640625E-7) + sum((bana_h) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS bana_h, CAST(round_even(CAST(CAST((sum((tmp_mean) - (tmp_mean) % 9.5367431640625E-7) + sum((tmp_mean) % 9.5367431640625E-7)) / count(tmp_mean) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS tmp_mean
   FROM c GROUP BY adm1_name, elevation_bin
 ),
 d_aez8_clas AS (

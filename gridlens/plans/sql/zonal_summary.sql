@@ -4,7 +4,7 @@ WITH c AS (
   FROM grid_cells WHERE iso3 = 'QDB'
 ),
 m AS (
-  SELECT iso3, adm0_name, adm1_name, adm2_name, CAST(round_even(CAST(CAST(coalesce(fsum(maiz_h), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS maiz_h, CAST(round_even(CAST(CAST(coalesce(fsum(cass_p), 0) / nullif(fsum(cass_h), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS cass_y, CAST(round_even(CAST(CAST(fsum(bmi * pn12_tot) / nullif(fsum(CASE WHEN bmi IS NOT NULL THEN pn12_tot END), 0) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS bmi, CAST(round_even(CAST(CAST(coalesce(fsum(pn12_tot), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS pn12_tot
+  SELECT iso3, adm0_name, adm1_name, adm2_name, CAST(round_even(CAST(CAST(coalesce((sum((maiz_h) - (maiz_h) % 9.5367431640625E-7) + sum((maiz_h) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS maiz_h, CAST(round_even(CAST(CAST(coalesce((sum((cass_p) - (cass_p) % 9.5367431640625E-7) + sum((cass_p) % 9.5367431640625E-7)), 0) / nullif((sum((cass_h) - (cass_h) % 9.5367431640625E-7) + sum((cass_h) % 9.5367431640625E-7)), 0) * 1000 AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS cass_y, CAST(round_even(CAST(CAST((sum((bmi * pn12_tot) - (bmi * pn12_tot) % 9.5367431640625E-7) + sum((bmi * pn12_tot) % 9.5367431640625E-7)) / nullif((sum((CASE WHEN bmi IS NOT NULL THEN pn12_tot END) - (CASE WHEN bmi IS NOT NULL THEN pn12_tot END) % 9.5367431640625E-7) + sum((CASE WHEN bmi IS NOT NULL THEN pn12_tot END) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DOUBLE) AS bmi, CAST(round_even(CAST(CAST(coalesce((sum((pn12_tot) - (pn12_tot) % 9.5367431640625E-7) + sum((pn12_tot) % 9.5367431640625E-7)), 0) AS VARCHAR) AS DECIMAL(38, 18)), 0) AS DOUBLE) AS pn12_tot
   FROM c GROUP BY iso3, adm0_name, adm1_name, adm2_name
 ),
 d_aez8_clas AS (
