@@ -253,3 +253,20 @@ def test_rank_commodities_by_geometry(spark, sf001, selection_con):
     from tests.compare import assert_same
 
     assert_same(ranking_jobs.rank_commodities_by_geometry(spark, sf001), selection_con, RANK_SQL)
+
+
+def test_cells_small_polygon(spark, sf001, tables):
+    cells, parsed, by_rc = tables
+    inside = expected_inside(cells, parsed, ("POLYGON", "MULTIPOLYGON"))
+    covered = {gid for gid, _ in inside}
+    want = set()
+    for gid, g in parsed.items():
+        if g and g[0] in ("POLYGON", "MULTIPOLYGON") and gid not in covered:
+            for part in g[1]:
+                for x, y in part[0]:
+                    if lattice(x, y) in by_rc:
+                        want.add((gid, by_rc[lattice(x, y)]))
+    rows = geometry_jobs.cells_small_polygon(spark, sf001).collect()
+    got = {(r["geom_id"], r["cell_id"]) for r in rows}
+    assert len(rows) == len(got)
+    assert got == want
