@@ -3,8 +3,8 @@
 Two sets of at least 75 % likeness share three quarters of either one, so they share some
 of the smallest hashes of both. The join uses this twice. First, a pass over all texts posts
 the smallest third or so of each set's hashes and drops sets that share too few of them with
-any other set; texts without a near copy end here. Then the remaining sets are searched: in
-every list of sets with one small hash in common, a few leaders are compared with the others,
+any other set; a second pass does so with all hashes of the rest. Texts without a near copy end
+here. Then the remaining sets are searched: in every list of sets with one rare hash in common, a few leaders are compared with the others,
 sets found alike count as one from then on, and leaders leave the list, until no list holds
 sets of two components. Lists of thousands of near copies thus close after one round, and no
 link between components is missed.
@@ -18,13 +18,13 @@ from __future__ import annotations
 
 import heapq
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from math import log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window as W, functions as F
 
 from gridlens.llm.components import connected_components
 from gridlens.llm.texts import LOWER, add_columns, mix, runs, slices, windows, word_hashes
@@ -62,8 +62,25 @@ def _slack(size: int) -> int:
     return max(1, size // 20)
 
 
-def _shared_postings(docs: DataFrame, parts: int) -> DataFrame:
-    """For each set, how many of its smallest hashes other sets post too (or more): key, shared."""
+def _low_hashes(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """Of each text its set's key and the smallest hashes that a set alike must share some of."""
+    for _, data, bounds in slices(batch, "text"):
+        for found in shingle_sets(data, bounds):
+            if len(found):
+                yield set_key(found), found[: len(found) - least_overlap(len(found)) + _slack(len(found))]
+
+
+def _all_hashes(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    for key, shingles in zip(batch.column("key").to_pylist(), batch.column("shingles"), strict=True):
+        yield key, _set(shingles)
+
+
+def _set(shingles: pa.ListScalar) -> np.ndarray:
+    return shingles.values.to_numpy().view(np.uint64)
+
+
+def _shared_postings(rows: DataFrame, postings: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]], parts: int) -> DataFrame:
+    """For each set, how many of the hashes it posts others post too (or more): key, shared."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, keys, size = [], [], 0
@@ -97,13 +114,10 @@ def _shared_postings(docs: DataFrame, parts: int) -> DataFrame:
             )
 
         for batch in batches:
-            for _, data, bounds in slices(batch, "text"):
-                for found in shingle_sets(data, bounds):
-                    if len(found):
-                        low = found[: len(found) - least_overlap(len(found)) + _slack(len(found))]
-                        hashes.append(low)
-                        keys.append(np.full(len(low), set_key(found)))
-                        size += len(low)
+            for key, posted in postings(batch):
+                hashes.append(posted)
+                keys.append(np.full(len(posted), key))
+                size += len(posted)
                 if size >= FLUSH:
                     yield flush()
                     hashes, keys, size = [], [], 0
@@ -124,7 +138,7 @@ def _shared_postings(docs: DataFrame, parts: int) -> DataFrame:
             "shared": np.concatenate([counts, gather("counts", np.int64)]).astype(np.int64),
         })
 
-    posted = docs.select("text").mapInArrow(post, "part long, hashes binary, keys binary, sure binary, counts binary")
+    posted = rows.mapInArrow(post, "part long, hashes binary, keys binary, sure binary, counts binary")
     return posted.groupBy("part").applyInArrow(count, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
 
 
@@ -173,8 +187,8 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             linked = []
             for group in np.split(order, np.flatnonzero(np.diff(leaders[order])) + 1):
                 if len(group):
-                    query = np.frombuffer(mine[group[0]].as_py(), np.uint64)
-                    others = [np.frombuffer(theirs[k].as_py(), np.uint64) for k in group]
+                    query = _set(mine[int(group[0])])
+                    others = [_set(theirs[int(k)]) for k in group]
                     least = [-(-3 * (len(query) + len(x)) // 7) for x in others]
                     linked += group[t_occurrence(query, others, least)].tolist()
             yield pa.RecordBatch.from_arrays([pa.array(leaders[linked]), pa.array(keys[linked])], ["leader", "key"])
@@ -184,12 +198,26 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.mapInArrow(search, "leader long, key long")
 
 
+def _rare_lists(sets: DataFrame) -> DataFrame:
+    """Each set's rarest hashes, one more than it may lack of a set alike: hash, key, size.
+
+    Two sets alike share at least one of them. Passages that many documents have come last.
+    """
+    posted = sets.select("key", "size", F.explode("shingles").alias("hash"))
+    often = posted.groupBy("hash").agg(F.count("*").alias("_often")).where("_often > 1")
+    rank = F.row_number().over(W.partitionBy("key").orderBy("_often", "hash"))
+    # Hashes of one set only come first of all, and are in no list.
+    alone = F.col("size") - F.count("*").over(W.partitionBy("key"))
+    rare = posted.join(often, "hash").withColumn("_rank", rank + alone)
+    return rare.where(F.col("_rank") <= F.col("size") - F.ceil(F.col("size") * 3 / 4) + 1).select("hash", "key", "size")
+
+
 def _search(sets: DataFrame) -> DataFrame:
-    """Components of the sets (key, size, low, shingles) under links: vertex, component."""
+    """Components of the sets (key, size, shingles) under links: vertex, component."""
     spark = sets.sparkSession
-    lists = sets.select("key", "size", F.explode("low").alias("hash"))
+    lists = _rare_lists(sets)
     components = spark.createDataFrame([], "vertex long, component long")
-    links, leaders_per_list = spark.createDataFrame([], "leader long, key long"), 1
+    links, leaders_per_list = spark.createDataFrame([], "leader long, key long"), 4
     while True:
         named = lists.join(components.withColumnRenamed("vertex", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
         # Lists whose sets all belong to one component are done.
@@ -197,7 +225,7 @@ def _search(sets: DataFrame) -> DataFrame:
         named = cut_lineage(named.join(open_lists, "hash"))
         if named.isEmpty():
             return components
-        leaders = cut_lineage(
+        leaders = (
             named.groupBy("hash", F.pmod("key", F.lit(leaders_per_list)).alias("_n"))
             .agg(F.min(F.struct("key", "size", "component")).alias("l"))
             .select("hash", F.col("l.key").alias("leader"), F.col("l.size").alias("_size"), F.col("l.component").alias("_component"))
@@ -208,10 +236,12 @@ def _search(sets: DataFrame) -> DataFrame:
             .select("leader", "key")
             .distinct()
         )
-        links = cut_lineage(links.union(_linked(pairs, sets)))
-        components = connected_components(links)
+        found = cut_lineage(_linked(pairs, sets))
+        if not found.isEmpty():
+            links = links.union(found)
+            components = connected_components(links)
         lists = named.select("hash", "key", "size").join(leaders.select("hash", F.col("leader").alias("key")), ["hash", "key"], "left_anti")
-        leaders_per_list *= 2
+        leaders_per_list *= 4
 
 
 def join_by_ngrams(docs: DataFrame) -> DataFrame:
@@ -229,17 +259,18 @@ def join_by_ngrams(docs: DataFrame) -> DataFrame:
 
     def expand(data, bounds):
         found = [*shingle_sets(data, bounds)]
-        low = [x[: len(x) - least_overlap(len(x)) + 1].view(np.int64) for x in found]
-        return [[*map(len, found)], low, [x.tobytes() for x in found]]
+        return [[*map(len, found)], [x.view(np.int64) for x in found]]
 
     docs = docs.select("doc_id", "text")
     described = cut_lineage(add_columns(docs, "text", "n_shingles long, key long", describe))
     parts = max(16, described.count() // DOCUMENTS_PER_PART)
     first = described.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     need = F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * 3 / 4) / 20))
-    near = first.join(_shared_postings(docs, parts), "key").where(F.col("shared") >= need).select("key", "doc_id")
+    near = first.join(_shared_postings(docs.select("text"), _low_hashes, parts), "key").where(F.col("shared") >= need).select("key", "doc_id")
     texts = docs.join(near, "doc_id").select("key", "text").dropDuplicates(["key"])
-    sets = cut_lineage(add_columns(texts, "text", "size long, low array<bigint>, shingles binary", expand))
+    sets = cut_lineage(add_columns(texts, "text", "size long, shingles array<bigint>", expand))
+    shared = _shared_postings(sets.select("key", "shingles"), _all_hashes, parts)
+    sets = cut_lineage(sets.join(shared, "key").where("4 * shared >= 3 * size").drop("shared"))
 
     components = _search(sets).withColumnRenamed("vertex", "key")
     named = described.join(components, "key", "left").withColumn("component", F.coalesce("component", "key"))
