@@ -2,7 +2,7 @@
 
 Two sets of at least 75 % likeness share three quarters of either one, so they share some
 of the smallest hashes of both. The join uses this twice. First, a pass over all texts posts
-the smallest third or so of each set's hashes and drops sets that share too few of them with
+the smallest three eighths of each set's hashes and drops sets that share too few of them with
 any other set; a second pass does so with all hashes of the rest. Texts without a near copy end
 here. Then the remaining sets are searched: in every list of sets with one rare hash in common, a few leaders are compared with the others,
 sets found alike count as one from then on, and leaders leave the list, until no list holds
@@ -59,7 +59,7 @@ def least_overlap(size: int) -> int:
 
 
 def _slack(size: int) -> int:
-    return max(1, size // 20)
+    return max(1, size // 8)
 
 
 def _low_hashes(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -71,6 +71,7 @@ def _low_hashes(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _all_hashes(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """The set of each row with its key."""
     for key, shingles in zip(batch.column("key").to_pylist(), batch.column("shingles"), strict=True):
         yield key, _set(shingles)
 
@@ -102,10 +103,12 @@ def _shared_postings(rows: DataFrame, postings: Callable[[pa.RecordBatch], Itera
             cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             ends = np.append(cuts[1:], len(part))
             take = int(by_hash[0] % np.uint64(len(cuts)))
+            # Half a hash and its part tell hashes apart well enough: a mix-up only keeps a set for longer.
+            short = (by_hash >> np.uint64(32)).astype(np.uint32)
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array(part[cuts]),
-                    pa.array([by_hash[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)]),
+                    pa.array([short[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)]),
                     pa.array([owner[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)]),
                     pa.array([sure.tobytes() if k == take else b"" for k in range(len(cuts))]),
                     pa.array([counts.tobytes() if k == take else b"" for k in range(len(cuts))]),
@@ -126,7 +129,7 @@ def _shared_postings(rows: DataFrame, postings: Callable[[pa.RecordBatch], Itera
 
     def count(part: pa.Table) -> pa.Table:
         gather = lambda name, kind: np.frombuffer(b"".join(part.column(name).to_pylist()), kind)
-        by_hash, owner = gather("hashes", np.uint64), gather("keys", np.int64)
+        by_hash, owner = gather("hashes", np.uint32), gather("keys", np.int64)
         order = np.lexsort((owner, by_hash))
         by_hash, owner = by_hash[order], owner[order]
         new = np.append(True, (by_hash[1:] != by_hash[:-1]) | (owner[1:] != owner[:-1]))
@@ -259,18 +262,18 @@ def join_by_ngrams(docs: DataFrame) -> DataFrame:
 
     def expand(data, bounds):
         found = [*shingle_sets(data, bounds)]
-        return [[*map(len, found)], [x.view(np.int64) for x in found]]
+        return [[*map(set_key, found)], [*map(len, found)], [x.view(np.int64) for x in found]]
 
     docs = docs.select("doc_id", "text")
     described = cut_lineage(add_columns(docs, "text", "n_shingles long, key long", describe))
     parts = max(16, described.count() // DOCUMENTS_PER_PART)
     first = described.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    need = F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * 3 / 4) / 20))
-    near = first.join(_shared_postings(docs.select("text"), _low_hashes, parts), "key").where(F.col("shared") >= need).select("key", "doc_id")
-    texts = docs.join(near, "doc_id").select("key", "text").dropDuplicates(["key"])
-    sets = cut_lineage(add_columns(texts, "text", "size long, shingles array<bigint>", expand))
+    need = F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * 3 / 4) / 8))
+    near = first.join(_shared_postings(docs.select("text"), _low_hashes, parts), "key").where(F.col("shared") >= need).select("doc_id")
+    texts = docs.join(near, "doc_id", "left_semi").select("text")
+    sets = cut_lineage(add_columns(texts, "text", "key long, size long, shingles array<bigint>", expand))
     shared = _shared_postings(sets.select("key", "shingles"), _all_hashes, parts)
-    sets = cut_lineage(sets.join(shared, "key").where("4 * shared >= 3 * size").drop("shared"))
+    sets = cut_lineage(sets.join(shared, "key").where("4 * shared >= 3 * size").drop("shared").dropDuplicates(["key"]))
 
     components = _search(sets).withColumnRenamed("vertex", "key")
     named = described.join(components, "key", "left").withColumn("component", F.coalesce("component", "key"))
