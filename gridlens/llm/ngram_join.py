@@ -33,7 +33,7 @@ from gridlens.session import cut_lineage
 WORDS = 5
 #: Postings gathered in a task before they are grouped by part and sent on.
 FLUSH = 2_000_000
-DOCUMENTS_PER_PART = 2_000
+DOCUMENTS_PER_PART = 20_000
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
@@ -136,69 +136,21 @@ def _shared_postings(rows: DataFrame, postings: Callable[[pa.RecordBatch], Itera
         by_hash, owner = by_hash[new], owner[new]
         times = np.diff(np.append(np.flatnonzero(np.append(True, by_hash[1:] != by_hash[:-1])), len(by_hash)))
         found, counts = np.unique(owner[np.repeat(times > 1, times) & (owner != 0)], return_counts=True)
-        return pa.table({
-            "key": np.concatenate([found, gather("sure", np.int64)]),
-            "shared": np.concatenate([counts, gather("counts", np.int64)]).astype(np.int64),
-        })
+        found, counts = np.concatenate([found, gather("sure", np.int64)]), np.concatenate([counts, gather("counts", np.int64)])
+        part = found.view(np.uint64) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(1, parts))
+        packed = lambda x: [y.tobytes() for y in np.split(x[order], cuts)]
+        return pa.table({"part": np.arange(parts), "keys": packed(found), "counts": packed(counts)})
+
+    def add(part: pa.Table) -> pa.Table:
+        keys, counts = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.int64) for c in ("keys", "counts"))
+        found, place = np.unique(keys, return_inverse=True)
+        return pa.table({"key": found, "shared": np.bincount(place, counts, len(found)).astype(np.int64)})
 
     posted = rows.mapInArrow(post, "part long, hashes binary, keys binary, sure binary, counts binary")
-    return posted.groupBy("part").applyInArrow(count, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
-
-
-def t_occurrence(query: np.ndarray, sets: list[np.ndarray], least: list[int]) -> list[int]:
-    """Positions of the sets that contain at least ``least`` of the query's elements (DivideSkip).
-
-    ``query`` and the sets are sorted and free of repetitions; each set has its own threshold.
-    """
-    owner = np.repeat(np.arange(len(sets)), [*map(len, sets)])
-    elements = np.concatenate(sets)
-    at = np.minimum(np.searchsorted(query, elements), len(query) - 1)
-    hit = query[at] == elements
-    at, owner = at[hit], owner[hit]
-    order = np.argsort(at, kind="stable")
-    owner, ends = owner[order].tolist(), np.cumsum(np.bincount(at, minlength=len(query))).tolist()
-    lists = sorted((owner[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True) if b > a), key=len, reverse=True)
-    if not lists:
-        return []
-    # Long lists merge dearly and are probed cheaply; at most T - 1 of them may be set aside.
-    floor = min(least)
-    aside = min(int(floor / (0.01 * log2(len(lists[0])) + 1)), floor - 1, len(lists))
-    long, short = lists[:aside], lists[aside:]
-    found = []
-    for one, run in groupby(heapq.merge(*short)):
-        count = sum(1 for _ in run)
-        left = len(long)
-        for probed in long:
-            if count >= least[one] or count + left < least[one]:
-                break
-            place = bisect_left(probed, one)
-            count += place < len(probed) and probed[place] == one
-            left -= 1
-        if count >= least[one]:
-            found.append(one)
-    return found
-
-
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (leader, key) whose sets are at least 75 % alike."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaders, keys = (batch.column(c).to_numpy() for c in ("leader", "key"))
-            mine, theirs = batch.column("leader_shingles"), batch.column("shingles")
-            order = np.argsort(leaders, kind="stable")
-            linked = []
-            for group in np.split(order, np.flatnonzero(np.diff(leaders[order])) + 1):
-                if len(group):
-                    query = _set(mine[int(group[0])])
-                    others = [_set(theirs[int(k)]) for k in group]
-                    least = [-(-3 * (len(query) + len(x)) // 7) for x in others]
-                    linked += group[t_occurrence(query, others, least)].tolist()
-            yield pa.RecordBatch.from_arrays([pa.array(leaders[linked]), pa.array(keys[linked])], ["leader", "key"])
-
-    leaders = sets.select(F.col("key").alias("leader"), F.col("shingles").alias("leader_shingles"))
-    rows = pairs.join(sets.select("key", "shingles"), "key").join(leaders, "leader")
-    return rows.mapInArrow(search, "leader long, key long")
+    counted = posted.groupBy("part").applyInArrow(count, "part long, keys binary, counts binary")
+    return counted.groupBy("part").applyInArrow(add, "key long, shared long")
 
 
 def _rare_lists(sets: DataFrame) -> DataFrame:
@@ -244,7 +196,7 @@ def _search(sets: DataFrame) -> DataFrame:
             links = links.union(found)
             components = connected_components(links)
         lists = named.select("hash", "key", "size").join(leaders.select("hash", F.col("leader").alias("key")), ["hash", "key"], "left_anti")
-        leaders_per_list *= 4
+        leaders_per_list *= 16
 
 
 def join_by_ngrams(docs: DataFrame) -> DataFrame:
@@ -266,7 +218,7 @@ def join_by_ngrams(docs: DataFrame) -> DataFrame:
 
     docs = docs.select("doc_id", "text")
     described = cut_lineage(add_columns(docs, "text", "n_shingles long, key long", describe))
-    parts = max(16, described.count() // DOCUMENTS_PER_PART)
+    parts = max(12, described.count() // DOCUMENTS_PER_PART)
     first = described.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     need = F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * 3 / 4) / 8))
     near = first.join(_shared_postings(docs.select("text"), _low_hashes, parts), "key").where(F.col("shared") >= need).select("doc_id")
