@@ -153,6 +153,62 @@ def _shared_postings(rows: DataFrame, postings: Callable[[pa.RecordBatch], Itera
     return counted.groupBy("part").applyInArrow(add, "key long, shared long")
 
 
+def t_occurrence(query: np.ndarray, sets: list[np.ndarray], least: list[int]) -> list[int]:
+    """Positions of the sets that contain at least ``least`` of the query's elements (DivideSkip).
+
+    ``query`` and the sets are sorted and free of repetitions; each set has its own threshold.
+    """
+    owner = np.repeat(np.arange(len(sets)), [*map(len, sets)])
+    elements = np.concatenate(sets)
+    at = np.minimum(np.searchsorted(query, elements), len(query) - 1)
+    hit = query[at] == elements
+    at, owner = at[hit], owner[hit]
+    order = np.argsort(at, kind="stable")
+    owner, ends = owner[order].tolist(), np.cumsum(np.bincount(at, minlength=len(query))).tolist()
+    lists = sorted((owner[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True) if b > a), key=len, reverse=True)
+    if not lists:
+        return []
+    # Long lists merge dearly and are probed cheaply; at most T - 1 of them may be set aside.
+    floor = min(least)
+    aside = min(int(floor / (0.01 * log2(len(lists[0])) + 1)), floor - 1, len(lists))
+    long, short = lists[:aside], lists[aside:]
+    found = []
+    for one, run in groupby(heapq.merge(*short)):
+        count = sum(1 for _ in run)
+        left = len(long)
+        for probed in long:
+            if count >= least[one] or count + left < least[one]:
+                break
+            place = bisect_left(probed, one)
+            count += place < len(probed) and probed[place] == one
+            left -= 1
+        if count >= least[one]:
+            found.append(one)
+    return found
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (leader, key) whose sets are at least 75 % alike."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaders, keys = (batch.column(c).to_numpy() for c in ("leader", "key"))
+            mine, theirs = batch.column("leader_shingles"), batch.column("shingles")
+            order = np.argsort(leaders, kind="stable")
+            linked = []
+            for group in np.split(order, np.flatnonzero(np.diff(leaders[order])) + 1):
+                if len(group):
+                    query = _set(mine[int(group[0])])
+                    others = [_set(theirs[int(k)]) for k in group]
+                    least = [-(-3 * (len(query) + len(x)) // 7) for x in others]
+                    linked += group[t_occurrence(query, others, least)].tolist()
+            yield pa.RecordBatch.from_arrays([pa.array(leaders[linked]), pa.array(keys[linked])], ["leader", "key"])
+
+    leaders = sets.select(F.col("key").alias("leader"), F.col("shingles").alias("leader_shingles"))
+    rows = pairs.join(sets.select("key", "shingles"), "key").join(leaders, "leader")
+    return rows.mapInArrow(search, "leader long, key long")
+
+
 def _rare_lists(sets: DataFrame) -> DataFrame:
     """Each set's rarest hashes, one more than it may lack of a set alike: hash, key, size.
 
