@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import wkt as wkt_text
 from gridlens.operators import distribution, geometry, legend
-from gridlens.operators.filters import UNASSIGNED_NAME, filter_countries, select_layers
-from gridlens.operators.zonal import broadcast_zones, summarise
+from gridlens.operators.filters import UNASSIGNED_NAME, check_country_codes, country_list, select_layers
+from gridlens.operators.zonal import broadcast_zones, plan_zones, select_cells, summarise
 from gridlens.sinks import raster, tables
 from gridlens.session import cut_lineage
 from gridlens.sources.catalog import Catalog
-from gridlens.sources.tables import read_cells
+from gridlens.sources.tables import read_cells, read_country_names
 
 OUTPUTS = ("table", "cells", "map", "stats", "csv", "json", "geojson", "raster", "asc")
 
@@ -30,7 +30,8 @@ def query(spark: SparkSession, data_dir: str, var: Sequence[str], iso3=None, by:
 
     ``wkt`` is a WKT string or a DataFrame ``(geom_id, wkt)``; ``by`` lists
     zones; ``iso3`` lists countries (``None`` or the region code for all);
-    ``ids`` is a cell list overriding ``iso3``.
+    ``ids`` is a cell list overriding ``iso3``. A combination of arguments that
+    cannot be answered raises ValueError.
     """
     if not var:
         raise ValueError("at least one indicator is required")
@@ -38,36 +39,50 @@ def query(spark: SparkSession, data_dir: str, var: Sequence[str], iso3=None, by:
         raise ValueError(f"unknown output kind {output!r}; expected one of {OUTPUTS}")
     cells = read_cells(spark, data_dir)
     catalog = Catalog.load(spark, data_dir)
+    if output in ("csv", "json", "geojson", "raster", "asc") and path is None:
+        raise ValueError(f"output {output!r} needs a path")
+    if by and output in ("cells", "map", "raster", "asc"):
+        raise ValueError(f"output {output!r} has no zones; leave out 'by'")
+    if output == "stats" and (classes := [v for v in var if catalog.get(v).is_class]):
+        raise ValueError(f"class layers have no distribution: {classes}")
+    if ids is None and (codes := country_list(iso3)):
+        check_country_codes(codes, read_country_names(spark, data_dir).select("iso3").unionByName(cells.select("iso3")))
+    selected, _ = select_cells(cells, iso3, ids)
     if wkt is not None:
+        if output not in ("table", "csv", "json"):
+            raise ValueError(f"output {output!r} cannot be made for geometries")
+        plan = plan_zones(selected, catalog, by)
+        if plan.bin_keys:
+            raise ValueError("geometries can be split by class zones only, not by intervals")
+        for condition in plan.filters:
+            selected = selected.where(condition)
         shapes = wkt if isinstance(wkt, DataFrame) else spark.createDataFrame([(1, wkt)], "geom_id long, wkt string")
-        parsed = cut_lineage(wkt_text.parse(shapes))
-        selection = geometry.geometry_cells(parsed, cells)
-        return geometry.summarise_selection(cells, catalog, selection, var, by=[b for b in by if isinstance(b, str)])
+        selection = geometry.geometry_cells(cut_lineage(wkt_text.parse(shapes)), cells)
+        out = geometry.summarise_selection(selected, catalog, selection, var, by=plan.class_keys)
+        return out if output == "table" else _write(out, output, path)
     if output == "table":
         if collapse:
             return summarise(cells, catalog, var, by=by, countries=iso3, ids=ids)
         return broadcast_zones(cells, catalog, var, by=by, countries=iso3, ids=ids)
     if output == "cells":
-        return select_layers(filter_countries(cells, iso3), catalog, var)
+        return select_layers(selected, catalog, var)
     if output == "map":
-        kept = filter_countries(cells, iso3).where(F.col("adm1_name") != UNASSIGNED_NAME)
-        return legend.map_layer(kept, catalog, var)
+        return legend.map_layer(selected.where(F.col("adm1_name") != UNASSIGNED_NAME), catalog, var)
     if output == "stats":
-        if by:
-            zones = summarise(cells, catalog, var, by=by, countries=iso3)
-            return distribution.describe(zones, list(var))
-        return distribution.describe(filter_countries(cells, iso3), list(var))
-    if path is None:
-        raise ValueError(f"output {output!r} needs a path")
-    if output in ("raster", "asc"):
-        selected = filter_countries(cells, iso3)
-        if output == "raster":
-            return raster.raster_tiles(selected, catalog, var, path)
+        zones = summarise(cells, catalog, var, by=by, countries=iso3, ids=ids) if by else selected
+        return distribution.describe(zones, list(var))
+    if output == "raster":
+        return raster.raster_tiles(selected, catalog, var, path)
+    if output == "asc":
         return raster.ascii_grid(selected, catalog, var, path)
     if output == "geojson":
-        zoned = broadcast_zones(cells, catalog, var, by=by or ["iso3"], countries=iso3,
+        zoned = broadcast_zones(cells, catalog, var, by=by or ["iso3"], countries=iso3, ids=ids,
                                 carry=("cell_id", "x", "y", "iso3"))
         props = ["cell_id"] + [c for c in zoned.columns if c not in ("cell_id", "x", "y")]
         return tables.write_point_features(zoned, path, props)
     out = summarise(cells, catalog, var, by=by, countries=iso3, ids=ids)
+    return _write(out, output, path)
+
+
+def _write(out: DataFrame, output: str, path: str) -> DataFrame:
     return tables.write_csv(out, path) if output == "csv" else tables.write_json_lines(out, path)

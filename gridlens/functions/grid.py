@@ -23,11 +23,17 @@ class GridSpec:
 
     def col(self, x: Column) -> Column:
         """0-based column; a point on a vertical edge goes to the cell east of it."""
-        return F.floor((x - F.lit(self.west)) * F.lit(self.cells_per_degree)).cast("int")
+        return self._index((x - F.lit(self.west)) * F.lit(self.cells_per_degree), self.ncols)
 
     def row(self, y: Column) -> Column:
         """0-based row; a point on a horizontal edge goes to the cell south of it."""
-        return F.floor((F.lit(self.north) - y) * F.lit(self.cells_per_degree)).cast("int")
+        return self._index((F.lit(self.north) - y) * F.lit(self.cells_per_degree), self.nrows)
+
+    @staticmethod
+    def _index(position: Column, size: int) -> Column:
+        """Whole cells from the edge; anything off the lattice, however far, is -1 or ``size``."""
+        near = F.least(F.greatest(position, F.lit(-1.0)), F.lit(float(size)))
+        return F.when(position.isNotNull(), F.floor(near)).cast("int")
 
     def centre_x(self, col: Column) -> Column:
         return F.lit(self.west) + (col + F.lit(0.5)) / F.lit(float(self.cells_per_degree))

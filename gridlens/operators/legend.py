@@ -2,8 +2,7 @@
 
 Stops come from the catalog when it has breaks; otherwise from the data
 (sorted distinct classes, or round-number edges over the value range). Only
-per-layer scalars (minimum, maximum) and the distinct classes of a layer
-(bounded by its number of classes) reach the driver.
+per-layer scalars (minimum, maximum) reach the driver.
 """
 
 from __future__ import annotations
@@ -16,22 +15,19 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import bins
 from gridlens.functions.rollups import q, sql_string
+from gridlens.operators.ordering import number_rows
 from gridlens.sources.catalog import Catalog, Indicator
 
 # No-data code of class rasters and encoded class layers.
 CLASS_NODATA = 255
 
 
-def class_position(c: Column | str, labels: Sequence[str] | None) -> Column:
+def class_position(c: str, labels: Sequence[str] | None) -> Column:
     """0-based position of the class in the catalog labels; NULL when missing or unlisted."""
     if not labels:
         return F.lit(None).cast("int")
-    name = c if isinstance(c, str) else None
     arr = "array(" + ", ".join(sql_string(s) for s in labels) + ")"
-    target = q(name) if name else None
-    if target is None:
-        return F.expr(f"nullif(array_position({arr}, _x), 0) - 1").cast("int")
-    return F.expr(f"CAST(nullif(array_position({arr}, {target}), 0) - 1 AS INT)")
+    return F.expr(f"CAST(nullif(array_position({arr}, {q(c)}), 0) - 1 AS INT)")
 
 
 def encode_class(code: str, labels: Sequence[str] | None, nodata: int = CLASS_NODATA) -> Column:
@@ -49,22 +45,12 @@ def ramp_step(v: Column, lo: float | None, hi: float | None, steps: int = 100) -
     return F.when(v.isNotNull(), step).cast("int")
 
 
-def legend_stops(cells: DataFrame, catalog: Catalog, layers: Sequence[str], intervals: int = 8,
-                 max_classes: int = 10_000) -> DataFrame:
+def legend_stops(cells: DataFrame, catalog: Catalog, layers: Sequence[str], intervals: int = 8) -> DataFrame:
     spark = cells.sparkSession
     inds = [catalog.get(c) for c in layers]
     continuous = [i.code for i in inds if not i.is_class]
     head = cells.agg(*[F.min(c).alias(f"min_{c}") for c in continuous],
                      *[F.max(c).alias(f"max_{c}") for c in continuous]).first() if continuous else {}
-    need_classes = [i.code for i in inds if i.is_class and not i.breaks]
-    classes = {}
-    for c in need_classes:
-        # A legend lists every class, so the distinct classes come to the driver;
-        # fetch one more than the bound to refuse a column that is not categorical.
-        found = cells.select(c).where(F.col(c).isNotNull()).distinct().limit(max_classes + 1).collect()
-        if len(found) > max_classes:
-            raise ValueError(f"{c}: more than {max_classes} distinct classes; not a class layer to draw a legend for")
-        classes[c] = sorted(r[0] for r in found)
     rows = []
     for ind in inds:
         stops: list[tuple[float, str | None, str | None]] = []
@@ -77,7 +63,7 @@ def legend_stops(cells: DataFrame, catalog: Catalog, layers: Sequence[str], inte
                 if top > stops[-1][0]:
                     stops.append((top, None, stops[-1][2]))
         elif ind.is_class:
-            stops = [(float(k), s, None) for k, s in enumerate(classes[ind.code])]
+            continue  # its stops are the classes found in the cells
         else:
             lo, hi = head[f"min_{ind.code}"], head[f"max_{ind.code}"]
             if lo is not None:
@@ -87,7 +73,13 @@ def legend_stops(cells: DataFrame, catalog: Catalog, layers: Sequence[str], inte
                 if not stops or top > stops[-1][0]:
                     stops.append((top, None, None))
         rows += [(ind.code, k, s, lab, col) for k, (s, lab, col) in enumerate(stops)]
-    return spark.createDataFrame(rows, "code string, position int, stop double, label string, color string")
+    out = spark.createDataFrame(rows, "code string, position int, stop double, label string, color string")
+    for ind in inds:
+        if ind.is_class and not ind.breaks:
+            found = number_rows(cells.select(F.col(ind.code).alias("label")).where("label IS NOT NULL").distinct(), ["label"])
+            position = F.col("position") - 1
+            out = out.union(found.select(F.lit(ind.code), position, position.cast("double"), "label", F.lit(None).cast("string")))
+    return out
 
 
 def map_layer(cells: DataFrame, catalog: Catalog, layers: Sequence[str], steps: int = 100) -> DataFrame:

@@ -34,7 +34,6 @@ from gridlens.operators.filters import (
     filter_cell_ids,
     unique,
 )
-from gridlens.session import small_enough
 from gridlens.sources.catalog import Catalog
 
 IDENTITY_CLASS_KEYS = ("cell_id", "iso3", "adm0_name", "adm1_code", "adm1_name", "adm2_code", "adm2_name")
@@ -169,15 +168,13 @@ def broadcast_zones(
     countries=None,
     ids=None,
     carry: Sequence[str] = ("cell_id", "x", "y"),
-    max_broadcast_rows: int = 200_000,
 ) -> DataFrame:
     """Every selected cell with its zone's rolled-up values.
 
     The zones are aggregated once (partial + final aggregate) and joined back
     on their keys with NULL-safe equality -- never a window, which would put a
-    whole zone in one task. The zone table is broadcast only after its row
-    count is checked; beyond the bound the join is a shuffle join, where AQE
-    splits hot zones.
+    whole zone in one task. Adaptive execution broadcasts the zone table if it
+    turns out small, and splits hot zones otherwise.
     """
     codes = unique(indicators)
     selected, leading = select_cells(cells, countries, ids)
@@ -190,9 +187,6 @@ def broadcast_zones(
     keyed = selected.select(*unique(list(carry) + keys), *[expr.alias(n) for n, expr, _ in plan.bin_keys])
     zones = selected.groupBy(*key_exprs).agg(*[rollup(catalog.get(c)) for c in codes])
     zones = zones.select(*[F.col(k).alias(f"_z_{k}") for k in names], *codes)
-    zones, small = small_enough(zones, max_broadcast_rows)
-    if small:
-        zones = F.broadcast(zones)
     cond = [keyed[k].eqNullSafe(zones[f"_z_{k}"]) for k in names]
     joined = keyed.join(zones, cond, "inner")
     return joined.select(*unique(list(carry) + names), *codes)

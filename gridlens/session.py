@@ -31,8 +31,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def work_path(spark: SparkSession, name: str, unique: bool = False) -> str:
-    """A folder for job outputs inside this application's checkpoint folder."""
+def work_path(spark: SparkSession, name: str, unique: bool = True) -> str:
+    """A folder for job outputs inside this application's checkpoint folder, a new one for each call."""
     base = checkpoint_dir(spark).rstrip("/")
     suffix = f"-{uuid.uuid4().hex[:12]}" if unique else ""
     return f"{base}/gridlens/{name}{suffix}"
@@ -42,13 +42,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives lost executors)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def small_enough(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Materialise ``df`` and report whether it has at most ``max_rows`` rows.
-
-    Used before broadcasting a side whose size depends on the data: the side is
-    checkpointed once, counted, and the caller broadcasts it only when small.
-    """
-    stored = cut_lineage(df)
-    return stored, stored.limit(max_rows + 1).count() <= max_rows

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Spark's CSV writer trims values by default and its reader splits quoted line
 # breaks; these options write text and read it back exactly as it is.
-CSV_FIDELITY = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True}
+CSV_FIDELITY = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True, "escape": '"'}
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from gridlens.sources.tables import read_table
 
 def split_items(text: Column) -> Column:
     """Split a pipe-delimited list, trim each item and drop empty items."""
-    items = F.transform(F.split(text, "[|]"), lambda s: F.trim(s))
+    items = F.transform(F.split(text, "[|]"), lambda s: F.regexp_replace(s, r"^\s+|\s+$", ""))
     return F.when(text.isNull(), F.lit(None)).otherwise(F.filter(items, lambda s: s != ""))
 
 
@@ -93,9 +93,6 @@ class Indicator:
         return sorted({float(math.trunc(b)) for b in self.breaks})
 
 
-_LOADED: dict[tuple[str, str], "Catalog"] = {}
-
-
 class Catalog:
     """Driver-side view of the catalog, keyed by code."""
 
@@ -128,17 +125,9 @@ class Catalog:
         return cls(out)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, refresh: bool = False) -> "Catalog":
-        """The catalog at ``data_dir``, read once per application.
-
-        The catalog is small, fixed metadata that every job plans with, so the
-        parsed copy is kept for the life of the Spark application. Pass
-        ``refresh=True`` after the catalog table has been rewritten.
-        """
-        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-        if refresh or key not in _LOADED:
-            _LOADED[key] = cls.from_frame(read_catalog(spark, data_dir))
-        return _LOADED[key]
+    def load(cls, spark: SparkSession, data_dir: str) -> "Catalog":
+        """The catalog at ``data_dir`` as it is now."""
+        return cls.from_frame(read_catalog(spark, data_dir))
 
     def __contains__(self, code: str) -> bool:
         return code in self._by_code

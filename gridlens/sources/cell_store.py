@@ -17,14 +17,15 @@ def schema_problems(cells: DataFrame, catalog: Catalog) -> list[str]:
     """Indicator columns without a catalog row, or whose type disagrees with it."""
     problems = []
     lowered: dict[str, str] = {}
+    by_name = {indicator.code.lower(): indicator for indicator in catalog}
     for f in cells.schema.fields:
         key = f.name.lower()
         if key in lowered:
             problems.append(f"columns differ only by case: {lowered[key]}, {f.name}")
         lowered[key] = f.name
-        if f.name in IDENTITY_COLUMNS:
+        if key in IDENTITY_COLUMNS:
             continue
-        ind = catalog.find(f.name)
+        ind = by_name.get(key)
         if ind is None:
             problems.append(f"column {f.name} has no catalog row")
             continue
@@ -46,7 +47,5 @@ def store_cells(cells: DataFrame, catalog: Catalog, path: str) -> DataFrame:
     repeated = cells.groupBy("cell_id").count().where(F.col("count") > 1).limit(1).collect()
     if repeated:
         raise ValueError(f"cell_id {repeated[0]['cell_id']} occurs more than once")
-    order = cells.columns
     nan_to_null(cells).write.mode("overwrite").partitionBy("iso3").parquet(path)
-    stored = cells.sparkSession.read.parquet(path)
-    return stored.select(*order)
+    return cells.sparkSession.read.schema(cells.schema).parquet(path).select(*cells.columns)
