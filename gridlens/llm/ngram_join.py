@@ -4,10 +4,15 @@ Two sets of at least 75 % likeness share three quarters of either one, so they s
 of the smallest hashes of both. The join uses this twice. First, a pass over all texts posts
 the smallest three eighths of each set's hashes and drops sets that share too few of them with
 any other set; a second pass does so with all hashes of the rest. Texts without a near copy end
-here. Then the remaining sets are searched: in every list of sets with one rare hash in common, a few leaders are compared with the others,
-sets found alike count as one from then on, and leaders leave the list, until no list holds
-sets of two components. Lists of thousands of near copies thus close after one round, and no
-link between components is missed.
+here. Then the remaining sets are searched by lists of sets with one rare hash in common: a few
+leaders of every list are compared with the others in it, sets found alike count as one from
+then on, and leaders leave the list, until no list holds sets of two components. Lists of
+thousands of near copies thus close early, and no link between components is missed.
+
+With the hashes of all sets in one order, the first one that two sets alike share has a low
+rank in both: what comes before it in either set is missing in the other. Only pairs with such
+ranks are compared, and only sets with a rank low enough for a partner of their size lead. So
+thousands of copies that each differ too much from the others need few comparisons.
 
 A comparison is a T-occurrence query: find the sets that contain at least T of the leader's
 hashes (DivideSkip). Short inverted lists are merged by a heap and counted, the few longest
@@ -210,7 +215,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _rare_lists(sets: DataFrame) -> DataFrame:
-    """Each set's rarest hashes, one more than it may lack of a set alike: hash, key, size.
+    """Each set's rarest hashes, one more than it may lack of a set alike: hash, key, size, rank.
 
     Two sets alike share at least one of them. Passages that many documents have come last.
     """
@@ -219,31 +224,41 @@ def _rare_lists(sets: DataFrame) -> DataFrame:
     rank = F.row_number().over(W.partitionBy("key").orderBy("_often", "hash"))
     # Hashes of one set only come first of all, and are in no list.
     alone = F.col("size") - F.count("*").over(W.partitionBy("key"))
-    rare = posted.join(often, "hash").withColumn("_rank", rank + alone)
-    return rare.where(F.col("_rank") <= F.col("size") - F.ceil(F.col("size") * 3 / 4) + 1).select("hash", "key", "size")
+    rare = posted.join(often, "hash").withColumn("rank", rank + alone)
+    return rare.where(F.col("rank") <= F.col("size") - F.ceil(F.col("size") * 3 / 4) + 1).select("hash", "key", "size", "rank")
 
 
 def _search(sets: DataFrame) -> DataFrame:
     """Components of the sets (key, size, shingles) under links: vertex, component."""
     spark = sets.sparkSession
     lists = _rare_lists(sets)
+    # The smaller set of a pair shares at least six sevenths of its hashes.
+    leads = F.expr("size - rank + 1 >= (6 * size + 6) div 7")
     components = spark.createDataFrame([], "vertex long, component long")
     links, leaders_per_list = spark.createDataFrame([], "leader long, key long"), 4
     while True:
         named = lists.join(components.withColumnRenamed("vertex", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-        # Lists whose sets all belong to one component are done.
-        open_lists = named.groupBy("hash").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high").select("hash")
+        # Lists whose sets all belong to one component are done, and so are those that no set can lead.
+        open_lists = (
+            named.groupBy("hash")
+            .agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.bool_or(leads).alias("_led"))
+            .where("_low < _high AND _led")
+            .select("hash")
+        )
         named = cut_lineage(named.join(open_lists, "hash"))
         if named.isEmpty():
             return components
         leaders = (
-            named.groupBy("hash", F.pmod("key", F.lit(leaders_per_list)).alias("_n"))
-            .agg(F.min(F.struct("key", "size", "component")).alias("l"))
-            .select("hash", F.col("l.key").alias("leader"), F.col("l.size").alias("_size"), F.col("l.component").alias("_component"))
+            named.where(leads)
+            .groupBy("hash", F.pmod("key", F.lit(leaders_per_list)).alias("_n"))
+            .agg(F.min(F.struct("key", "size", "rank", "component")).alias("l"))
+            .selectExpr("hash", "l.key leader", "l.size _size", "l.rank _rank", "l.component _component")
         )
         pairs = (
             named.join(leaders, "hash")
-            .where("component != _component AND 4 * size >= 3 * _size AND 4 * _size >= 3 * size")
+            .where("component != _component")
+            # From its first shared hash on, each of the two must have room for all that they must share.
+            .where("least(size - rank, _size - _rank) + 1 >= (3 * (size + _size) + 6) div 7")
             .select("leader", "key")
             .distinct()
         )
@@ -251,7 +266,7 @@ def _search(sets: DataFrame) -> DataFrame:
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(links)
-        lists = named.select("hash", "key", "size").join(leaders.select("hash", F.col("leader").alias("key")), ["hash", "key"], "left_anti")
+        lists = named.select("hash", "key", "size", "rank").join(leaders.select("hash", F.col("leader").alias("key")), ["hash", "key"], "left_anti")
         leaders_per_list *= 16
 
 
