@@ -12,6 +12,7 @@ from gridlens.operators.filters import assigned, filter_countries
 from gridlens.operators.zonal import summarise
 from gridlens.plans.common import cells_and_catalog
 from gridlens.plans.geometry_jobs import parsed_shapes
+from gridlens.session import cut_lineage
 from gridlens.sources.tables import read_cells
 
 
@@ -65,7 +66,8 @@ def rank_commodities_by_geometry(spark: SparkSession, data_dir: str) -> DataFram
 def _unit_values(spark, data_dir, country, unit, indicators):
     cells, catalog = cells_and_catalog(spark, data_dir)
     kept = filter_countries(cells, [country]).where(F.col(unit) != 0)
-    units = summarise(kept, catalog, indicators, by=[unit])
+    # Kept, as the reference, the spread and the ranking each read the units.
+    units = cut_lineage(summarise(kept, catalog, indicators, by=[unit]))
     ref = units.where(F.col(unit) > 0).agg(F.min(unit)).first()[0]
     return units, ref
 

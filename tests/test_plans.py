@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from gridlens.plans import geometry_jobs, jobs, zonal_jobs
+from gridlens.plans import geometry_jobs, jobs, ranking_jobs, zonal_jobs
 
 
 def plan_text(df) -> str:
@@ -43,6 +43,12 @@ def test_long_table_is_one_generator_and_a_small_aggregate(spark, sf0001):
     assert len(re.findall(r"HashAggregate", text)) <= 4
 
 
+@pytest.mark.parametrize("job", [ranking_jobs.similar_units, ranking_jobs.match_reference, ranking_jobs.standardize])
+def test_similarity_reads_kept_units_not_cells(spark, sf0001, job):
+    text = plan_text(job(spark, sf0001))
+    assert cell_scan_columns(text) == [] and "Scan ExistingRDD" in text, text
+
+
 def test_geometry_selection_has_no_pair_explosion(spark, sf0001):
     text = plan_text(geometry_jobs.geometry_cells(spark, sf0001))
     assert "CartesianProduct" not in text
