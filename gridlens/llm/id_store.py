@@ -1,10 +1,12 @@
 """Token ids of whole documents in raw shard files, each with a perfect hash index by document key.
 
 A shard holds a range of keys in ascending order. ``<shard>.ids`` is the bare payload: the
-ids of its documents one after another as little-endian unsigned 32-bit integers.
+ids of its documents one after another as little-endian unsigned integers, of 16 bits if the
+tokenizer's vocabulary allows it, else of 32.
 ``<shard>.index`` maps a key to its documents in constant time: a minimal perfect hash gives
 each key its own slot, the slot holds a fingerprint of the key, so that unknown keys are
-refused, and the row of its first document, whose offset in the payload is in the same file.
+refused, and the row of its first document, whose offset in the payload is in the same file,
+as is the number of bytes an id takes.
 """
 
 from __future__ import annotations
@@ -77,8 +79,8 @@ def _fingerprint(keys: np.ndarray) -> np.ndarray:
 class ShardIndex:
     """Where the documents of a shard lie: rows sorted by key, those without a key first."""
 
-    def __init__(self, keys: np.ndarray, nulls: int, offsets: np.ndarray, table: tuple | None = None):
-        self.keys, self.nulls, self.offsets = keys, nulls, offsets
+    def __init__(self, keys: np.ndarray, nulls: int, offsets: np.ndarray, width: int = 4, table: tuple | None = None):
+        self.keys, self.nulls, self.offsets, self.width = keys, nulls, offsets, width
         if table is None:
             distinct, first = np.unique(keys, return_index=True)
             hashed = PerfectHash.build(distinct)
@@ -99,14 +101,17 @@ class ShardIndex:
         out = io.BytesIO()
         levels = {f"level{k}": np.packbits(x) for k, x in enumerate(self.hash.levels)}
         sizes = np.array([len(x) for x in self.hash.levels], np.int64)
-        np.savez(out, keys=self.keys, nulls=self.nulls, offsets=self.offsets, fingerprints=self.fingerprints, rows=self.rows, sizes=sizes, **levels)
+        np.savez(
+            out, keys=self.keys, nulls=self.nulls, offsets=self.offsets, width=self.width,
+            fingerprints=self.fingerprints, rows=self.rows, sizes=sizes, **levels,
+        )
         return out.getvalue()
 
     @classmethod
     def load(cls, data: bytes) -> ShardIndex:
         x = np.load(io.BytesIO(data))
         hashed = PerfectHash([np.unpackbits(x[f"level{k}"], count=int(n)).astype(bool) for k, n in enumerate(x["sizes"])])
-        return cls(x["keys"], int(x["nulls"]), x["offsets"], (hashed, x["fingerprints"], x["rows"]))
+        return cls(x["keys"], int(x["nulls"]), x["offsets"], int(x["width"]), (hashed, x["fingerprints"], x["rows"]))
 
 
 class TextCoder:
@@ -120,11 +125,12 @@ class TextCoder:
         self.tokenizer.encode_special_tokens = True
         # Each character of a token's name stands for one byte.
         self.bytes_of = np.array([len(self.tokenizer.id_to_token(k)) for k in range(self.tokenizer.get_vocab_size())])
+        self.kind = np.dtype("<u2" if len(self.bytes_of) <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _encode_whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
     def _learn(self, words: set[str]) -> None:
         """Keep the ids of words as they are after a space. The words go to the library in one text."""
@@ -138,12 +144,12 @@ class TextCoder:
             some = new[start : start + 5_000]
             ids = self._encode_whole(" " + " ".join(some))
             ends = np.cumsum([len(w.encode()) + 1 for w in some])
-            cuts = (4 * np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 4).tolist()
+            cuts = (self.kind.itemsize * (np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1)).tolist()
             whole = ids.tobytes()
             self.known.update(zip(some, (whole[a:b] for a, b in zip([0, *cuts[:-1]], cuts, strict=True)), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+        """The ids of each text as little-endian unsigned integers of the coder's kind."""
         cut = [t.split(" ") if not _SPACES.search(t) else [p[k > 0 :] for k, p in enumerate(_CUT.split(t))] for t in texts]
         words = {w for words in cut for w in words[1:]}
         if len(self.known) > MOST_WORDS:
@@ -180,7 +186,8 @@ def write_shards(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame:
         task = TaskContext.get()
         shard, keys, nulls, sizes = f"{task.partitionId():06d}", [], 0, []
         trial = f"{base}/_{shard}-{task.taskAttemptId()}"
-        coder, end = text_coder(tokenizer), np.array([END], "<u4").tobytes()
+        coder = text_coder(tokenizer)
+        width, end = coder.kind.itemsize, np.array([END], coder.kind).tobytes()
         with system.open_output_stream(f"{trial}.ids") as out:
             for batch in batches:
                 nulls += batch.column("doc_id").null_count
@@ -189,8 +196,8 @@ def write_shards(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame:
                     whole = data.tobytes()
                     for ids in coder.encode([whole[a:b].decode() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]):
                         out.write(ids + end)
-                        sizes.append(len(ids) // 4 + 1)
-        index = ShardIndex(np.concatenate([np.empty(0, np.int64), *keys]), nulls, np.cumsum([0, *sizes]))
+                        sizes.append(len(ids) // width + 1)
+        index = ShardIndex(np.concatenate([np.empty(0, np.int64), *keys]), nulls, np.cumsum([0, *sizes]), width)
         with system.open_output_stream(f"{trial}.index") as out:
             out.write(index.dump())
         for kind in ("ids", "index"):
@@ -205,7 +212,10 @@ def write_shards(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame:
 
 
 def read_documents(manifest: DataFrame, folder: str) -> DataFrame:
-    """Read every document back through the index: doc_id, start, n_tokens, ids_crc32."""
+    """Read every document back through the index: doc_id, start, n_tokens, ids_crc32.
+
+    The checksum is that of the ids as little-endian unsigned 32-bit integers, however they are stored.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_folder(folder)
@@ -217,9 +227,10 @@ def read_documents(manifest: DataFrame, folder: str) -> DataFrame:
                 first = index.find(distinct)
                 rows = np.concatenate([np.arange(index.nulls), np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())])
                 keys = pa.concat_arrays([pa.nulls(index.nulls, pa.int64()), pa.array(np.repeat(distinct, times), pa.int64())])
-                begin, end = index.offsets[rows], index.offsets[rows + 1]
+                begin, end, width = index.offsets[rows], index.offsets[rows + 1], index.width
                 with system.open_input_file(f"{base}/{shard}.ids") as file:
-                    checks = [zlib.crc32(file.read_at(4 * (b - a), 4 * a)) for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+                    stored = (file.read_at(width * (b - a), width * a) for a, b in zip(begin.tolist(), end.tolist(), strict=True))
+                    checks = [zlib.crc32(np.frombuffer(ids, f"<u{width}").astype("<u4")) for ids in stored]
                 yield pa.RecordBatch.from_arrays(
                     [keys, pa.array(begin + start), pa.array(end - begin), pa.array(checks, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"],

@@ -49,6 +49,8 @@ def test_shards_hold_the_library_s_ids_in_key_order(spark, tmp_path):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
         assert tuple(found[key]) == (3 * key, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
+    # This tokenizer's ids fit into 16 bits.
+    assert sum(f.stat().st_size for f in (tmp_path / "ids").glob("*.ids")) == 2 * start
 
 
 def test_index_finds_keys_and_refuses_others():
