@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window as W, functions as F
 
 from gridlens.llm.texts import LOWER, add_columns, held_out
 
@@ -67,12 +67,15 @@ def has_letter(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, per_language: int) -> DataFrame:
-    """At most so many texts of each language, chosen by their own hash (same texts, same choice)."""
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("_size"))
-    place = (F.xxhash64("text") % 1_000_000_007 + 1_000_000_007) % 1_000_000_007 / 1_000_000_007
-    likely = rows.join(sizes, "lang").where(place <= F.lit(3.0 * per_language) / F.col("_size"))
-    order = "row_number() OVER (PARTITION BY lang ORDER BY xxhash64(text), text)"
-    return likely.selectExpr("lang", "text", f"{order} AS _n").where(F.col("_n") <= per_language).drop("_n")
+    """At most so many distinct texts of each language, chosen by their own hash (same texts, same choice)."""
+    hashed = rows.withColumn("_hash", F.xxhash64("text"))
+    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("_hash").alias("_size"))
+    place = F.pmod("_hash", F.lit(1_000_000_007)) / 1_000_000_007
+    # The model has a column for each language, so the sizes are few enough to broadcast.
+    # Copies of a text share its place, so thousands of them can be likely at once; they go before the ranking.
+    likely = hashed.join(F.broadcast(sizes), "lang").where(place <= F.lit(3.0 * per_language) / F.col("_size"))
+    rank = F.row_number().over(W.partitionBy("lang").orderBy("_hash"))
+    return likely.dropDuplicates(["lang", "_hash"]).withColumn("_n", rank).where(F.col("_n") <= per_language).select("lang", "text")
 
 
 def learn_languages(
@@ -80,7 +83,7 @@ def learn_languages(
 ) -> LanguageModel:
     """Fit the model on rows of (text, lang).
 
-    It uses at most ``per_language`` texts of each language. Rows without text or
+    It uses at most ``per_language`` distinct texts of each language. Rows without text or
     language are left out; without any row the model knows no language.
     """
 
