@@ -235,7 +235,7 @@ def _search(sets: DataFrame) -> DataFrame:
     # The smaller set of a pair shares at least six sevenths of its hashes.
     leads = F.expr("size - rank + 1 >= (6 * size + 6) div 7")
     components = spark.createDataFrame([], "vertex long, component long")
-    links, leaders_per_list = spark.createDataFrame([], "leader long, key long"), 4
+    leaders_per_list = 4
     while True:
         named = lists.join(components.withColumnRenamed("vertex", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
         # Lists whose sets all belong to one component are done, and so are those that no set can lead.
@@ -264,8 +264,7 @@ def _search(sets: DataFrame) -> DataFrame:
         )
         found = cut_lineage(_linked(pairs, sets))
         if not found.isEmpty():
-            links = links.union(found)
-            components = connected_components(links)
+            components = connected_components(found.union(components))
         lists = named.select("hash", "key", "size", "rank").join(leaders.select("hash", F.col("leader").alias("key")), ["hash", "key"], "left_anti")
         leaders_per_list *= 16
 

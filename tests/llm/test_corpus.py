@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gridlens.llm import components
 from gridlens.llm.fingerprint import fingerprint, likeness
 from gridlens.llm.language import languages_by_fold
 from gridlens.llm.language_model import score_documents
@@ -49,6 +50,15 @@ def test_join_finds_exactly_the_linked_documents(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+@pytest.mark.parametrize("per_partition", [5, 100_000])
+def test_components_have_their_smallest_member(spark, monkeypatch, per_partition):
+    monkeypatch.setattr(components, "EDGES_PER_PARTITION", per_partition)
+    chain, star = [(k, k + 1) for k in range(10, 25)], [(99, k) for k in range(50, 60)]
+    edges = spark.createDataFrame([*chain, *star, (7, 7), (3, -1), (-1, 3)], "x long, y long")
+    found = {tuple(row) for row in components.connected_components(edges).collect()}
+    assert found == {(k, 10) for k in range(10, 26)} | {(k, 50) for k in [*range(50, 60), 99]} | {(3, -1), (-1, -1)}
+
+
 def test_occurrence_search_counts_exactly():
     random.seed(1)
     query = np.array(sorted(random.sample(range(200), 60)), np.uint64)
