@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text with the piece model in the folder that TOKENIZER_DIR names."""
+    """Token ids of every text, by the piece model in the folder that TOKENIZER_DIR names."""
     return encode_pieces(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 

@@ -9,7 +9,6 @@ closes the gaps, and parts without a pair drop out. Characters without a piece b
 from __future__ import annotations
 
 import codecs
-import hashlib
 import heapq
 import os
 import re
@@ -17,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from gridlens.llm.texts import add_columns
 
@@ -170,32 +169,28 @@ def piece_coder(path: str) -> PieceCoder:
 def encode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """Encode whole texts and decode them again; the text column is dropped.
 
-    Adds ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and
-    ``decoded_sha256`` (of the decoded text). A null text counts as an empty one, which has
-    no ids. ``model`` is the path of a sentencepiece file that all executors can read.
+    Adds ``n_tokens``, ``ids`` and ``decoded``, the text that the ids stand for. A null text
+    counts as an empty one, which has no ids. ``model`` is the path of a sentencepiece file that
+    all executors can read.
     """
 
     def encode(data, bounds):
         coder = piece_coder(model)
-        decimal = _decimals(coder.size)
         whole = data.tobytes()
         ids = coder.encode([whole[a:b].decode() for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
-        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-        return [
-            [len(x) for x in ids],
-            [digest(",".join([decimal[i] for i in x])) for x in ids],
-            [digest(coder.decode(x)) for x in ids],
-        ]
+        return [[*map(len, ids)], ids, [*map(coder.decode, ids)]]
 
-    return add_columns(docs, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", encode)
+    return add_columns(docs, text, "n_tokens long, ids array<int>, decoded string", encode)
 
 
-@lru_cache(maxsize=1)
-def _decimals(size: int) -> list[str]:
-    return [str(k) for k in range(size)]
+def piece_digests(encoded: DataFrame) -> DataFrame:
+    """Replace ``ids`` and ``decoded`` by their SHA-256 digests, that of the decimal ids joined by commas."""
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    digests = [F.sha2(x.cast("binary"), 256).alias(f"{name}_sha256") for name, x in (("ids", ids), ("decoded", F.col("decoded")))]
+    return encoded.select(*(f"`{c}`" for c in encoded.columns if c not in ("ids", "decoded")), *digests)
 
 
 def document_pieces(spark, sf_dir: str) -> DataFrame:
-    """Encode every document with the piece model in the folder that TOKENIZER_DIR names."""
+    """Digests of every document's ids by the piece model in the folder that TOKENIZER_DIR names."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return piece_digests(encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))

@@ -117,7 +117,7 @@ def add_columns(df: DataFrame, text: str, made: str, function: Callable[[np.ndar
     new = T.StructType.fromDDL(made)
     names = {f.name.lower() for f in new} | {text.lower()}
     kept = [f for f in df.schema if f.name.lower() not in names]
-    types = [pa.string() if isinstance(f.dataType, T.StringType) else _ARROW[type(f.dataType)] for f in new]
+    types = [_arrow_type(f.dataType) for f in new]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,11 +131,15 @@ def add_columns(df: DataFrame, text: str, made: str, function: Callable[[np.ndar
     return df.select(*columns).mapInArrow(work, T.StructType(kept + list(new)))
 
 
+def _arrow_type(kind: T.DataType) -> pa.DataType:
+    return pa.list_(_arrow_type(kind.elementType)) if isinstance(kind, T.ArrayType) else _ARROW[type(kind)]
+
+
 _ARROW = {
+    T.StringType: pa.string(),
     T.LongType: pa.int64(),
     T.IntegerType: pa.int32(),
     T.DoubleType: pa.float64(),
     T.BinaryType: pa.binary(),
     T.BooleanType: pa.bool_(),
-    T.ArrayType: pa.list_(pa.int64()),
 }

@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gridlens.llm import chat, id_store, pieces
 from gridlens.llm.template import TemplateError, compile_template
 
@@ -31,10 +32,20 @@ def test_pieces_agree_with_the_library(spark):
     path = os.path.join(FOLDER, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     docs = spark.createDataFrame(list(enumerate(odd_texts())), "doc_id long, text string")
-    found = {r.doc_id: tuple(r)[1:] for r in pieces.encode_pieces(docs, path).collect()}
+    encoded = pieces.encode_pieces(docs, path)
+    found = {r.doc_id: tuple(r)[1:] for r in encoded.collect()}
+    digests = {r.doc_id: tuple(r)[1:] for r in pieces.piece_digests(encoded).collect()}
     for key, text in enumerate(odd_texts()):
         ids = library.encode(text or "")
-        assert found[key] == (len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
+        assert found[key] == (len(ids), ids, library.decode(ids))
+        assert digests[key] == (len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
+
+
+def test_pipeline_ends_with_token_ids(spark):
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(FOLDER, "piece_bpe_32k.model"))
+    _, encode = corpus_pipeline.STAGES[-1]
+    found = encode(spark, spark.createDataFrame([(1, "some text")], "doc_id long, text string"), "").first()
+    assert (found.doc_id, found.ids) == (1, library.encode("some text"))
 
 
 def test_shards_hold_the_library_s_ids_in_key_order(spark, tmp_path):
