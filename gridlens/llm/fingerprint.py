@@ -43,7 +43,9 @@ def _anchored(text: Column, keep: Callable[[Column, Column], Column]) -> Column:
 
     def anchors(words):
         whole = F.array(keep(F.xxhash64(F.array_join(words, " ")), F.lit(0)))
-        return F.when(F.size(words) >= 5, _let(pairs(words), chosen)).when(F.size(words) > 0, whole).otherwise(F.slice(whole, F.lit(1), F.lit(0)))
+        none = F.slice(whole, F.lit(1), F.lit(0))
+        found = F.when(F.size(words) >= 5, _let(pairs(words), chosen)).otherwise(none)
+        return _let(found, lambda found: F.when((F.size(found) > 0) | (F.size(words) == 0), found).otherwise(whole))
 
     return _let(words, anchors)
 
@@ -52,7 +54,7 @@ def anchors(text: Column) -> Column:
     """The anchors of a text: an array of (hash, position of the first word, from 0).
 
     Letters count as lower case and words end at white space. A text of one to four words is one
-    anchor; null and blank texts have none.
+    anchor, and so is one of five or six whose runs are no anchors; null and blank texts have none.
     """
     return _anchored(text, lambda h, k: F.struct(h.alias("hash"), k.alias("position")))
 

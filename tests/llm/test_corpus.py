@@ -118,6 +118,13 @@ def test_fingerprints_tell_likeness(spark):
     assert near[0] == 1 and 0.35 < near[1] < 0.65 and near[2:] == [0, 1, 0]
 
 
+def test_texts_of_few_words_have_fingerprints(spark):
+    texts = [" ".join(f"w{k}x{j}" for j in range(size)) for size in (1, 4, 5, 6, 7) for k in range(40)]
+    rows = spark.createDataFrame([*zip(texts, texts[1:], strict=False)], "a string, b string")
+    found = rows.select(F.size(fingerprint(rows.a)), likeness(fingerprint(rows.a), fingerprint(rows.b)), likeness(fingerprint(rows.a), fingerprint(F.lit(" ")))).collect()
+    assert all(size > 0 and near == blank == 0 for size, near, blank in found)
+
+
 def test_held_out_accuracy(spark, sf001):
     docs, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
     found = languages_by_fold(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out AND lang IS NOT NULL")
