@@ -122,7 +122,7 @@ class TextCoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Each character of a token's name stands for one byte.
         self.bytes_of = np.array([len(self.tokenizer.id_to_token(k)) for k in range(self.tokenizer.get_vocab_size())])
         self.kind = np.dtype("<u2" if len(self.bytes_of) <= 1 << 16 else "<u4")
@@ -148,9 +148,15 @@ class TextCoder:
             whole = ids.tobytes()
             self.known.update(zip(some, (whole[a:b] for a, b in zip([0, *cuts[:-1]], cuts, strict=True)), strict=True))
 
+    def _cut(self, text: str) -> list[str]:
+        """The start of a text and its words after a space. A text with an added token stays whole."""
+        if any(token in text for token in self.added):
+            return [text]
+        return text.split(" ") if not _SPACES.search(text) else [p[k > 0 :] for k, p in enumerate(_CUT.split(text))]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned integers of the coder's kind."""
-        cut = [t.split(" ") if not _SPACES.search(t) else [p[k > 0 :] for k, p in enumerate(_CUT.split(t))] for t in texts]
+        cut = [self._cut(t) for t in texts]
         words = {w for words in cut for w in words[1:]}
         if len(self.known) > MOST_WORDS:
             self.older, self.known = self.known, {}

@@ -15,7 +15,8 @@ from gridlens.llm import chat, id_store, pieces
 from gridlens.llm.template import TemplateError, compile_template
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-ODD = ["", " ", "  a  b ", "a\t\n b", "😀 é中文\x00", "▁x ▁▁", "<s> </s>", "the" * 300, " " * 700, None]
+ODD = ["", " ", "  a  b ", "a\t\n b", "😀 é中文\x00", "▁x ▁▁", "<s> </s>", "the" * 300, " " * 700, None,
+       "a <|endoftext|> b", "<|endoftext|>", "a b<|endoftext|><|endoftext|>  c"]
 
 
 def odd_texts(count=400):
