@@ -87,12 +87,12 @@ def nearest(table: DataFrame, queries: str, count: int = 10, share: float = 0.4,
     """The nearest vectors of every query: query_id, rank, vec_id, score (Euclidean distance).
 
     ``table`` has vec_id and embedding; ``queries`` is a condition on ``key`` (the vec_id) that
-    picks the query rows. A query does not find its own key. Ties go to the smaller vec_id, and
-    repeated rows count once. Centroids are fitted on at most 20,000 vectors; all are indexed, and
+    picks the query rows. A query does not find its own key. Ties go to the smaller vec_id, repeated
+    rows count once, and a key with several vectors is as near as its nearest. Centroids are fitted on at most 20,000 vectors; all are indexed, and
     each query ranks ``share`` of them, at least ``least`` (all, if there are fewer). Vectors without
     any clusters need the default share for a recall above 0.95; clustered ones far less.
     """
-    rows = usable_vectors(table)
+    rows = cut_lineage(usable_vectors(table).distinct())
     sample = rows.orderBy(F.xxhash64("key"), "key").limit(SAMPLE).select("vector").toArrow()["vector"]
     total = rows.count()
     schema = "query_id long, rank int, vec_id long, score double"
@@ -135,22 +135,23 @@ def nearest(table: DataFrame, queries: str, count: int = 10, share: float = 0.4,
     def rank(entries: pa.Table, asked: pa.Table) -> pa.Table:
         found = []
         if len(entries) and len(asked):
+            entries = entries.sort_by("key")
             keys, vectors, cells = entries["key"].to_numpy(), _matrix(entries["vector"]), entries["second"].to_numpy()
             for query, mine, reached in zip(asked["query_id"].to_pylist(), _matrix(asked["query"]), asked["cells"].to_pylist(), strict=True):
                 open_cells = np.zeros(each, bool)
                 open_cells[reached] = True
                 at = np.flatnonzero(open_cells[cells] & (keys != query))
+                if not len(at):
+                    continue
                 score = np.sqrt(((vectors[at] - mine) ** 2).sum(1))
-                if len(at) > 4 * count:
-                    close = score <= np.partition(score, 2 * count)[2 * count]
-                    at, score = at[close], score[close]
-                order = np.lexsort((keys[at], score))
-                known = {}
-                for k in order:
-                    known.setdefault(int(keys[at[k]]), float(score[k]))
-                    if len(known) == count:
-                        break
-                found += [(query, key, value) for key, value in known.items()]
+                # One entry for each key, before any is left out.
+                first = np.flatnonzero(np.append(True, np.diff(keys[at]) != 0))
+                near, score = keys[at[first]], np.minimum.reduceat(score, first)
+                if len(near) > count:
+                    close = score <= np.partition(score, count - 1)[count - 1]
+                    near, score = near[close], score[close]
+                order = np.lexsort((near, score))[:count]
+                found += zip([query] * len(order), near[order].tolist(), score[order].tolist(), strict=True)
         query, key, score = zip(*found, strict=True) if found else ([], [], [])
         return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(key, pa.int64()), "score": pa.array(score, pa.float64())})
 
@@ -164,7 +165,8 @@ def nearest(table: DataFrame, queries: str, count: int = 10, share: float = 0.4,
         .applyInArrow(rank, "query_id long, vec_id long, score double")
     )
     by_score = W.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    return found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark, sf_dir: str) -> DataFrame:

@@ -99,6 +99,16 @@ def test_neighbours_match_brute_force(spark):
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == [k for _, k in best]
 
 
+def test_repeated_vectors_count_once(spark):
+    rng = np.random.default_rng(6)
+    vectors = {k: rng.standard_normal(6).tolist() for k in range(60)}
+    rows = [(k, v) for k, v in vectors.items() for _ in range(3)]
+    close = [(99, [x + 0.001 * n for x in vectors[0]]) for n in range(1, 41)]
+    found = nearest(spark.createDataFrame(rows + 30 * close[:1] + close, "vec_id long, embedding array<double>"), "key = 0").collect()
+    far = sorted((math.dist(v, vectors[0]), k) for k, v in vectors.items() if k)
+    assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == [99, *(k for _, k in far[:9])]
+
+
 def test_scores_of_word_frequencies(spark):
     rows = [(k, t) for k, t in enumerate(["a b a", "B c.", None, "", "a zz é"] * 20)]
     found = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 4).collect()
