@@ -38,9 +38,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies, and of equal rows one."""
-    copies = join_by_ngrams(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Keep the document with the smallest doc_id of each group of near copies, and of equal rows one.
+
+    Rows are told apart by doc_id and a hash of the text, as several may share a doc_id or have none;
+    those without one come last.
+    """
+    key = F.struct(F.isnull("doc_id").alias("keyless"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64("text").alias("text"))
+    rows = docs.select(F.struct("*").alias("_row"), key.alias("doc_id"), "text")
+    copies = join_by_ngrams(rows).where("doc_id != component_id").select("doc_id").distinct()
+    return rows.drop("text").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select("_row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

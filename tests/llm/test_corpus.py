@@ -152,6 +152,14 @@ def test_operators_take_empty_tables(spark):
     assert nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), "true").count() == 0
 
 
+def test_only_the_copy_itself_is_dropped(spark):
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(40)) for x in "abcd")
+    rows = [(1, a), (5, a + " end"), (5, b), (5, b), (5, c), (None, c + " end"), (None, d), (None, d + " end"), (None, None)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    found = Counter((r.doc_id, r.text and r.text[0]) for r in kept)
+    assert found == Counter([(1, "a"), (5, "b"), (5, "c"), (None, "d"), (None, None)])
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     # The extra columns carry names that operators use themselves.
     rows = [(k, t, "en", "s", 0, 1.5, "x") for k, t in [*near_copies()[5:], (None, "no key")]]
