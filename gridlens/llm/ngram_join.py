@@ -38,7 +38,7 @@ from gridlens.session import cut_lineage
 WORDS = 5
 #: Postings gathered in a task before they are grouped by part and sent on.
 FLUSH = 2_000_000
-DOCUMENTS_PER_PART = 20_000
+SHINGLES_PER_PART = 10_000_000
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
@@ -158,6 +158,11 @@ def _shared_postings(rows: DataFrame, postings: Callable[[pa.RecordBatch], Itera
     return counted.groupBy("part").applyInArrow(add, "key long, shared long")
 
 
+def posting_parts(described: DataFrame) -> int:
+    """Into how many parts the postings of sets with ``n_shingles`` go, as a task loads a part whole."""
+    return max(12, -(-(described.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_PART))
+
+
 def t_occurrence(query: np.ndarray, sets: list[np.ndarray], least: list[int]) -> list[int]:
     """Positions of the sets that contain at least ``least`` of the query's elements (DivideSkip).
 
@@ -288,7 +293,7 @@ def join_by_ngrams(docs: DataFrame) -> DataFrame:
 
     docs = docs.select("doc_id", "text")
     described = cut_lineage(add_columns(docs, "text", "n_shingles long, key long", describe))
-    parts = max(12, described.count() // DOCUMENTS_PER_PART)
+    parts = posting_parts(described)
     first = described.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     need = F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * 3 / 4) / 8))
     near = first.join(_shared_postings(docs.select("text"), _low_hashes, parts), "key").where(F.col("shared") >= need).select("doc_id")

@@ -15,7 +15,7 @@ from gridlens.llm.fingerprint import fingerprint, likeness
 from gridlens.llm.language import languages_by_fold
 from gridlens.llm.language_model import score_documents
 from gridlens.llm.mixing import draw_mix, split_quotas
-from gridlens.llm.ngram_join import join_by_ngrams, t_occurrence
+from gridlens.llm.ngram_join import SHINGLES_PER_PART, join_by_ngrams, posting_parts, t_occurrence
 from gridlens.llm.quality import quality_by_fold
 from gridlens.llm.vector_index import nearest
 
@@ -59,6 +59,10 @@ def test_components_have_their_smallest_member(spark, monkeypatch, per_partition
     assert found == {(k, 10) for k in range(10, 26)} | {(k, 50) for k in [*range(50, 60), 99]} | {(3, -1), (-1, -1)}
 
 
+def test_long_texts_get_more_parts(spark):
+    assert posting_parts(spark.createDataFrame([(SHINGLES_PER_PART,)] * 40, "n_shingles long")) == 40
+
+
 def test_occurrence_search_counts_exactly():
     random.seed(1)
     query = np.array(sorted(random.sample(range(200), 60)), np.uint64)
