@@ -18,7 +18,7 @@ from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
-from gridlens.session import cut_lineage
+from gridlens.session import cut_lineage, work_path
 
 #: Words are runs of characters other than white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -142,18 +142,43 @@ def mixed_texts(docs: DataFrame, shards: int = 64) -> DataFrame:
     documents have it, follows the text. Rows are told apart by a hash of doc_id, source and text;
     of equal rows each counts, and each is drawn as the first.
     """
-    named = docs.withColumn("_id", F.xxhash64("doc_id", "source", "text"))
-    plan = draw_mix(named, shards, "_id").where("taken > 0").select("_id", F.col("size").alias("_size"), "copies").dropDuplicates(["_id"])
+    named = _named(docs)
+    return _drawn(named, draw_mix(named, shards, "_id").where("taken > 0").dropDuplicates(["_id"])).drop("_id")
+
+
+def write_mix(docs: DataFrame, folder: str, shards: int = 64) -> DataFrame:
+    """Write the mixed corpus to a new folder, as Parquet, and say what it holds of each document.
+
+    Returns doc_id, size, source_size, target, taken and copies as ``draw_mix`` does, but ``taken``
+    counts the words in the written texts. The rows there have a column ``_id`` that tells documents apart.
+    """
+    named = _named(docs)
+    plan = cut_lineage(draw_mix(named, shards, "_id").drop("taken").dropDuplicates(["_id"]))
+    _drawn(named, plan).write.parquet(folder)
+    written = docs.sparkSession.read.parquet(folder).groupBy("_id").agg(F.sum(word_count(F.col("text"))).alias("_words"), F.count("*").alias("_rows"))
+    # Equal rows have the same copies each, and share the words written for all of them.
+    taken = F.coalesce(F.expr("_words * size(copies) div _rows"), F.lit(0)).cast("long")
+    found = named.select("doc_id", "_id").join(plan.join(written, "_id", "left"), "_id")
+    return found.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("_id", F.xxhash64("doc_id", "source", "text"))
+
+
+def _drawn(named: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of ``named`` for every copy in a plan with one row for each ``_id``, shuffled within shards."""
+    plan = plan.select("_id", F.col("size").alias("_size"), "copies")
     rows = named.join(plan, "_id").withColumn("_copy", F.explode("copies"))
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     text = F.when(F.col("_copy.words") < F.col("_size"), F.array_join(F.slice(words, F.lit(1), F.col("_copy.words").cast("int")), "")).otherwise(F.col("text"))
     rows = rows.withColumn("text", text).withColumn("shard", F.col("_copy.shard"))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_copy.words") < F.col("_size"), F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    columns = [c for c in docs.columns if c != "shard"]
+    if "n_chars" in named.columns:
+        rows = rows.withColumn("n_chars", F.when(F.col("_copy.words") < F.col("_size"), F.char_length("text")).otherwise(F.col("n_chars")).cast(named.schema["n_chars"].dataType))
+    columns = [c for c in named.columns if c != "shard"]
     return rows.select(*columns, "shard").repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit("shuffle"), "doc_id"))
 
 
 def document_mix(spark, sf_dir: str) -> DataFrame:
-    """How many words of every document go into the mix of all sources."""
-    return draw_mix(spark.read.parquet(f"{sf_dir}/documents.parquet")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    """Mix all sources in the session's shared folder; returns how many words of every document went into the mix."""
+    return write_mix(spark.read.parquet(f"{sf_dir}/documents.parquet"), work_path(spark, "mix", unique=True))

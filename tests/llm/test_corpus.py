@@ -14,7 +14,7 @@ from gridlens.llm import components
 from gridlens.llm.fingerprint import fingerprint, likeness
 from gridlens.llm.language import languages_by_fold
 from gridlens.llm.language_model import score_documents
-from gridlens.llm.mixing import draw_mix, split_quotas
+from gridlens.llm.mixing import draw_mix, split_quotas, write_mix
 from gridlens.llm.ngram_join import SHINGLES_PER_PART, join_by_ngrams, posting_parts, t_occurrence
 from gridlens.llm.quality import quality_by_fold
 from gridlens.llm.vector_index import nearest
@@ -85,6 +85,22 @@ def test_mix_meets_targets(spark):
     assert sum(target.values()) == pytest.approx(sum(r["size"] for r in found))
 
 
+def test_written_mix_holds_what_it_reports(spark, tmp_path):
+    random.seed(8)
+    rows = [(k, f"d{k} " * random.randrange(1, 90), random.choice("abc")) for k in range(300)] + [(300, "d300 d300", "a")] * 2 + [(301, None, "b")]
+    found = write_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), f"{tmp_path}/mix", 8).collect()
+    held, shards = Counter(), Counter()
+    for r in spark.read.parquet(f"{tmp_path}/mix").collect():
+        held.update(r.text.split())
+        shards[r.doc_id, r.shard] += len(r.text.split())
+    assert sorted(r.doc_id for r in found) == sorted(k for k, *_ in rows)
+    reported = Counter()
+    for r in found:
+        reported[f"d{r.doc_id}"] += r.taken
+        shards.subtract({(r.doc_id, s): sum(c.words for c in r.copies if c.shard == s) for s in {c.shard for c in r.copies}})
+    assert +reported == held and not any(shards.values())
+
+
 def test_quotas_are_split_exactly(spark):
     root = spark.createDataFrame([([7, 0, 30],)], "quotas array<bigint>")
     shards = split_quotas(root, 4).collect()
