@@ -121,9 +121,10 @@ def test_neighbours_match_brute_force(spark):
 
 def test_repeated_vectors_count_once(spark):
     rng = np.random.default_rng(6)
-    vectors = {k: rng.standard_normal(6).tolist() for k in range(60)}
+    # Equal first halves put all vectors into one block.
+    vectors = {k: [1.0] * 3 + rng.standard_normal(3).tolist() for k in range(60)}
     rows = [(k, v) for k, v in vectors.items() for _ in range(3)]
-    close = [(99, [x + 0.001 * n for x in vectors[0]]) for n in range(1, 41)]
+    close = [(99, [*vectors[0][:5], vectors[0][5] + 0.001 * n]) for n in range(1, 41)]
     found = nearest(spark.createDataFrame(rows + 30 * close[:1] + close, "vec_id long, embedding array<double>"), "key = 0").collect()
     far = sorted((math.dist(v, vectors[0]), k) for k, v in vectors.items() if k)
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == [99, *(k for _, k in far[:9])]
