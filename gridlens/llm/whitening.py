@@ -2,9 +2,9 @@
 
 Spark adds up the covariance; its leading eigenvectors come from contour integration (FEAST). Counts
 of the eigenvalues above a shift, read from the signs of the pivots of the shifted matrix, bracket
-the wanted ones. Complex solves at points around that interval project a random basis onto its
-eigenvectors, a small Rayleigh-Ritz problem separates them, and this repeats until nothing moves. The
-count also says how many there must be, so that none is missed.
+the wanted ones in intervals. Complex solves at points around an interval project a random basis onto
+its eigenvectors, a small Rayleigh-Ritz problem separates them, and this repeats until nothing moves.
+The counts also say how many there must be, so that none is missed.
 
 Only sums over all rows, the square of the number of dimensions at most, come to the driver.
 """
@@ -22,33 +22,73 @@ from gridlens.session import cut_lineage
 
 POINTS = 8
 MOST_ROUNDS = 60
-
-
-def eigenvalues_above(matrix: np.ndarray, shift: float) -> int:
-    """How many eigenvalues of a symmetric matrix exceed ``shift``: its positive pivots after the shift."""
-    rest = matrix - shift * np.eye(len(matrix))
-    least = np.finfo(float).eps * max(np.abs(rest).max(), np.finfo(float).tiny)
-    above = 0
-    for k in range(len(rest)):
-        pivot = rest[k, k] if abs(rest[k, k]) > least else -least
-        above += pivot > 0
-        rest[k + 1 :, k + 1 :] -= np.outer(rest[k + 1 :, k] / pivot, rest[k, k + 1 :])
+#: Eigenvalues this close, as a share of the largest entry, stay in one interval.
+SAME = 1e-11
+
+
+def tridiagonal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Diagonal and subdiagonal of a tridiagonal matrix with the eigenvalues of a symmetric one (by reflections)."""
+    rest = matrix.astype(float)
+    for k in range(len(rest) - 2):
+        column = rest[k + 1 :, k].copy()
+        length = np.copysign(np.linalg.norm(column), column[0])
+        column[0] += length
+        size = np.linalg.norm(column)
+        if size:
+            column /= size
+            below = rest[k + 1 :, k + 1 :]
+            moved = below @ column
+            moved -= (column @ moved) * column
+            below -= 2 * (np.outer(column, moved) + np.outer(moved, column))
+            rest[k + 1, k] = -length
+    return np.diag(rest).copy(), np.diag(rest, -1).copy()
+
+
+def eigenvalues_above(bands: tuple[np.ndarray, np.ndarray], shifts: np.ndarray | float) -> np.ndarray:
+    """How many eigenvalues exceed each shift: the positive pivots of the shifted tridiagonal matrix."""
+    diagonal, beside = bands
+    least = np.finfo(float).eps * max(np.abs(diagonal).max(), np.abs(beside).max(initial=0.0), np.finfo(float).tiny)
+    pivot, above = np.inf, 0
+    for centre, side in zip(diagonal, np.append(0.0, beside)):
+        pivot = centre - np.asarray(shifts) - side**2 / pivot
+        pivot = np.where(np.abs(pivot) > least, pivot, -least)
+        above = above + (pivot > 0)
     return above
 
 
-def _bracket(matrix: np.ndarray, count: int) -> tuple[float, float]:
-    """An interval that holds the ``count`` largest eigenvalues, and those equal to the last of them."""
-    reach = np.abs(matrix).sum(axis=1).max()
-    ends = []
-    for wanted in (count, count + 1):
-        low, high = -1.001 * reach, 1.001 * reach
-        while high - low > 1e-12 * reach:
-            middle = (low + high) / 2
-            low, high = (middle, high) if eigenvalues_above(matrix, middle) >= wanted else (low, middle)
-        ends.append(low)
-    # Between the last wanted eigenvalue and the next one, or just below where they are equal.
-    cut = sum(ends) / 2 if ends[0] - ends[1] > 1e-9 * reach else ends[0] - 1e-9 * reach
-    return cut, 1.001 * reach
+def _located(bands: tuple[np.ndarray, np.ndarray], count: int) -> np.ndarray:
+    """The ``count`` largest eigenvalues, falling, by bisection of all at once."""
+    reach = np.abs(bands[0]).max() + 2 * np.abs(bands[1]).max(initial=0.0)
+    low, high, wanted = np.full(count, -1.01 * reach), np.full(count, 1.01 * reach), np.arange(1, count + 1)
+    for _ in range(50):
+        middle = (low + high) / 2
+        below = eigenvalues_above(bands, middle) >= wanted
+        low, high = np.where(below, middle, low), np.where(below, high, middle)
+    return low
+
+
+def _within(matrix: np.ndarray, bands: tuple[np.ndarray, np.ndarray], low: float, high: float) -> np.ndarray:
+    """The eigenvectors whose eigenvalues lie between two shifts, from the largest."""
+    size, centre, radius = len(matrix), (low + high) / 2, (high - low) / 2
+    between = lambda a, b: int(eigenvalues_above(bands, a) - eigenvalues_above(bands, b))
+    inside = between(low, high)
+    # Eigenvalues beyond twice the radius all but vanish in one round; nearer ones need room in the basis.
+    near = between(centre - 2 * radius, centre + 2 * radius)
+    basis = np.random.default_rng(0).standard_normal((size, min(size, near + 2)))
+    turns = np.exp(1j * np.pi * (np.arange(POINTS) + 0.5) / POINTS)
+    before = np.inf
+    for _ in range(MOST_ROUNDS):
+        # Points below the real axis are mirror images, so the real part of those above it is enough.
+        solves = (np.linalg.solve((centre + radius * t) * np.eye(size) - matrix, basis) * t for t in turns)
+        basis, _ = np.linalg.qr(sum(solves).real)
+        values, turned = np.linalg.eigh(basis.T @ matrix @ basis)
+        basis = basis @ turned
+        chosen = np.flatnonzero((values > low) & (values < high))[::-1]
+        error = np.abs(matrix @ basis[:, chosen] - basis[:, chosen] * values[chosen]).max(initial=0.0)
+        if len(chosen) == inside and error < 1e-12 and error >= before / 2:
+            return basis[:, chosen]
+        before = error
+    raise ArithmeticError(f"{len(chosen)} of {inside} eigenvalues found, error {error}")
 
 
 def largest_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,29 +99,26 @@ def largest_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.n
     if not scale:
         return np.zeros(count), np.eye(size)[:, :count]
     matrix = matrix / scale
-    cut, top = _bracket(matrix, count)
-    inside = eigenvalues_above(matrix, cut)
-    # The upper end only has to lie above all eigenvalues; a tighter one makes a better filter.
-    low, high = cut, top
-    while high - low > 0.01 * (high - cut):
-        middle = (low + high) / 2
-        low, high = (middle, high) if eigenvalues_above(matrix, middle) else (low, middle)
-    centre, radius = (cut + high) / 2, 1.01 * (high - cut) / 2
-    turns = np.exp(1j * np.pi * (np.arange(POINTS) + 0.5) / POINTS)
-    basis = np.random.default_rng(0).standard_normal((size, min(size, 2 * inside + 8)))
-    before = None
-    for _ in range(MOST_ROUNDS):
-        # Points below the real axis are mirror images, so the real part of those above it is enough.
-        solves = (np.linalg.solve((centre + radius * t) * np.eye(size) - matrix, basis) * t for t in turns)
-        basis, _ = np.linalg.qr(sum(solves).real)
-        values, turned = np.linalg.eigh(basis.T @ matrix @ basis)
-        values, basis = values[::-1], basis @ turned[:, ::-1]
-        found = int((values > cut).sum())
-        error = np.abs(matrix @ basis[:, :inside] - basis[:, :inside] * values[:inside]).max()
-        if found == inside and (error < 1e-15 or before is not None and error < 1e-12 and error >= before / 2):
-            return values[:count] * scale, basis[:, :count]
-        before = error
-    raise ArithmeticError(f"{found} of {inside} eigenvalues found, error {error}")
+    bands = tridiagonal(matrix)
+    places = _located(bands, min(count + 1, size))
+    gaps = np.append(places[:-1] - places[1:], 1.0 if count == size else [])
+    found = []
+
+    def search(first: int, last: int) -> None:
+        """Find the vectors from ``first`` to ``last``, in two intervals where a wide gap parts them."""
+        widest = first + int(np.argmax(gaps[first:last])) if last > first else last
+        if last > first and gaps[widest] > max((places[first] - places[last]) / 4, SAME):
+            search(first, widest)
+            search(widest + 1, last)
+            return
+        margin = max(min(gaps[last], gaps[first - 1] if first else 1.0), SAME) / 2
+        found.append(_within(matrix, bands, places[last] - margin, places[first] + margin)[:, : last - first + 1])
+
+    search(0, count - 1)
+    # Vectors of close intervals are made orthogonal together.
+    basis, _ = np.linalg.qr(np.hstack(found))
+    values, turned = np.linalg.eigh(basis.T @ matrix @ basis)
+    return values[::-1] * scale, basis @ turned[:, ::-1]
 
 
 def _entries(batch: pa.RecordBatch, column: str) -> np.ndarray:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from gridlens.llm.whitening import eigenvalues_above, largest_eigenpairs, whiten
+from gridlens.llm.whitening import eigenvalues_above, largest_eigenpairs, tridiagonal, whiten
 
 RANDOM = np.random.default_rng(2)
 CASES = {
@@ -11,6 +11,7 @@ CASES = {
     "fewer rows than dimensions": RANDOM.standard_normal((5, 30)),
     "almost equal eigenvalues": np.vstack([np.eye(12), -np.eye(12)]) * np.linspace(1, 1 + 1e-7, 12),
     "equal eigenvalues": np.vstack([np.eye(12), -np.eye(12)]),
+    "one vector for a third of all rows": np.vstack([RANDOM.standard_normal((400, 30)), np.full((200, 30), 50.0)]),
     "one dimension": RANDOM.standard_normal((9, 1)),
     "no variance": np.ones((4, 3)),
 }
@@ -26,7 +27,7 @@ def test_largest_eigenpairs(name):
     assert np.abs(matrix @ vectors - vectors * values).max() <= 1e-13 * scale
     assert np.allclose(vectors.T @ vectors, np.eye(len(values)), atol=1e-13)
     shift = 0.37 * exact.max() + 0.01
-    assert eigenvalues_above(matrix, shift) == (exact > shift).sum()
+    assert eigenvalues_above(tridiagonal(matrix), shift) == (exact > shift).sum()
 
 
 def test_whitened_vectors(spark):
