@@ -19,25 +19,28 @@ from gridlens.operators.zonal import broadcast_zones, plan_zones, select_cells,
 from gridlens.sinks import raster, tables
 from gridlens.session import cut_lineage
 from gridlens.sources.catalog import Catalog
+from gridlens.sources.cell_store import read_store
 from gridlens.sources.tables import read_cells, read_country_names
 
 OUTPUTS = ("table", "cells", "map", "stats", "csv", "json", "geojson", "raster", "asc")
 
 
 def query(spark: SparkSession, data_dir: str, var: Sequence[str], iso3=None, by: Sequence = (),
-          ids=None, wkt=None, output: str = "table", path: str | None = None, collapse: bool = True) -> DataFrame:
+          ids=None, wkt=None, output: str = "table", path: str | None = None, collapse: bool = True,
+          store: str | None = None) -> DataFrame:
     """Answer one request over the cell table in ``data_dir``.
 
     ``wkt`` is a WKT string or a DataFrame ``(geom_id, wkt)``; ``by`` lists
     zones; ``iso3`` lists countries (``None`` or the region code for all);
-    ``ids`` is a cell list overriding ``iso3``. A combination of arguments that
+    ``ids`` is a cell list overriding ``iso3``. ``store`` names a cell store to read instead of the
+    cell table; a request for some countries then reads only theirs. A combination of arguments that
     cannot be answered raises ValueError.
     """
     if not var:
         raise ValueError("at least one indicator is required")
     if output not in OUTPUTS:
         raise ValueError(f"unknown output kind {output!r}; expected one of {OUTPUTS}")
-    cells = read_cells(spark, data_dir)
+    cells = read_store(spark, store) if store else read_cells(spark, data_dir)
     catalog = Catalog.load(spark, data_dir)
     if output in ("csv", "json", "geojson", "raster", "asc") and path is None:
         raise ValueError(f"output {output!r} needs a path")
