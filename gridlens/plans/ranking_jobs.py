@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gridlens.operators import geometry as G
 from gridlens.operators import ranking as R
 from gridlens.operators import similarity as S
-from gridlens.operators.filters import assigned, filter_countries
+from gridlens.operators.analogues import analogues
+from gridlens.operators.filters import UNASSIGNED_CODE, assigned, filter_countries
 from gridlens.operators.zonal import summarise
 from gridlens.plans.common import cells_and_catalog
 from gridlens.plans.geometry_jobs import parsed_shapes
@@ -106,3 +107,11 @@ def similar_cells(spark: SparkSession, data_dir: str, country: str = "QDB") -> D
     units = cells.select("cell_id", "elevation", "pre_mean", "soc_d5", "fs_2012_tx")
     ref = units.agg(F.min("cell_id")).first()[0]
     return S.similarity_scores(units, "cell_id", ref, ("elevation", "pre_mean", "soc_d5"), ["fs_2012_tx"])
+
+
+def province_analogues(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every province, the most alike provinces of other countries by climate, height and zone."""
+    cells, catalog = cells_and_catalog(spark, data_dir)
+    numeric, classes = ["lgp_avg", "pre_mean", "elevation"], ["aez16_clas"]
+    units = summarise(cells.where(F.col("adm1_code") != UNASSIGNED_CODE), catalog, numeric + classes, by=["iso3", "adm1_code"])
+    return analogues(cut_lineage(units), ["iso3", "adm1_code"], "iso3", numeric, classes, k)

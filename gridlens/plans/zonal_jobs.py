@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import bins
 from gridlens.functions.rollups import dominant, round_to_catalog as round_value
+from gridlens.operators.audit import audit, crop_balances
+from gridlens.operators.drilldown import drilldown
 from gridlens.operators.filters import (
     check_country_codes,
     drop_unassigned as drop_unassigned_cells,
@@ -22,6 +24,7 @@ from gridlens.operators.ordering import number_rows
 from gridlens.operators.tables import long_rollup_table
 from gridlens.operators.zonal import Breaks, Classes, broadcast_zones, summarise
 from gridlens.plans.common import cells_and_catalog
+from gridlens.session import work_path
 from gridlens.sources.catalog import read_catalog
 from gridlens.sources.tables import read_cell_picks, read_cells, read_country_names
 
@@ -228,3 +231,17 @@ def bin_labels(spark: SparkSession, data_dir: str, layers=("elevation", "bmi", "
     lo, hi = F.element_at("e", F.col("bin")), F.element_at("e", F.col("bin") + 1)
     label = F.concat(F.lit("("), lo.cast("bigint").cast("string"), F.lit(","), hi.cast("bigint").cast("string"), F.lit("]"))
     return out.select("code", F.col("bin").cast("int").alias("bin"), lo.alias("lo"), hi.alias("hi"), label.alias("label"))
+
+
+def admin_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maize, nutrition and climate zone of the region and of every country, province and district."""
+    cells, catalog = cells_and_catalog(spark, data_dir)
+    levels = {"country": ("iso3", "adm0_name"), "province": ("adm1_code", "adm1_name"), "district": ("adm2_code", "adm2_name")}
+    return drilldown(cells, catalog, ["maiz_h", "maiz_y", "bmi", "aez8_clas"], levels)
+
+
+def crop_balance_audit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Each crop's totals against its irrigated and rainfed parts and its yield; failing cells are set apart."""
+    cells = read_cells(spark, data_dir)
+    found = audit(cells, crop_balances(cells.columns), path or work_path(spark, "failing_cells"))
+    return found.withColumnRenamed("subject", "crop")
