@@ -77,7 +77,7 @@ def query(spark: SparkSession, data_dir: str, var: Sequence[str], iso3=None, by:
     if output == "raster":
         return raster.raster_tiles(selected, catalog, var, path)
     if output == "asc":
-        return raster.ascii_grid(selected, catalog, var, path)
+        return raster.ascii_grids(selected, catalog, var, path)
     if output == "geojson":
         zoned = broadcast_zones(cells, catalog, var, by=by or ["iso3"], countries=iso3, ids=ids,
                                 carry=("cell_id", "x", "y", "iso3"))

@@ -60,7 +60,7 @@ def raster_tiles(spark: SparkSession, data_dir: str, path: str | None = None, co
 def export_ascii_grid(spark: SparkSession, data_dir: str, path: str | None = None, country: str = "QDB") -> DataFrame:
     """An ESRI ASCII grid of sorghum production over a country's extent."""
     cells, catalog = cells_and_catalog(spark, data_dir)
-    return raster.ascii_grid(filter_countries(cells, [country]), catalog, ["sorg_p"],
+    return raster.ascii_grids(filter_countries(cells, [country]), catalog, ["sorg_p"],
                              path or work_path(spark, "ascii_grid"))
 
 
@@ -70,3 +70,11 @@ def export_package(spark: SparkSession, data_dir: str, path: str | None = None,
     base = path or work_path(spark, "export_package")
     return package.write_package(read_table(spark, data_dir, "indicator_catalog"), list(columns), fmt,
                                  f"{base.rstrip('/')}/data.{fmt}", base, dt.date(2026, 12, 31))
+
+
+def export_zone_grids(spark: SparkSession, data_dir: str, path: str | None = None,
+                      layers=("elevation", "fs_2012_tx")) -> DataFrame:
+    """ASCII grids for every country in which each cell carries its province's value."""
+    cells, catalog = cells_and_catalog(spark, data_dir)
+    zoned = broadcast_zones(cells, catalog, layers, by=["iso3", "adm1_code"])
+    return raster.grid_rows(raster.ascii_grids(zoned, catalog, layers, path or work_path(spark, "zone_grids"), keys=["iso3"]))

@@ -1,115 +1,142 @@
 """Raster sinks: dense north-up bands from sparse cells, and ESRI ASCII grids.
 
-The dense grid is generated by ``spark.range`` over the extent, so every
-executor builds its share; values join on ``(band, row, col)``. A raster row
-(at most one lattice row of pixels) is the largest unit a task assembles.
+Cells are grouped by lattice row, and the gaps between them are filled inside the row, so the largest
+unit that a task assembles is one row of pixels. With ``keys`` (such as the country), one plan makes a
+raster of its own extent for each key. Values are those of the cells' columns: stored ones, or the
+values of zones when :func:`gridlens.operators.zonal.broadcast_zones` put them there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.grid import DEFAULT_GRID, GridSpec
+from gridlens.functions.rollups import q, sql_string
 from gridlens.operators.legend import CLASS_NODATA, class_position
-from gridlens.sources.catalog import Catalog
+from gridlens.session import cut_lineage
+from gridlens.sources.catalog import Catalog, Indicator
 
 # No-data value of continuous bands.
 CONTINUOUS_NODATA = -9999.0
 
+HEADER_LINES = 6
 
-def extent(cells: DataFrame, grid: GridSpec = DEFAULT_GRID) -> tuple[int, int, int, int] | None:
-    """``(row_min, row_max, col_min, col_max)`` of the lattice cells present."""
-    r = cells.agg(F.min(grid.row(F.col("y"))).alias("r0"), F.max(grid.row(F.col("y"))).alias("r1"),
-                  F.min(grid.col(F.col("x"))).alias("c0"), F.max(grid.col(F.col("x"))).alias("c1")).first()
-    return None if r["r0"] is None else (r["r0"], r["r1"], r["c0"], r["c1"])
-
-
-def band_values(cells: DataFrame, catalog: Catalog, layers: Sequence[str], grid: GridSpec = DEFAULT_GRID,
-                full_precision: bool = False) -> DataFrame:
-    """``(band, row, col, value)`` of present cells, no-data codes applied."""
-    parts = []
-    for code in layers:
-        ind = catalog.get(code)
-        if ind.is_class:
-            v = F.coalesce(class_position(code, ind.labels).cast("double"), F.lit(float(CLASS_NODATA)))
-        else:
-            stored = F.col(code) if full_precision else F.col(code).cast("float").cast("double")
-            v = F.coalesce(stored, F.lit(CONTINUOUS_NODATA))
-        parts.append(cells.select(F.lit(code).alias("band"), grid.row(F.col("y")).alias("row"),
-                                  grid.col(F.col("x")).alias("col"), v.alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def dense_rows(values: DataFrame, catalog: Catalog, layers: Sequence[str],
-               box: tuple[int, int, int, int]) -> DataFrame:
-    """``(band, row, col_min, pixels)``: one row per band and extent row, absent cells as no-data."""
-    spark = values.sparkSession
-    r0, r1, c0, c1 = box
-    width = c1 - c0 + 1
-    nodata = F.expr("map(" + ", ".join(
-        f"'{c}', {float(CLASS_NODATA) if catalog.get(c).is_class else CONTINUOUS_NODATA}D" for c in layers) + ")")
-    bands = F.array(*[F.lit(c) for c in layers])
-    grid = spark.range(0, (r1 - r0 + 1) * width).select(
-        (F.lit(r0) + (F.col("id") / width).cast("long")).cast("int").alias("row"),
-        (F.lit(c0) + F.col("id") % width).cast("int").alias("col")).select(F.explode(bands).alias("band"), "row", "col")
-    filled = grid.join(values, ["band", "row", "col"], "left").select(
-        "band", "row", "col", F.coalesce("value", nodata[F.col("band")]).alias("value"))
-    rows = filled.groupBy("band", "row").agg(F.sort_array(F.collect_list(F.struct("col", "value"))).alias("px"))
-    return rows.select("band", F.col("row").cast("int").alias("row"), F.lit(c0).cast("int").alias("col_min"),
-                       F.transform("px", lambda s: s["value"]).alias("pixels"))
+
+def nodata(indicator: Indicator) -> float:
+    return float(CLASS_NODATA) if indicator.is_class else CONTINUOUS_NODATA
+
+
+def pixel_value(indicator: Indicator, full_precision: bool = False) -> Column:
+    """A cell's pixel: the class's position in the catalog, or the number at float32 precision unless asked otherwise."""
+    if indicator.is_class:
+        value = class_position(indicator.code, indicator.labels).cast("double")
+    else:
+        value = F.col(indicator.code) if full_precision else F.col(indicator.code).cast("float").cast("double")
+    return F.coalesce(value, F.lit(nodata(indicator)))
+
+
+def dense_rows(cells: DataFrame, catalog: Catalog, layers: Sequence[str], keys: Sequence[str] = (),
+               grid: GridSpec = DEFAULT_GRID, full_precision: bool = False) -> DataFrame:
+    """``(keys..., band, row, row_min, row_max, col_min, col_max, pixels)``: every row of each key's extent.
+
+    Pixels without a cell hold the band's no-data value. Of several cells in one pixel, the one with
+    the smallest ``cell_id`` counts.
+    """
+    values = [pixel_value(catalog.get(c), full_precision).alias(f"v{k}") for k, c in enumerate(layers)]
+    located = cells.select(*keys, grid.row(F.col("y")).alias("row"),
+                           F.struct(grid.col(F.col("x")).alias("col"), "cell_id", *values).alias("px"))
+    rows = cut_lineage(located.groupBy(*keys, "row").agg(F.sort_array(F.collect_list("px")).alias("px")))
+    extents = rows.groupBy(*keys).agg(F.min("row").alias("row_min"), F.max("row").alias("row_max"),
+                                      F.min(F.col("px")[0]["col"]).alias("col_min"), F.max(F.element_at("px", -1)["col"]).alias("col_max"))
+    every_row = extents.select("*", F.explode(F.sequence("row_min", "row_max")).alias("row"))
+    joined = every_row.join(rows, [*keys, "row"], "left")
+    bands = []
+    for k, code in enumerate(layers):
+        none = f"{nodata(catalog.get(code))!r}D"
+        # Each cell brings the gap to the one before it; a second cell in a pixel brings nothing.
+        filled = (f"flatten(transform(px, (e, i) -> IF(i > 0 AND e.col = px[i - 1].col, array(), concat(array_repeat({none}, "
+                  f"e.col - IF(i = 0, col_min, px[i - 1].col + 1)), array(e.v{k})))))")
+        pixels = f"concat({filled}, array_repeat({none}, col_max - element_at(px, -1).col))"
+        bands.append(f"named_struct('band', {sql_string(code)}, 'pixels', coalesce({pixels}, array_repeat({none}, col_max - col_min + 1)))")
+    extent = ["row", "row_min", "row_max", "col_min", "col_max"]
+    return joined.selectExpr(*map(q, keys), *extent, f"inline(array({', '.join(bands)}))").select(*keys, "band", *extent, "pixels")
 
 
 def raster_tiles(cells: DataFrame, catalog: Catalog, layers: Sequence[str], path: str | None = None,
                  grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Dense north-up bands over the cells' extent; written as Parquet when ``path`` is given."""
-    box = extent(cells, grid)
-    if box is None:
-        return cells.sparkSession.createDataFrame([], "band string, row int, col_min int, pixels array<double>")
-    out = dense_rows(band_values(cells, catalog, layers, grid), catalog, layers, box)
+    out = dense_rows(cells, catalog, layers, grid=grid).select("band", "row", "col_min", "pixels")
     if path is None:
         return out
     out.write.mode("overwrite").partitionBy("band").parquet(path)
-    return cells.sparkSession.read.parquet(path).select("band", "row", "col_min", "pixels")
+    return cells.sparkSession.read.schema(out.schema).parquet(path).select("band", "row", "col_min", "pixels")
+
+
+def _number_text(v: Column) -> Column:
+    """Whole numbers without a decimal point, as no-data values and classes are written."""
+    return F.when((v == F.floor(v)) & (F.abs(v) < 1e15), v.cast("long").cast("string")).otherwise(v.cast("string"))
 
 
-def _number_text(v):
-    return F.when(v == F.lit(CONTINUOUS_NODATA), F.lit("-9999")).otherwise(v.cast("string"))
+def _write_texts(lines: DataFrame, keys: Sequence[str], order: Sequence[str], path: str) -> None:
+    """One text file for each key: the size of a grid is bounded by that of the lattice."""
+    lines.repartition(*keys).sortWithinPartitions(*keys, *order).select(*keys, "text") \
+        .write.mode("overwrite").partitionBy(*keys).text(path)
 
 
-def ascii_grid(cells: DataFrame, catalog: Catalog, layers: Sequence[str], path: str,
-               grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """One ESRI ASCII grid per layer over the cells' extent, with a world file alongside.
+def ascii_grids(cells: DataFrame, catalog: Catalog, layers: Sequence[str], path: str, keys: Sequence[str] = (),
+                grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """One ESRI ASCII grid per key and layer, each over its own extent.
 
-    Returns ``(layer, line_no, text)`` read back from the written files.
+    Beside the grids, ``<path>_georeference`` holds a world file for each, and ``<path>_classes`` the
+    class names with their numbers for each class layer. Returns ``(keys..., layer, line_no, text)``
+    read back from the grids.
     """
-    spark = cells.sparkSession
-    box = extent(cells, grid)
-    if box is None:
-        return spark.createDataFrame([], "layer string, line_no int, text string")
-    r0, r1, c0, c1 = box
+    files = [*keys, "layer"]
+    rows = dense_rows(cells, catalog, layers, keys, grid, full_precision=True).withColumnRenamed("band", "layer")
     size = grid.cellsize
-    xll, yll = grid.west + c0 * size, grid.north - (r1 + 1) * size
-    header = [f"ncols {c1 - c0 + 1}", f"nrows {r1 - r0 + 1}", f"xllcorner {xll!r}", f"yllcorner {yll!r}",
-              "cellsize 0.083333333333", f"NODATA_value {int(CONTINUOUS_NODATA)}"]
-    rows = dense_rows(band_values(cells, catalog, layers, grid, full_precision=True), catalog, layers, box)
-    body = rows.select(F.col("band").alias("layer"), (F.col("row") - r0 + len(header) + 1).cast("int").alias("line_no"),
-                       F.array_join(F.transform("pixels", _number_text), " ").alias("text"))
-    head = spark.createDataFrame([(c, k + 1, t) for c in layers for k, t in enumerate(header)],
-                                 "layer string, line_no int, text string")
-    lines = head.unionByName(body)
-    # One file per layer: a grid is one text file whose size is bounded by its extent.
-    lines.repartition("layer").sortWithinPartitions("layer", "line_no").select("layer", "text") \
-        .write.mode("overwrite").partitionBy("layer").text(path)
-    world = [f"{size!r}", "0.0", "0.0", f"{-size!r}", f"{xll + size / 2!r}", f"{grid.north - r0 * size - size / 2!r}"]
-    spark.createDataFrame([(c, k + 1, t) for c in layers for k, t in enumerate(world)], "layer string, line_no int, text string") \
-        .repartition("layer").sortWithinPartitions("layer", "line_no").select("layer", "text") \
-        .write.mode("overwrite").partitionBy("layer").text(f"{path.rstrip('/')}_georeference")
-    back = spark.read.text(path, wholetext=True)
-    return back.select("layer", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("i", "text")) \
-        .select("layer", (F.col("i") + 1).cast("int").alias("line_no"), "text")
+    west, north = F.lit(grid.west) + F.col("col_min") * size, F.lit(grid.north) - F.col("row_min") * size
+    none = F.element_at(F.create_map(*[F.lit(v) for c in layers for v in (c, str(int(nodata(catalog.get(c)))))]), F.col("layer"))
+    header = F.array(
+        F.concat(F.lit("ncols "), F.col("col_max") - F.col("col_min") + 1), F.concat(F.lit("nrows "), F.col("row_max") - F.col("row_min") + 1),
+        F.concat(F.lit("xllcorner "), west), F.concat(F.lit("yllcorner "), F.lit(grid.north) - (F.col("row_max") + 1) * size),
+        F.lit("cellsize 0.083333333333") if grid == DEFAULT_GRID else F.lit(f"cellsize {size!r}"), F.concat(F.lit("NODATA_value "), none))
+    line = F.array(F.array_join(F.transform("pixels", _number_text), " "))
+    first = F.col("row") == F.col("row_min")
+    lines = rows.select(*files, "row", F.posexplode(F.when(first, F.concat(header, line)).otherwise(line)).alias("_k", "text"))
+    _write_texts(lines, files, ["row", "_k"], path)
+
+    corners = cut_lineage(rows.where(first).select(*files, west.alias("west"), north.alias("north")))
+    world = F.array(*[v.cast("string") for v in (F.lit(size), F.lit(0.0), F.lit(0.0), F.lit(-size), F.col("west") + size / 2, F.col("north") - size / 2)])
+    _write_texts(corners.select(*files, F.posexplode(world).alias("_k", "text")), files, ["_k"], f"{path.rstrip('/')}_georeference")
+    names = {c: catalog.get(c).labels or () for c in layers if catalog.get(c).is_class}
+    if names:
+        listed = [(c, k, f"{k} {label}") for c, labels in names.items() for k, label in enumerate(labels)]
+        table = cells.sparkSession.createDataFrame(listed, "layer string, _k int, text string")
+        _write_texts(corners.join(F.broadcast(table), "layer"), files, ["_k"], f"{path.rstrip('/')}_classes")
+    return read_grid_lines(cells.sparkSession, path, [f"{k} {cells.schema[k].dataType.simpleString()}" for k in keys])
+
+
+def read_grid_lines(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
+    """``(keys..., layer, line_no, text)`` of all grids in a folder; ``keys`` as in ``"iso3 string"``."""
+    names = [*[k.split()[0] for k in keys], "layer"]
+    lines = spark.read.schema(", ".join(["value string", *keys, "layer string"])).text(path)
+    # Lines are numbered inside each part of a file, and the parts of a file by where they start.
+    lines = lines.select(*names, F.col("_metadata.file_block_start").alias("_part"), F.monotonically_increasing_id().alias("_id"), "value")
+    number = F.row_number().over(Window.partitionBy(*names).orderBy("_part", "_id"))
+    return lines.select(*names, number.alias("line_no"), F.col("value").alias("text"))
+
+
+def grid_rows(lines: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """``(keys..., layer, row, col_min, pixels)``: grid lines as numbers, placed on the lattice by their header."""
+    files = [c for c in lines.columns if c not in ("line_no", "text")]
+    field = lambda name: F.max(F.when(F.split("text", " +")[0] == name, F.split("text", " +")[1].cast("double")))
+    places = lines.where(F.col("line_no") <= HEADER_LINES).groupBy(*files).agg(
+        field("nrows").alias("_n"), field("xllcorner").alias("_x"), field("yllcorner").alias("_y"))
+    row = F.round((F.lit(grid.north) - F.col("_y")) * grid.cells_per_degree - F.col("_n")) + F.col("line_no") - HEADER_LINES - 1
+    col = F.round((F.col("_x") - grid.west) * grid.cells_per_degree)
+    pixels = F.split("text", " ").cast("array<double>")
+    return lines.where(F.col("line_no") > HEADER_LINES).join(places, files).select(
+        *files, row.cast("int").alias("row"), col.cast("int").alias("col_min"), pixels.alias("pixels"))

@@ -155,3 +155,46 @@ def test_labelled_columns_carry_label_and_unit(spark, sf001, tmp_path):
         assert meta[name]["label"] == want
     record = spark.read.json(os.path.join(folder, "_dataset")).first()
     assert record["label"] == "cass_h, elevation by province" and record["date"] == "2026-12-31"
+
+
+def test_zone_grids_of_all_countries(spark, sf001, cells, tmp_path):
+    catalog = pq.read_table(os.path.join(sf001, "indicator_catalog.parquet")).to_pandas().set_index("var_code")
+    names = [s.strip() for s in catalog.loc["fs_2012_tx", "class_labels"].split("|") if s.strip()]
+    df = cells.copy()
+    df["row"], df["col"] = lattice(df)
+    height, farming = {}, {}
+    for zone, group in df.groupby(["iso3", "adm1_code"]):
+        mean = group["elevation"].mean()
+        height[zone] = NODATA if math.isnan(mean) else float(round(mean))
+        classes = group["fs_2012_tx"].dropna().value_counts()
+        top = min(classes[classes == classes.max()].index) if len(classes) else None
+        farming[zone] = float(names.index(top)) if top in names else 255.0
+    path = str(tmp_path / "grids")
+    got = {(r["iso3"], r["layer"], r["row"]): (r["col_min"], r["pixels"]) for r in export_jobs.export_zone_grids(spark, sf001, path=path).collect()}
+    want = {}
+    for code, group in df.groupby("iso3"):
+        zones = list(zip(group["iso3"], group["adm1_code"]))
+        for layer, values, fill in (("elevation", height, NODATA), ("fs_2012_tx", farming, 255.0)):
+            grid, r0, c0 = dense(group, [values[z] for z in zones], fill)
+            want |= {(code, layer, r0 + i): (c0, list(line)) for i, line in enumerate(grid)}
+    assert got == want
+    header = spark.read.text(f"{path}/iso3=QDB/layer=fs_2012_tx").collect()[5]["value"]
+    assert header == "NODATA_value 255"
+    beside = [r["value"] for r in spark.read.text(f"{path}_classes/iso3=QDB/layer=fs_2012_tx").collect()]
+    assert beside == [f"{k} {name}" for k, name in enumerate(names)]
+    assert spark.read.text(f"{path}_georeference/iso3=QDB/layer=elevation").count() == 6
+
+
+def test_two_cells_in_a_pixel_and_gaps(spark):
+    from gridlens.sinks.raster import dense_rows
+    from gridlens.sources.catalog import Catalog, Indicator
+
+    kind = lambda code, type, labels: Indicator(code, type, 0, None, None, None, labels, None, True, False, True)
+    catalog = Catalog([kind("v", "continuous", None), kind("c", "class", ("a", "b"))])
+    at = lambda row, col: (-180 + (col + 0.5) / 12, 90 - (row + 0.5) / 12)
+    rows = [(9, *at(5, 2), 9.0, "a"), (3, *at(5, 2), 3.0, "b"), (4, *at(5, 5), None, None), (1, *at(7, 3), 1.5, "other"), (2, *at(7, 4), 2.0, "a")]
+    got = dense_rows(spark.createDataFrame(rows, "cell_id long, x double, y double, v double, c string"), catalog, ["v", "c"])
+    assert {(r.band, r.row): r.pixels for r in got.collect()} == {
+        ("v", 5): [3, NODATA, NODATA, NODATA], ("v", 6): [NODATA] * 4, ("v", 7): [NODATA, 1.5, 2, NODATA],
+        ("c", 5): [1, 255, 255, 255], ("c", 6): [255] * 4, ("c", 7): [255, 255, 0, 255]}
+    assert {r.col_min for r in got.collect()} == {2}
