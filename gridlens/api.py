@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridlens.functions import wkt as wkt_text
 from gridlens.operators import distribution, geometry, legend
 from gridlens.operators.filters import UNASSIGNED_NAME, check_country_codes, country_list, select_layers
-from gridlens.operators.zonal import broadcast_zones, plan_zones, select_cells, summarise
+from gridlens.operators.zonal import broadcast_zones, select_cells, summarise
 from gridlens.sinks import raster, tables
 from gridlens.session import cut_lineage
 from gridlens.sources.catalog import Catalog
@@ -30,6 +30,8 @@ def query(spark: SparkSession, data_dir: str, var: Sequence[str], iso3=None, by:
           store: str | None = None) -> DataFrame:
     """Answer one request over the cell table in ``data_dir``.
 
+    Without zones, a cell list or a geometry the answer is the cells themselves. Zones make it one row
+    per zone, or with ``collapse=False`` the cells with their zones' values; a cell list makes it one row.
     ``wkt`` is a WKT string or a DataFrame ``(geom_id, wkt)``; ``by`` lists
     zones; ``iso3`` lists countries (``None`` or the region code for all);
     ``ids`` is a cell list overriding ``iso3``. ``store`` names a cell store to read instead of the
@@ -44,7 +46,7 @@ def query(spark: SparkSession, data_dir: str, var: Sequence[str], iso3=None, by:
     catalog = Catalog.load(spark, data_dir)
     if output in ("csv", "json", "geojson", "raster", "asc") and path is None:
         raise ValueError(f"output {output!r} needs a path")
-    if by and output in ("cells", "map", "raster", "asc"):
+    if by and output in ("cells", "map"):
         raise ValueError(f"output {output!r} has no zones; leave out 'by'")
     if output == "stats" and (classes := [v for v in var if catalog.get(v).is_class]):
         raise ValueError(f"class layers have no distribution: {classes}")
@@ -54,19 +56,10 @@ def query(spark: SparkSession, data_dir: str, var: Sequence[str], iso3=None, by:
     if wkt is not None:
         if output not in ("table", "csv", "json"):
             raise ValueError(f"output {output!r} cannot be made for geometries")
-        plan = plan_zones(selected, catalog, by)
-        if plan.bin_keys:
-            raise ValueError("geometries can be split by class zones only, not by intervals")
-        for condition in plan.filters:
-            selected = selected.where(condition)
         shapes = wkt if isinstance(wkt, DataFrame) else spark.createDataFrame([(1, wkt)], "geom_id long, wkt string")
         selection = geometry.geometry_cells(cut_lineage(wkt_text.parse(shapes)), cells)
-        out = geometry.summarise_selection(selected, catalog, selection, var, by=plan.class_keys)
+        out = geometry.summarise_selection(selected, catalog, selection, var, by=by)
         return out if output == "table" else _write(out, output, path)
-    if output == "table":
-        if collapse:
-            return summarise(cells, catalog, var, by=by, countries=iso3, ids=ids)
-        return broadcast_zones(cells, catalog, var, by=by, countries=iso3, ids=ids)
     if output == "cells":
         return select_layers(selected, catalog, var)
     if output == "map":
@@ -74,17 +67,22 @@ def query(spark: SparkSession, data_dir: str, var: Sequence[str], iso3=None, by:
     if output == "stats":
         zones = summarise(cells, catalog, var, by=by, countries=iso3, ids=ids) if by else selected
         return distribution.describe(zones, list(var))
-    if output == "raster":
-        return raster.raster_tiles(selected, catalog, var, path)
-    if output == "asc":
-        return raster.ascii_grids(selected, catalog, var, path)
-    if output == "geojson":
-        zoned = broadcast_zones(cells, catalog, var, by=by or ["iso3"], countries=iso3, ids=ids,
-                                carry=("cell_id", "x", "y", "iso3"))
-        props = ["cell_id"] + [c for c in zoned.columns if c not in ("cell_id", "x", "y")]
-        return tables.write_point_features(zoned, path, props)
-    out = summarise(cells, catalog, var, by=by, countries=iso3, ids=ids)
-    return _write(out, output, path)
+    if output in ("raster", "asc", "geojson"):
+        # Spatial files keep the cells; with zones, each cell carries its zone's values.
+        placed = broadcast_zones(cells, catalog, var, by=by, countries=iso3, ids=ids) if by else selected
+        if output == "raster":
+            return raster.raster_tiles(placed, catalog, var, path)
+        if output == "asc":
+            return raster.ascii_grids(placed, catalog, var, path)
+        placed = placed if by else select_layers(placed, catalog, var)
+        return tables.write_point_features(placed, path, [c for c in placed.columns if c not in ("x", "y")])
+    if not by and ids is None:
+        out = select_layers(selected, catalog, var)
+    elif by and not collapse:
+        out = broadcast_zones(cells, catalog, var, by=by, countries=iso3, ids=ids)
+    else:
+        out = summarise(cells, catalog, var, by=by, countries=iso3, ids=ids)
+    return out if output == "table" else _write(out, output, path)
 
 
 def _write(out: DataFrame, output: str, path: str) -> DataFrame:

@@ -81,16 +81,6 @@ def dominant_sql(code: str) -> str:
     return f"mode({q(code)}, true)"
 
 
-def exact_sum(c: Column) -> Column:
-    """Column form of :func:`exact_sum_sql` for callers holding a Column."""
-    low = c % F.lit(2.0 ** -20)
-    return F.sum(c - low) + F.sum(low)
-
-
-def sum_or_zero(c: Column) -> Column:
-    return F.coalesce(exact_sum(c), F.lit(0.0))
-
-
 def dominant(c: Column) -> Column:
     return F.mode(c, deterministic=True)
 
@@ -171,19 +161,6 @@ def rollup_terms(ind: Indicator) -> RollupTerms | None:
     return None
 
 
-def input_columns(ind: Indicator) -> list[str]:
-    """Cell columns a roll-up reads (a yield reads production and area)."""
-    kind = (ind.kind or "").upper()
-    formula = ind.formula or ""
-    for pattern in (WEIGHTED_FORMULA, RATIO_FORMULA, SUM_FORMULA, AVG_FORMULA):
-        m = pattern.match(formula)
-        if m and kind != "CUSTOM":
-            return [g for g in m.groups()[:3] if g and not re.match(r"^[0-9.eE+-]+$", g)]
-    if kind == "CUSTOM":
-        return re.findall(r"\(\s*(\w+)\s*\)", formula)
-    return [ind.code]
-
-
 def round_to_catalog(c: Column, ind: Indicator | None, name: str | None = None) -> Column:
     """Round a numeric result to its catalog ``dec``, ties to even.
 

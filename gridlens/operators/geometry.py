@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions import wkt
-from gridlens.functions.rollups import input_columns, rollup
+from gridlens.functions.bins import label_of_bin
+from gridlens.functions.rollups import rollup
 from gridlens.operators.filters import unique
 from gridlens.operators.zonal import plan_zones
 from gridlens.functions.grid import DEFAULT_GRID, GridSpec
@@ -144,15 +145,21 @@ def small_polygon_cells(parsed: DataFrame, cells: DataFrame, grid: GridSpec = DE
     return locate_points(outer_vertices(uncovered), cells, grid).select("geom_id", "cell_id")
 
 
-def summarise_selection(cells: DataFrame, catalog, selection: DataFrame, indicators, by=()) -> DataFrame:
-    """Roll indicators up over each geometry's cells, by country and optional zones.
+def summarise_selection(cells: DataFrame, catalog, selection: DataFrame, indicators, by=(), bin_labels: bool = False) -> DataFrame:
+    """Roll indicators up over each geometry's cells, by country and any zones of a zonal summary.
 
-    An empty selection gives no rows; it never means every cell.
+    Class lists in ``by`` filter the cells; intervals become ``<code>_bin``, with ``<code>_label`` if
+    asked for. An empty selection gives no rows; it never means every cell.
     """
-    codes = unique(indicators)
     plan = plan_zones(cells, catalog, by)
-    needed = unique(["cell_id", "iso3"] + plan.class_keys
-                    + [c for code in codes for c in input_columns(catalog.get(code))])
-    keyed = selection.select("geom_id", "cell_id").join(cells.select(*needed), "cell_id")
-    keys = ["geom_id", "iso3"] + [k for k in plan.class_keys if k != "iso3"]
-    return keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_cells"), *[rollup(catalog.get(c)) for c in codes])
+    for condition in plan.filters:
+        cells = cells.where(condition)
+    keys = unique(["geom_id", "iso3"] + plan.class_keys)
+    codes = [c for c in unique(indicators) if c not in keys]
+    keyed = selection.select("geom_id", "cell_id").join(cells, "cell_id")
+    out = keyed.groupBy(*keys, *[expr.alias(name) for name, expr, _ in plan.bin_keys]).agg(
+        F.count(F.lit(1)).alias("n_cells"), *[rollup(catalog.get(c)) for c in codes])
+    binned = []
+    for name, _, edges in plan.bin_keys:
+        binned += [F.col(name)] + ([label_of_bin(F.col(name), edges).alias(f"{name[:-4]}_label")] if bin_labels else [])
+    return out.select(*keys, *binned, "n_cells", *codes)

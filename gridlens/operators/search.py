@@ -23,7 +23,7 @@ def matches_any(terms: Iterable[str], fields: Sequence[str]) -> Column:
     cond = F.lit(False)
     for term in terms:
         for f in fields:
-            cond = cond | F.coalesce(F.col(f).rlike(f"(?i){term}"), F.lit(False))
+            cond = cond | F.coalesce(F.col(f).rlike(f"(?iu){term}"), F.lit(False))
     return cond
 
 

@@ -141,14 +141,15 @@ def summarise(
 
     Output columns: leading country keys (when a country filter applies),
     class keys, bin keys (with ``<code>_label`` if ``bin_labels``), then
-    ``n_cells`` if asked, then the indicators in first-mention order.
+    ``n_cells`` if asked, then the indicators in first-mention order. A class
+    layer that is a zone too is returned once, as the zone.
     """
-    codes = unique(indicators)
     selected, leading = select_cells(cells, countries, ids)
     plan = plan_zones(selected, catalog, by, exact_breaks)
     for cond in plan.filters:
         selected = selected.where(cond)
     keys = unique(leading + plan.class_keys)
+    codes = [c for c in unique(indicators) if c not in keys]
     group_cols = [F.col(k) for k in keys] + [expr.alias(name) for name, expr, _ in plan.bin_keys]
     aggs = ([F.count(F.lit(1)).alias("n_cells")] if n_cells else []) + [rollup(catalog.get(c)) for c in codes]
     out = selected.groupBy(*group_cols).agg(*aggs) if group_cols else selected.agg(*aggs)
@@ -174,14 +175,15 @@ def broadcast_zones(
     The zones are aggregated once (partial + final aggregate) and joined back
     on their keys with NULL-safe equality -- never a window, which would put a
     whole zone in one task. Adaptive execution broadcasts the zone table if it
-    turns out small, and splits hot zones otherwise.
+    turns out small, and splits hot zones otherwise. A class layer that is a
+    zone too is returned once, as the zone.
     """
-    codes = unique(indicators)
     selected, leading = select_cells(cells, countries, ids)
     plan = plan_zones(selected, catalog, by)
     for cond in plan.filters:
         selected = selected.where(cond)
     keys = unique(leading + plan.class_keys)
+    codes = [c for c in unique(indicators) if c not in keys]
     key_exprs = [F.col(k) for k in keys] + [expr.alias(name) for name, expr, _ in plan.bin_keys]
     names = plan.key_names if not leading else unique(leading + plan.key_names)
     keyed = selected.select(*unique(list(carry) + keys), *[expr.alias(n) for n, expr, _ in plan.bin_keys])
@@ -201,12 +203,9 @@ def summarise_lists(cells: DataFrame, catalog: Catalog, lists: DataFrame, indica
     join to nothing. Lists with no matched cell still get a row
     (``n_cells`` 0, sums 0, other roll-ups NULL).
     """
-    from gridlens.functions.rollups import input_columns
-
     codes = unique(indicators)
-    needed = unique(["cell_id"] + [c for code in codes for c in input_columns(catalog.get(code))])
     pairs = lists.select(list_key, "cell_id").dropDuplicates([list_key, "cell_id"])
-    measured = cells.select(*needed).withColumn("_hit", F.lit(1))
+    measured = cells.withColumn("_hit", F.lit(1))
     joined = pairs.join(measured, "cell_id", "left")
     return joined.groupBy(list_key).agg(F.count("_hit").alias("n_cells"),
                                         *[rollup(catalog.get(c)) for c in codes])

@@ -12,7 +12,8 @@ registered as views under their names. The tests compare the two.
 
 from __future__ import annotations
 
-from importlib import resources
+import inspect
+from importlib import import_module, resources
 
 
 def reference_sql() -> dict[str, str]:
@@ -27,19 +28,7 @@ def reference_sql() -> dict[str, str]:
 
 def jobs() -> dict:
     """Every ready-made job, keyed by name (for tests and tools)."""
-    import inspect
-
-    from gridlens.plans import zonal_jobs
-
-    modules = [zonal_jobs]
-    for extra in ("catalog_jobs", "geometry_jobs", "ranking_jobs", "distribution_jobs", "export_jobs", "router"):
-        try:
-            modules.append(__import__(f"gridlens.plans.{extra}", fromlist=[extra]))
-        except ImportError:
-            pass
-    out = {}
-    for mod in modules:
-        for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            if fn.__module__ == mod.__name__ and not name.startswith("_"):
-                out[name] = fn
-    return out
+    modules = [import_module(f"gridlens.plans.{m}") for m in (
+        "catalog_jobs", "distribution_jobs", "export_jobs", "geometry_jobs", "ranking_jobs", "router", "zonal_jobs")]
+    return {name: fn for m in modules for name, fn in inspect.getmembers(m, inspect.isfunction)
+            if fn.__module__ == m.__name__ and not name.startswith("_")}

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from gridlens.functions import wkt
 from gridlens.functions.grid import grid_index as lattice_index
 from gridlens.operators import geometry as G
+from gridlens.operators.filters import check_country_codes, filter_countries
+from gridlens.operators.zonal import Classes
 from gridlens.plans.common import cells_and_catalog
 from gridlens.session import cut_lineage, work_path
-from gridlens.sources.tables import read_cells, read_query_shapes
+from gridlens.sinks.tables import write_csv
+from gridlens.sources.tables import read_cells, read_country_names, read_query_shapes
 
 
 def _parsed(spark, data_dir):
@@ -83,3 +86,15 @@ def geometry_by_zone_summary(spark: SparkSession, data_dir: str,
     cells, catalog = cells_and_catalog(spark, data_dir)
     selection = G.geometry_cells(_parsed(spark, data_dir), cells)
     return G.summarise_selection(cells, catalog, selection, indicators, by=["aez8_clas"])
+
+
+def geometry_interval_report(spark: SparkSession, data_dir: str, path: str | None = None,
+                             countries=("QDB", "QHX", "QCU", "QBS", "QIS", "QDI"),
+                             zones=("Humid", "Sub-Humid")) -> DataFrame:
+    """Every geometry's cells in chosen countries and climate zones, by country and elevation interval, as CSV."""
+    cells, catalog = cells_and_catalog(spark, data_dir)
+    check_country_codes(countries, read_country_names(spark, data_dir).select("iso3").unionByName(cells.select("iso3")))
+    selection = G.geometry_cells(_parsed(spark, data_dir), cells)
+    report = G.summarise_selection(filter_countries(cells, countries), catalog, selection, ["maiz_h", "lgp_avg", "fs_2012_tx"],
+                                   by=[Classes("aez5_clas", zones), "elevation"], bin_labels=True)
+    return write_csv(report.withColumnRenamed("elevation_label", "bin_label"), path or work_path(spark, "geometry_intervals"))

@@ -14,9 +14,6 @@ from gridlens.sinks.tables import CSV_FIDELITY
 MEDIA_TYPES = {"csv": "text/csv", "json": "application/json", "geojson": "application/geo+json",
                "parquet": "application/vnd.apache.parquet", "asc": "text/plain"}
 
-METADATA_COLUMNS = ("code", "label", "description", "type", "unit", "version", "rollup", "period", "category",
-                    "subcategory", "item", "source", "contact", "downloaded_on", "citation")
-
 
 def metadata_table(catalog: DataFrame, columns: Sequence[str], as_of: dt.date) -> DataFrame:
     """One row per exported column that the catalog describes."""

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 # Spark's CSV writer trims values by default and its reader splits quoted line
@@ -15,11 +16,15 @@ CSV_FIDELITY = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fa
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """CSV folder with a header line and no row index; NULL as an empty field."""
+    """CSV folder with a header line and no row index; NULL as an empty field, empty text as ``""``."""
     df.write.mode("overwrite").options(**CSV_FIDELITY).option("header", True).option("nullValue", "") \
-        .option("emptyValue", "").option("encoding", "UTF-8").csv(path)
-    return df.sparkSession.read.schema(df.schema).options(**CSV_FIDELITY).option("header", True) \
-        .option("nullValue", "").csv(path)
+        .option("emptyValue", '""').option("encoding", "UTF-8").csv(path)
+    return read_csv(df.sparkSession, path, df.schema)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows as ``write_csv`` wrote them. A bare field is NULL; NUL stands for it, which text does not hold."""
+    return spark.read.schema(schema).options(**CSV_FIDELITY).option("header", True).option("nullValue", "\0").csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:

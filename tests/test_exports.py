@@ -198,3 +198,10 @@ def test_two_cells_in_a_pixel_and_gaps(spark):
         ("v", 5): [3, NODATA, NODATA, NODATA], ("v", 6): [NODATA] * 4, ("v", 7): [NODATA, 1.5, 2, NODATA],
         ("c", 5): [1, 255, 255, 255], ("c", 6): [255] * 4, ("c", 7): [255, 255, 0, 255]}
     assert {r.col_min for r in got.collect()} == {2}
+
+
+def test_csv_tells_empty_text_from_missing(spark, tmp_path):
+    from gridlens.sinks.tables import write_csv
+
+    rows = [(1, "", None), (2, None, 2.0), (3, ' a "b", c\nd ', 3.0), (4, '""', None)]
+    assert sorted(map(tuple, write_csv(spark.createDataFrame(rows, "id int, t string, v double"), str(tmp_path / "csv")).collect())) == rows
