@@ -46,11 +46,16 @@ def ramp_step(v: Column, lo: float | None, hi: float | None, steps: int = 100) -
 
 
 def legend_stops(cells: DataFrame, catalog: Catalog, layers: Sequence[str], intervals: int = 8) -> DataFrame:
+    """``(code, position, stop, label, color)`` of each layer, from one scan for all value ranges.
+
+    Layers that are no column of ``cells`` have their catalog stops only.
+    """
     spark = cells.sparkSession
     inds = [catalog.get(c) for c in layers]
-    continuous = [i.code for i in inds if not i.is_class]
+    present = set(cells.columns)
+    continuous = [i.code for i in inds if not i.is_class and i.code in present]
     head = cells.agg(*[F.min(c).alias(f"min_{c}") for c in continuous],
-                     *[F.max(c).alias(f"max_{c}") for c in continuous]).first() if continuous else {}
+                     *[F.max(c).alias(f"max_{c}") for c in continuous]).first().asDict() if continuous else {}
     rows = []
     for ind in inds:
         stops: list[tuple[float, str | None, str | None]] = []
@@ -58,14 +63,14 @@ def legend_stops(cells: DataFrame, catalog: Catalog, layers: Sequence[str], inte
             labels, colors = list(ind.labels or ()), list(ind.colors or ())
             for k, b in enumerate(ind.breaks):
                 stops.append((float(b), labels[k] if k < len(labels) else None, colors[k] if k < len(colors) else None))
-            if not ind.is_class and head[f"max_{ind.code}"] is not None:
+            if not ind.is_class and head.get(f"max_{ind.code}") is not None:
                 top = float(math.ceil(head[f"max_{ind.code}"]))
                 if top > stops[-1][0]:
                     stops.append((top, None, stops[-1][2]))
         elif ind.is_class:
             continue  # its stops are the classes found in the cells
         else:
-            lo, hi = head[f"min_{ind.code}"], head[f"max_{ind.code}"]
+            lo, hi = head.get(f"min_{ind.code}"), head.get(f"max_{ind.code}")
             if lo is not None:
                 edges = [lo] if hi == lo else bins.pretty_edges(lo, hi, intervals)[1:]
                 stops = [(float(e), None, None) for e in edges]
@@ -75,7 +80,7 @@ def legend_stops(cells: DataFrame, catalog: Catalog, layers: Sequence[str], inte
         rows += [(ind.code, k, s, lab, col) for k, (s, lab, col) in enumerate(stops)]
     out = spark.createDataFrame(rows, "code string, position int, stop double, label string, color string")
     for ind in inds:
-        if ind.is_class and not ind.breaks:
+        if ind.is_class and not ind.breaks and ind.code in present:
             found = number_rows(cells.select(F.col(ind.code).alias("label")).where("label IS NOT NULL").distinct(), ["label"])
             position = F.col("position") - 1
             out = out.union(found.select(F.lit(ind.code), position, position.cast("double"), "label", F.lit(None).cast("string")))

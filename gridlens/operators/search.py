@@ -91,6 +91,38 @@ def catalog_tree(catalog: DataFrame) -> DataFrame:
     return leaves.groupBy("cat1").agg(F.sort_array(F.collect_list("sub")).alias("subcategories"))
 
 
+def nested_records(rows: DataFrame, levels: Sequence[str], leaf: Column, names: Sequence[str]) -> DataFrame:
+    """Nest rows by their levels, from the last one up: one row per value of the first level.
+
+    ``names`` are those of the arrays, outermost first. Every array is sorted by its level's name, NULL
+    first, and the leaves by their fields.
+    """
+    nested = rows.groupBy(*levels).agg(F.sort_array(F.collect_list(leaf)).alias(names[-1]))
+    for depth in range(len(levels) - 1, 0, -1):
+        element = F.struct(levels[depth], names[depth])
+        nested = nested.groupBy(*levels[:depth]).agg(F.sort_array(F.collect_list(element)).alias(names[depth - 1]))
+    return nested
+
+
+def indicator_browser(catalog: DataFrame, terms: Iterable[str], stops: DataFrame) -> DataFrame:
+    """Mappable indicators found by a search, as categories -> subcategories -> items -> indicators.
+
+    ``stops`` are legend stops (code, position, stop, label, color); each indicator carries its own in
+    order, an empty list if it has none.
+    """
+    found = search(catalog, terms, raster_only=True).select("cat1", "cat2", "cat3", F.col("var_code").alias("code"), F.col("var_label").alias("label"))
+    legends = stops.groupBy("code").agg(F.sort_array(F.collect_list(F.struct("position", "stop", "label", "color"))).alias("legend"))
+    empty = F.array().cast("array<struct<position:int,stop:double,label:string,color:string>>")
+    leaf = F.struct("label", "code", F.coalesce("legend", empty).alias("legend"))
+    tree = nested_records(found.join(legends, "code", "left"), ["cat1", "cat2", "cat3"], leaf, ["subcategories", "items", "indicators"])
+    # Labels lead while sorting and positions order the stops; the result has neither.
+    indicator = lambda i: F.struct(i["code"].alias("code"), i["label"].alias("label"), F.transform(
+        i["legend"], lambda s: F.struct(s["stop"].alias("stop"), s["label"].alias("label"), s["color"].alias("color"))).alias("legend"))
+    item = lambda i: F.struct(i["cat3"].alias("cat3"), F.transform(i["indicators"], indicator).alias("indicators"))
+    return tree.select("cat1", F.transform("subcategories", lambda s: F.struct(
+        s["cat2"].alias("cat2"), F.transform(s["items"], item).alias("items"))).alias("subcategories"))
+
+
 def display_records(catalog: DataFrame, base_url: str, map_url: str, as_of) -> DataFrame:
     """Display fields of published indicators: period, source, description, links, date."""
     raster = F.col("gen_raster")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators import search as S
+from gridlens.operators.legend import legend_stops
+from gridlens.plans.common import cells_and_catalog
 from gridlens.session import work_path
 from gridlens.sources.catalog import Catalog, load_catalog as typed_catalog, read_catalog
 from gridlens.sources.cell_store import TYPE_OF_KIND, store_cells
@@ -51,6 +53,14 @@ def catalog_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.catalog_tree(_raw_catalog(spark, data_dir))
 
 
+def indicator_browser(spark: SparkSession, data_dir: str, terms=("cassava", "population", "poverty", "farming")) -> DataFrame:
+    """Mappable indicators that match any term, as a category tree with each one's map legend."""
+    rows = _raw_catalog(spark, data_dir)
+    cells, catalog = cells_and_catalog(spark, data_dir)
+    codes = [r["var_code"] for r in S.search(rows, terms, raster_only=True).select("var_code").distinct().collect()]
+    return S.indicator_browser(rows, terms, legend_stops(cells, catalog, codes))
+
+
 def describe_indicators(spark: SparkSession, data_dir: str, base_url: str = "https://data.example.org/",
                         map_url: str = "https://maps.example.org/services/",
                         as_of: dt.date = dt.date(2026, 12, 31)) -> DataFrame:

@@ -13,7 +13,7 @@ from gridlens.operators.filters import filter_countries
 from gridlens.operators.zonal import broadcast_zones, summarise
 from gridlens.plans.common import cells_and_catalog
 from gridlens.session import work_path
-from gridlens.sinks import package, raster, tables
+from gridlens.sinks import geotiff, package, raster, tables
 from gridlens.sources.tables import read_table
 
 
@@ -78,3 +78,19 @@ def export_zone_grids(spark: SparkSession, data_dir: str, path: str | None = Non
     cells, catalog = cells_and_catalog(spark, data_dir)
     zoned = broadcast_zones(cells, catalog, layers, by=["iso3", "adm1_code"])
     return raster.grid_rows(raster.ascii_grids(zoned, catalog, layers, path or work_path(spark, "zone_grids"), keys=["iso3"]))
+
+
+def export_raster_geotiff_tiles(spark: SparkSession, data_dir: str, path: str | None = None,
+                                countries=("QDB", "QBZ", "QHX"), layers=("cass_y", "aez16_clas")) -> DataFrame:
+    """Layers of several countries as GeoTIFF tiles of 256 x 256 pixels for map servers."""
+    cells, catalog = cells_and_catalog(spark, data_dir)
+    return geotiff.write_geotiff_tiles(filter_countries(cells, countries), catalog, layers, path or work_path(spark, "tiles"))
+
+
+def export_country_packages(spark: SparkSession, data_dir: str, path: str | None = None,
+                            indicators=("whea_p", "whea_y", "aez16_clas")) -> DataFrame:
+    """One download package for every country: its district table with metadata, manifest and read-me file."""
+    cells, catalog = cells_and_catalog(spark, data_dir)
+    districts = summarise(cells, catalog, indicators, by=["iso3", "adm2_code", "adm2_name"])
+    return package.write_packages(districts, read_table(spark, data_dir, "indicator_catalog"), "iso3",
+                                  path or work_path(spark, "country_packages"), "districts of one country", dt.date(2026, 12, 31))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.operators.search import period
-from gridlens.sinks.tables import CSV_FIDELITY
+from gridlens.session import cut_lineage
+from gridlens.sinks.tables import CSV_FIDELITY, read_csv
 
 MEDIA_TYPES = {"csv": "text/csv", "json": "application/json", "geojson": "application/geo+json",
                "parquet": "application/vnd.apache.parquet", "asc": "text/plain"}
@@ -48,3 +50,46 @@ def write_package(catalog: DataFrame, columns: Sequence[str], fmt: str, data_pat
     manifest(catalog, columns, data_path, fmt).coalesce(1).write.mode("overwrite").json(f"{base}/manifest")
     spark = catalog.sparkSession
     return spark.read.schema(meta.schema).options(**CSV_FIDELITY).option("header", True).csv(f"{base}/meta")
+
+
+def _csv_lines(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(keys..., text)``: each row's other columns as a CSV line; NULL is bare, empty text is quoted."""
+    columns = [c for c in df.columns if c not in keys]
+    options = {"nullValue": "", "emptyValue": '""', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return df.select(*keys, F.to_csv(F.struct(*columns), options).alias("text"))
+
+
+def write_packages(data: DataFrame, catalog: DataFrame, key: str, path: str, request: str, as_of: dt.date) -> DataFrame:
+    """Write a package of its own for every value of ``key``; returns all their data read back.
+
+    A package is the folder ``<path>/<key>=<value>`` with the folders ``file=data.csv``, ``file=meta.csv``
+    (what the catalog says about the columns), ``file=manifest.json`` and ``file=readme.txt``. One job
+    writes all files of all packages, and a rerun replaces them together.
+    """
+    columns = [c for c in data.columns if c != key]
+    data = cut_lineage(data)
+    owners = data.select(key).distinct()
+    meta = metadata_table(catalog, columns, as_of)
+    fields = manifest(catalog, columns, "", "csv").first()["fields"]
+    # Names that the catalog lacks, such as units' names, are typed by the data.
+    text = {f.name for f in data.schema if f.dataType.simpleString() == "string"}
+    fields = F.array(*[F.struct(F.lit(f["name"]).alias("name"), F.lit("string" if f["name"] in text else f["type"]).alias("type")) for f in fields])
+    record = F.to_json(F.struct(F.concat(F.lit(f"{key}="), F.col(key), F.lit("/file=data.csv")).alias("path"), F.lit("csv").alias("format"),
+                                F.lit(MEDIA_TYPES["csv"]).alias("mediatype"), fields.alias("fields")))
+    readme = F.array(F.concat(F.lit(f"Request: {request}, "), F.col(key)), F.lit(f"Columns: {', '.join(columns)}"), F.lit(f"Date: {as_of.isoformat()}"))
+
+    def part(lines: DataFrame, file: str, order: int) -> DataFrame:
+        return lines.select(key, F.lit(file).alias("file"), F.lit(order).alias("_order"), "text")
+
+    # The metadata has one row per column, the same for every package.
+    notes = [row["text"] for row in _csv_lines(meta, []).collect()]
+    parts = [
+        part(owners.withColumn("text", F.lit(",".join(columns))), "data.csv", 0), part(_csv_lines(data, [key]), "data.csv", 1),
+        part(owners.withColumn("text", F.lit(",".join(meta.columns))), "meta.csv", 0), part(owners.select(key, F.explode(F.array(*map(F.lit, notes)).cast("array<string>")).alias("text")), "meta.csv", 1),
+        part(owners.withColumn("text", record), "manifest.json", 0),
+        owners.select(key, F.lit("readme.txt").alias("file"), F.posexplode(readme).alias("_order", "text")),
+    ]
+    lines = reduce(DataFrame.unionByName, parts)
+    lines.repartition(key, "file").sortWithinPartitions(key, "file", "_order").select(key, "file", "text") \
+        .write.mode("overwrite").partitionBy(key, "file").text(path)
+    return read_csv(data.sparkSession, f"{path}/*/file=data.csv", data.select(*columns, key).schema, path).select(*data.columns)

@@ -22,9 +22,13 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     return read_csv(df.sparkSession, path, df.schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Rows as ``write_csv`` wrote them. A bare field is NULL; NUL stands for it, which text does not hold."""
-    return spark.read.schema(schema).options(**CSV_FIDELITY).option("header", True).option("nullValue", "\0").csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType, base: str | None = None) -> DataFrame:
+    """Rows as ``write_csv`` wrote them. A bare field is NULL; NUL stands for it, which text does not hold.
+
+    With ``base``, folders between it and ``path`` named ``column=value`` become columns.
+    """
+    reader = spark.read.schema(schema).options(**CSV_FIDELITY).option("header", True).option("nullValue", "\0")
+    return (reader.option("basePath", base) if base else reader).csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:
