@@ -1,59 +1,65 @@
 """Distributions of indicator values: counts, quantiles, histograms, box plots.
 
-Exact order statistics never gather a column into one task. Values are
-counted per distinct value (a map-side aggregate that also absorbs a value
-held by a third of the cells), range-partitioned by value, and given running
-counts within each partition; partition totals (one row per partition) turn
-those into global ranks. A requested rank is then a range lookup.
+Exact order statistics never sort a column or gather it into one task: values
+are counted in ranges, and only the ranges that hold a wanted rank are looked
+into again (see :func:`order_statistics`).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import bins
-from gridlens.functions.rollups import mean_sql, q
-from gridlens.session import cut_lineage
+from gridlens.functions.rollups import mean_sql, q, sql_string
 
+# Ranges that one pass cuts each open range into.
+RANGES = 1024
 
-def to_long(df: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """``(code, v)`` rows of the non-null values of ``codes``."""
-    long = df.select(*[F.col(c).cast("double").alias(c) for c in codes]).unpivot([], list(codes), "code", "v")
-    return long.where(F.col("v").isNotNull())
 
+def order_statistics(df: DataFrame, wanted: Mapping[str, Iterable[int]]) -> dict[tuple[str, int], float]:
+    """The k-th smallest non-null value (from 1) of each column for the ranks ``wanted`` of it.
 
-def order_statistics(long: DataFrame, requests: DataFrame) -> DataFrame:
-    """``(code, k, value)``: the k-th smallest value of each code (1-based).
-
-    ``long`` holds ``(code, v)`` non-null values; ``requests`` holds
-    ``(code, k)`` and is small.
+    Values are counted in ranges between the smallest and the largest, and the next pass looks only
+    inside the ranges that hold a wanted rank. A range whose values are all equal, or of which the first
+    or last value is wanted, is settled at once, so ties cost nothing; each pass narrows the rest about a
+    thousandfold. A pass is one scan with a map-side aggregate: no column is sorted, stored or gathered.
     """
-    counts = long.groupBy("code", "v").agg(F.count(F.lit(1)).alias("c"))
-    ranged = cut_lineage(counts.orderBy("code", "v").withColumn("pid", F.spark_partition_id()))
-    totals = sorted((r["code"], r["pid"], r["n"]) for r in
-                    ranged.groupBy("code", "pid").agg(F.sum("c").alias("n")).collect())
-    offsets, running, last = [], 0, None
-    for code, pid, n in sorted(totals, key=lambda t: (t[0], t[1])):
-        if code != last:
-            running, last = 0, code
-        offsets.append((code, pid, running))
-        running += n
-    spark = long.sparkSession
-    offs = spark.createDataFrame(offsets, "code string, pid int, off long")
-    w = Window.partitionBy("code", "pid").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = ranged.join(F.broadcast(offs), ["code", "pid"]).select(
-        "code", "v", (F.col("off") + F.sum("c").over(w)).alias("upto"), "c")
-    cum = cum.withColumn("from", F.col("upto") - F.col("c"))
-    hits = cum.join(F.broadcast(requests), "code").where((F.col("k") > F.col("from")) & (F.col("k") <= F.col("upto")))
-    return hits.select("code", "k", F.col("v").alias("value"))
-
-
-def _value_at(stats: dict, code: str, k: int):
-    return stats.get((code, k))
+    found: dict[tuple[str, int], float] = {}
+    ranks = {c: sorted(set(ks)) for c, ks in wanted.items() if ks}
+    if not ranks:
+        return found
+    head = df.agg(*[F.struct(F.min(c), F.max(c)).alias(c) for c in ranks]).first()
+    # Open ranges of each column: smallest and largest value inside, and how many values lie below.
+    ranges = {c: [(float(head[c][0]), float(head[c][1]), 0, ks)] for c, ks in ranks.items()}
+    while ranges:
+        places = []
+        for c, opened in ranges.items():
+            v = f"CAST({q(c)} AS DOUBLE)"
+            cases = " ".join(
+                f"WHEN {v} BETWEEN {lo!r}D AND {hi!r}D THEN {i * RANGES} + least(CAST(({v} / 2 - {lo / 2!r}D) / {hi / 2 - lo / 2 or 1.0!r}D * {RANGES} AS INT), {RANGES - 1})"
+                for i, (lo, hi, _, _) in enumerate(opened))
+            places.append(f"named_struct('code', {sql_string(c)}, 'v', {v}, 'place', CASE {cases} END)")
+        counts = df.selectExpr(f"inline(array({', '.join(places)}))").where("place IS NOT NULL").groupBy("code", "place").agg(
+            F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        inside: dict[tuple[str, int], list] = {}
+        for r in sorted(counts.collect(), key=lambda r: r["place"]):
+            inside.setdefault((r["code"], r["place"] // RANGES), []).append(r)
+        narrowed: dict[str, list] = {}
+        for c, opened in ranges.items():
+            for i, (_, _, below, ks) in enumerate(opened):
+                for r in inside[c, i]:
+                    first, last = below + 1, below + r["n"]
+                    here = [k for k in ks if first <= k <= last]
+                    found |= {(c, k): r["lo"] if k == first else r["hi"] for k in here if k in (first, last) or r["lo"] == r["hi"]}
+                    if rest := [k for k in here if (c, k) not in found]:
+                        narrowed.setdefault(c, []).append((r["lo"], r["hi"], below, rest))
+                    below = last
+        ranges = narrowed
+    return found
 
 
 def describe(df: DataFrame, codes: Sequence[str]) -> DataFrame:
@@ -64,16 +70,11 @@ def describe(df: DataFrame, codes: Sequence[str]) -> DataFrame:
         aggs += [F.count(F.col(c)).alias(f"n_{c}"), F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}"),
                  F.expr(f"{mean_sql(q(c))} AS `mean_{c}`")]
     head = df.agg(F.count(F.lit(1)).alias("n"), *aggs).first()
-    wanted = []
+    wanted = {}
     for c in codes:
-        m = head[f"n_{c}"]
-        for p in (0.25, 0.5, 0.75):
-            pos = 1 + p * (m - 1)
-            wanted += [(c, int(math.floor(pos))), (c, int(math.ceil(pos)))] if m else []
-    stats = {}
-    if wanted:
-        req = spark.createDataFrame(sorted(set(wanted)), "code string, k long")
-        stats = {(r["code"], r["k"]): r["value"] for r in order_statistics(to_long(df, codes), req).collect()}
+        positions = [1 + p * (head[f"n_{c}"] - 1) for p in (0.25, 0.5, 0.75)] if head[f"n_{c}"] else []
+        wanted[c] = [side(pos) for pos in positions for side in (math.floor, math.ceil)]
+    stats = order_statistics(df, wanted)
     rows = []
     for c in codes:
         m = head[f"n_{c}"]
@@ -172,7 +173,7 @@ def boxplot(df: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Median, Tukey hinges, whiskers at 1.5 hinge spreads and outlier counts per code."""
     spark = df.sparkSession
     head = df.agg(*[F.count(F.col(c)).alias(c) for c in codes]).first()
-    wanted, plan = set(), {}
+    plan = {}
     for c in codes:
         n = head[c]
         if not n:
@@ -181,12 +182,7 @@ def boxplot(df: DataFrame, codes: Sequence[str]) -> DataFrame:
         pos = {"lh": (math.floor(h), math.ceil(h)), "uh": (math.floor(n + 1 - h), math.ceil(n + 1 - h)),
                "med": (math.floor((n + 1) / 2), math.ceil((n + 1) / 2))}
         plan[c] = pos
-        for a, b in pos.values():
-            wanted |= {(c, a), (c, b)}
-    stats = {}
-    if wanted:
-        req = spark.createDataFrame(sorted(wanted), "code string, k long")
-        stats = {(r["code"], r["k"]): r["value"] for r in order_statistics(to_long(df, codes), req).collect()}
+    stats = order_statistics(df, {c: [k for pair in pos.values() for k in pair] for c, pos in plan.items()})
     marks = {}
     for c, pos in plan.items():
         marks[c] = {k: (stats[(c, a)] + stats[(c, b)]) / 2 for k, (a, b) in pos.items()}

@@ -23,6 +23,7 @@ from gridlens.functions.rollups import rollup
 from gridlens.operators.filters import unique
 from gridlens.operators.zonal import plan_zones
 from gridlens.functions.grid import DEFAULT_GRID, GridSpec
+from gridlens.session import cut_lineage
 
 TILE = 12  # lattice cells per tile side (one degree on the default grid)
 
@@ -129,7 +130,8 @@ def geometry_cells(parsed: DataFrame, cells: DataFrame, grid: GridSpec = DEFAULT
     """
     by_point = locate_points(point_rows(parsed), cells, grid).select("geom_id", "cell_id", F.lit("point").alias("rule"))
     parts = polygon_parts(parsed)
-    inside = cells_inside_parts(parts, cells, grid).select("geom_id", "cell_id").distinct()
+    # Stored, as it also tells which polygons hold no centre.
+    inside = cut_lineage(cells_inside_parts(parts, cells, grid).select("geom_id", "cell_id").distinct())
     by_inside = inside.withColumn("rule", F.lit("inside"))
     uncovered = parts.join(inside.select("geom_id").distinct(), "geom_id", "left_anti")
     by_vertex = locate_points(outer_vertices(uncovered), cells, grid).select(

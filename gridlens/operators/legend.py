@@ -88,21 +88,14 @@ def legend_stops(cells: DataFrame, catalog: Catalog, layers: Sequence[str], inte
 
 
 def map_layer(cells: DataFrame, catalog: Catalog, layers: Sequence[str], steps: int = 100) -> DataFrame:
-    """``(code, cell_id, x, y, step, class_index)`` for each layer and cell."""
-    parts = []
+    """``(code, cell_id, x, y, step, class_index)`` for each layer and cell, from one scan after that for the ranges."""
     inds: list[Indicator] = [catalog.get(c) for c in layers]
     continuous = [i.code for i in inds if not i.is_class]
     head = cells.agg(*[F.min(c).alias(f"min_{c}") for c in continuous],
                      *[F.max(c).alias(f"max_{c}") for c in continuous]).first() if continuous else {}
+    placed, none = [], F.lit(None).cast("int")
     for ind in inds:
-        if ind.is_class:
-            step, idx = F.lit(None).cast("int"), class_position(ind.code, ind.labels)
-        else:
-            step = ramp_step(F.col(ind.code), head[f"min_{ind.code}"], head[f"max_{ind.code}"], steps)
-            idx = F.lit(None).cast("int")
-        parts.append(cells.select(F.lit(ind.code).alias("code"), "cell_id", "x", "y", step.alias("step"),
-                                  idx.alias("class_index")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        step = none if ind.is_class else ramp_step(F.col(ind.code), head[f"min_{ind.code}"], head[f"max_{ind.code}"], steps)
+        index = class_position(ind.code, ind.labels) if ind.is_class else none
+        placed.append(F.struct(F.lit(ind.code).alias("code"), step.alias("step"), index.alias("class_index")))
+    return cells.select("cell_id", "x", "y", F.inline(F.array(*placed))).select("code", "cell_id", "x", "y", "step", "class_index")
