@@ -53,3 +53,10 @@ def test_export_package(spark, sf001, catalog, tmp_path):
     assert manifest["format"] == "csv" and manifest["mediatype"] == "text/csv"
     kinds = {c: ("string" if c in by_code and by_code[c]["type"].lower() == "class" else "numeric") for c in exported}
     assert [(f["name"], f["type"]) for f in manifest["fields"]] == [(c, kinds[c]) for c in exported]
+
+
+def test_search_ignores_the_case_of_accented_letters(spark):
+    from gridlens.operators.search import matches_any
+
+    rows = spark.createDataFrame([("ÉLEVAGE",), ("élevage",), ("elevage",), (None,)], "label string")
+    assert sorted(r[0] for r in rows.where(matches_any(["Élev"], ["label"])).collect()) == ["ÉLEVAGE", "élevage"]
