@@ -9,7 +9,7 @@ from gridlens.operators import geometry as G
 from gridlens.operators import ranking as R
 from gridlens.operators import similarity as S
 from gridlens.operators.analogues import analogues
-from gridlens.operators.filters import UNASSIGNED_CODE, assigned, filter_countries
+from gridlens.operators.filters import UNASSIGNED_CODE, filter_countries
 from gridlens.operators.zonal import summarise
 from gridlens.plans.common import cells_and_catalog
 from gridlens.plans.geometry_jobs import parsed_shapes

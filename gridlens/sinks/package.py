@@ -82,10 +82,12 @@ def write_packages(data: DataFrame, catalog: DataFrame, key: str, path: str, req
         return lines.select(key, F.lit(file).alias("file"), F.lit(order).alias("_order"), "text")
 
     # The metadata has one row per column, the same for every package.
-    notes = [row["text"] for row in _csv_lines(meta, []).collect()]
+    notes = F.array(*[F.lit(row["text"]) for row in _csv_lines(meta, []).collect()]).cast("array<string>")
     parts = [
-        part(owners.withColumn("text", F.lit(",".join(columns))), "data.csv", 0), part(_csv_lines(data, [key]), "data.csv", 1),
-        part(owners.withColumn("text", F.lit(",".join(meta.columns))), "meta.csv", 0), part(owners.select(key, F.explode(F.array(*map(F.lit, notes)).cast("array<string>")).alias("text")), "meta.csv", 1),
+        part(owners.withColumn("text", F.lit(",".join(columns))), "data.csv", 0),
+        part(_csv_lines(data, [key]), "data.csv", 1),
+        part(owners.withColumn("text", F.lit(",".join(meta.columns))), "meta.csv", 0),
+        part(owners.select(key, F.explode(notes).alias("text")), "meta.csv", 1),
         part(owners.withColumn("text", record), "manifest.json", 0),
         owners.select(key, F.lit("readme.txt").alias("file"), F.posexplode(readme).alias("_order", "text")),
     ]
