@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window as W, functions as F
 
 from gridlens.llm.components import connected_components
-from gridlens.llm.texts import LOWER, add_columns, mix, runs, slices, windows, word_hashes
+from gridlens.llm.texts import LOWER, add_columns, free_memory, mix, runs, slices, windows, word_hashes
 from gridlens.session import cut_lineage
 
 WORDS = 5
@@ -131,6 +131,8 @@ def _shared_postings(rows: DataFrame, postings: Callable[[pa.RecordBatch], Itera
                     hashes, keys, size = [], [], 0
         if size:
             yield flush()
+        del hashes, keys
+        free_memory()
 
     def count(part: pa.Table) -> pa.Table:
         gather = lambda name, kind: np.frombuffer(b"".join(part.column(name).to_pylist()), kind)

@@ -18,14 +18,16 @@ import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
-from gridlens.llm.texts import add_columns
+from gridlens.llm.texts import add_columns, free_memory
 
 SPACE = "▁"
 _PART = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _NONE = np.int64(1 << 40)
 #: Parts with more characters than this merge one pair at a time from a heap, as rounds would be many.
 LONG_PART = 256
+#: Known parts are forgotten beyond this number, or beyond so many characters in them.
 MOST_PARTS = 400_000
+MOST_CHARACTERS = 8_000_000
 
 codecs.register_error("one_for_each_byte", lambda e: ("\ufffd" * (e.end - e.start), e.end))
 
@@ -61,7 +63,12 @@ class PieceCoder:
             if model.is_control(k):
                 self.surface[k] = b""
         self.is_byte = np.array(byte)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all known parts."""
         self.known: dict[str, tuple[int, ...]] = {}
+        self.characters = 0
 
     def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Place of each pair in the pair table, the last place for pairs that do not merge."""
@@ -144,12 +151,14 @@ class PieceCoder:
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Piece ids of each text, without begin or end ids."""
         cut = [_PART.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > MOST_PARTS:
-            self.known.clear()
         if new := {p for parts in cut for p in parts}.difference(self.known):
             self._learn(sorted(new))
+            self.characters += sum(map(len, new))
         known = self.known
-        return [[i for p in parts for i in known[p]] for parts in cut]
+        ids = [[i for p in parts for i in known[p]] for parts in cut]
+        if len(known) > MOST_PARTS or self.characters > MOST_CHARACTERS:
+            self.forget()
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; bytes that form no character become replacement characters."""
@@ -180,7 +189,11 @@ def encode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
         ids = coder.encode([whole[a:b].decode() for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
         return [[*map(len, ids)], ids, [*map(coder.decode, ids)]]
 
-    return add_columns(docs, text, "n_tokens long, ids array<int>, decoded string", encode)
+    def done():
+        piece_coder(model).forget()
+        free_memory()
+
+    return add_columns(docs, text, "n_tokens long, ids array<int>, decoded string", encode, done)
 
 
 def piece_digests(encoded: DataFrame) -> DataFrame:

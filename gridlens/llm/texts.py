@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -80,13 +81,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power_tables(size: int) -> list[np.ndarray]:
-    if len(_powers[0]) < size:
-        size = max(size, SLICE_BYTES + 1)
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            table = np.full(size, base, np.uint64)
-            table[0] = 1
-            _powers[k] = np.multiply.accumulate(table)
-    return _powers
+    """Powers of the base and of its inverse; tables for texts longer than a slice are not kept."""
+    if len(_powers[0]) >= size:
+        return _powers
+    tables = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        table = np.full(max(size, SLICE_BYTES + 1), base, np.uint64)
+        table[0] = 1
+        tables.append(np.multiply.accumulate(table))
+    if size <= SLICE_BYTES + 1:
+        _powers[:] = tables
+    return tables
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -106,13 +111,21 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def add_columns(df: DataFrame, text: str, made: str, function: Callable[[np.ndarray, np.ndarray], list]) -> DataFrame:
+def free_memory() -> None:
+    """Give back what a finished task held, as Python workers wait for the next task or job with it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
+def add_columns(
+    df: DataFrame, text: str, made: str, function: Callable[[np.ndarray, np.ndarray], list], done: Callable[[], None] = free_memory
+) -> DataFrame:
     """Add columns computed from whole texts, task by task.
 
     ``function`` gets a slice's bytes and row bounds and returns one sequence for
     each column of the schema ``made``. A column of the input that has the name of a
     new one is replaced. The text column itself is kept only if it is selected twice
-    by the caller under another name.
+    by the caller under another name. ``done`` is called at the end of each task.
     """
     new = T.StructType.fromDDL(made)
     names = {f.name.lower() for f in new} | {text.lower()}
@@ -126,6 +139,7 @@ def add_columns(df: DataFrame, text: str, made: str, function: Callable[[np.ndar
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(f.name) for f in kept] + columns, [f.name for f in kept] + new.names
                 )
+        done()
 
     columns = [F.col(f"`{f.name}`") for f in kept] + [F.col(f"`{text}`")]
     return df.select(*columns).mapInArrow(work, T.StructType(kept + list(new)))

@@ -190,3 +190,15 @@ def test_pipeline_stages_keep_the_columns(spark):
             columns, docs = docs.columns, stage(spark, docs, "")
             assert docs.columns == columns
     assert docs.count() > 0
+
+
+def test_equal_rows_share_their_source_s_target(spark):
+    rows = [(1, "a " * 100, "a")] * 60 + [(2, "b " * 100, "b")] * 200 + [(k, "c " * 100, "c") for k in range(3, 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter()
+    found = draw_mix(docs).collect()
+    for r in found:
+        taken[r.target] += r.taken
+    assert len(found) == len(rows)
+    # All that a source misses of its target is half a word for each of the equal rows.
+    assert all(abs(words - target) <= 101 for target, words in taken.items())
