@@ -31,7 +31,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window as W, functions as F
 
+from gridlens.llm.broadcasts import sent_if_small
 from gridlens.llm.components import connected_components
+from gridlens.llm.shuffles import drop_old_shuffles
 from gridlens.llm.texts import LOWER, add_columns, free_memory, mix, runs, slices, windows, word_hashes
 from gridlens.session import cut_lineage
 
@@ -221,6 +223,13 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.mapInArrow(search, "leader long, key long")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Store a step's result and drop the shuffles that led to it."""
+    rows = cut_lineage(rows)
+    drop_old_shuffles(rows.sparkSession)
+    return rows
+
+
 def _rare_lists(sets: DataFrame) -> DataFrame:
     """Each set's rarest hashes, one more than it may lack of a set alike: hash, key, size, rank.
 
@@ -238,7 +247,7 @@ def _rare_lists(sets: DataFrame) -> DataFrame:
 def _search(sets: DataFrame) -> DataFrame:
     """Components of the sets (key, size, shingles) under links: vertex, component."""
     spark = sets.sparkSession
-    lists = _rare_lists(sets)
+    lists = _stored(_rare_lists(sets))
     # The smaller set of a pair shares at least six sevenths of its hashes.
     leads = F.expr("size - rank + 1 >= (6 * size + 6) div 7")
     components = spark.createDataFrame([], "vertex long, component long")
@@ -252,7 +261,7 @@ def _search(sets: DataFrame) -> DataFrame:
             .where("_low < _high AND _led")
             .select("hash")
         )
-        named = cut_lineage(named.join(open_lists, "hash"))
+        named = _stored(named.join(open_lists, "hash"))
         if named.isEmpty():
             return components
         leaders = (
@@ -269,7 +278,7 @@ def _search(sets: DataFrame) -> DataFrame:
             .select("leader", "key")
             .distinct()
         )
-        found = cut_lineage(_linked(pairs, sets))
+        found = _stored(_linked(pairs, sets))
         if not found.isEmpty():
             components = connected_components(found.union(components))
         lists = named.select("hash", "key", "size", "rank").join(leaders.select("hash", F.col("leader").alias("key")), ["hash", "key"], "left_anti")
@@ -282,7 +291,7 @@ def join_by_ngrams(docs: DataFrame) -> DataFrame:
     Two documents link when their sets of lower-cased five-word runs have a Jaccard likeness of
     at least 0.75; a text of fewer words is one run. ``component_id`` is the smallest doc_id
     reachable by links. Null and blank texts have no runs, link with nothing and keep their own
-    doc_id. Repeated rows are repeated in the result. Hashes have 64 bits and count as the words.
+    doc_id. Texts without a doc_id link others all the same. Repeated rows are repeated in the result. Hashes have 64 bits and count as the words.
     """
 
     def describe(data, bounds):
@@ -293,16 +302,17 @@ def join_by_ngrams(docs: DataFrame) -> DataFrame:
         found = [*shingle_sets(data, bounds)]
         return [[*map(set_key, found)], [*map(len, found)], [x.view(np.int64) for x in found]]
 
-    docs = docs.select("doc_id", "text")
+    # A row stands for all whose sets are equal. It is found again by its hash, as it may have no doc_id.
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     described = cut_lineage(add_columns(docs, "text", "n_shingles long, key long", describe))
     parts = posting_parts(described)
-    first = described.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
+    first = described.where("key IS NOT NULL").groupBy("key").agg(F.min("row").alias("row"), F.max("n_shingles").alias("size"))
     need = F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * 3 / 4) / 8))
-    near = first.join(_shared_postings(docs.select("text"), _low_hashes, parts), "key").where(F.col("shared") >= need).select("doc_id")
-    texts = docs.join(near, "doc_id", "left_semi").select("text")
-    sets = cut_lineage(add_columns(texts, "text", "key long, size long, shingles array<bigint>", expand))
+    near = _stored(first.join(_shared_postings(docs.select("text"), _low_hashes, parts), "key").where(F.col("shared") >= need).select("row"))
+    texts = docs.join(sent_if_small(near, F.lit("")), "row", "left_semi").select("text")
+    sets = _stored(add_columns(texts, "text", "key long, size long, shingles array<bigint>", expand))
     shared = _shared_postings(sets.select("key", "shingles"), _all_hashes, parts)
-    sets = cut_lineage(sets.join(shared, "key").where("4 * shared >= 3 * size").drop("shared").dropDuplicates(["key"]))
+    sets = _stored(sets.join(shared, "key").where("4 * shared >= 3 * size").drop("shared").dropDuplicates(["key"]))
 
     components = _search(sets).withColumnRenamed("vertex", "key")
     named = described.join(components, "key", "left").withColumn("component", F.coalesce("component", "key"))

@@ -50,6 +50,12 @@ def test_join_finds_exactly_the_linked_documents(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_texts_without_a_key_link_others(spark):
+    chain = [" ".join(f"w{k}" for k in range(a, a + 60)) for a in (0, 6, 12)]
+    docs = spark.createDataFrame([(1, chain[0]), (None, chain[1]), (3, chain[2]), (4, "alone")], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in join_by_ngrams(docs).collect()} == {(1, 1), (None, 1), (3, 1), (4, 4)}
+
+
 @pytest.mark.parametrize("per_partition", [5, 100_000])
 def test_components_have_their_smallest_member(spark, monkeypatch, per_partition):
     monkeypatch.setattr(components, "EDGES_PER_PARTITION", per_partition)
