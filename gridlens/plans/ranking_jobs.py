@@ -59,6 +59,8 @@ def rank_commodities_by_geometry(spark: SparkSession, data_dir: str) -> DataFram
     selection = G.geometry_cells(parsed_shapes(spark, data_dir), cells)
     codes = R.product_codes(cells, catalog, ("h", "p"))
     selected = selection.select("geom_id", "cell_id").join(cells.select("cell_id", "iso3", *codes), "cell_id")
+    # A geometry's cells meet before they become a row for each crop: the totals then need no further exchange.
+    selected = selected.repartition("geom_id", "iso3")
     totals = R.crop_totals(selected, catalog, ["geom_id", "iso3"], measures=("h", "p"))
     ranked = R.rank_within(totals, ["geom_id", "iso3", "measure"])
     return ranked.select("geom_id", "iso3", "measure", "code", "value", "rank")

@@ -55,6 +55,12 @@ def test_geometry_selection_has_no_pair_explosion(spark, sf0001):
     assert "BroadcastNestedLoopJoin" not in text
 
 
+def test_geometry_ranking_moves_cells_not_crop_rows(spark, sf0001):
+    text = plan_text(ranking_jobs.rank_commodities_by_geometry(spark, sf0001))
+    moved = re.findall(r"hashpartitioning\(([^)]*)\)", text)
+    assert moved and not [keys for keys in moved if "code#" in keys or "measure#" in keys], moved
+
+
 @pytest.mark.parametrize("name", sorted(set(jobs()) - {"query_router"}))
 def test_no_python_udfs(spark, sf0001, name):
     text = plan_text(jobs()[name](spark, sf0001))
