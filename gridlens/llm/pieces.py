@@ -67,7 +67,7 @@ class PieceCoder:
 
     def forget(self) -> None:
         """Drop all known parts."""
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
         self.characters = 0
 
     def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -136,27 +136,28 @@ class PieceCoder:
         lengths = np.array([*map(len, short)], np.int64)
         found, owner = self.merge_rounds(flat, np.repeat(np.arange(len(short)), lengths))
         ends = np.searchsorted(owner, np.arange(len(short) + 1))
-        found = found.tolist()
-        for k, p in enumerate(short):
-            self.known[p] = self._bytes(found[ends[k] : ends[k + 1]])
+        whole, cuts = found.astype(np.int32).tobytes(), (4 * ends).tolist()
+        self.known.update(zip(short, [whole[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)], strict=True))
+        for k in np.unique(owner[found < 0]).tolist():
+            self.known[short[k]] = self._bytes(found[ends[k] : ends[k + 1]].tolist())
         for p in parts:
             if len(p) > LONG_PART:
                 self.known[p] = self._bytes(self.merge_heap(self.symbol_of[[*map(ord, p)]].tolist()))
 
-    def _bytes(self, symbols: list[int]) -> tuple[int, ...]:
-        if min(symbols) >= 0:
-            return tuple(symbols)
-        return tuple(i for s in symbols for i in ([s] if s >= 0 else [self.byte_id[b] for b in chr(-1 - s).encode()]))
+    def _bytes(self, symbols: list[int]) -> bytes:
+        """The ids of a part as 32-bit integers, with byte pieces for characters that have no piece."""
+        ids = [i for s in symbols for i in ([s] if s >= 0 else [self.byte_id[b] for b in chr(-1 - s).encode()])]
+        return np.array(ids, np.int32).tobytes()
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Piece ids of each text, without begin or end ids."""
         cut = [_PART.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if new := {p for parts in cut for p in parts}.difference(self.known):
-            self._learn(sorted(new))
+        if new := set().union(*cut).difference(self.known):
+            self._learn([*new])
             self.characters += sum(map(len, new))
-        known = self.known
-        ids = [[i for p in parts for i in known[p]] for parts in cut]
-        if len(known) > MOST_PARTS or self.characters > MOST_CHARACTERS:
+        ids_of = self.known.__getitem__
+        ids = [np.frombuffer(b"".join(map(ids_of, parts)), np.int32).tolist() for parts in cut]
+        if len(self.known) > MOST_PARTS or self.characters > MOST_CHARACTERS:
             self.forget()
         return ids
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -42,6 +43,18 @@ def test_pieces_agree_with_the_library(spark):
         assert digests[key] == (len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
 
 
+def test_known_parts_take_little_memory():
+    coder = pieces.PieceCoder(os.path.join(FOLDER, "piece_bpe_32k.model"))
+    random.seed(6)
+    # Words made up for the test, as a corpus has many that occur once.
+    text = " ".join("".join(random.choices("abcdefghij", k=12)) for _ in range(20_000))
+    tracemalloc.start()
+    coder.encode([text])
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held / len(coder.known) < 260
+
+
 def test_pipeline_ends_with_token_ids(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(FOLDER, "piece_bpe_32k.model"))
     _, encode = corpus_pipeline.STAGES[-1]
