@@ -28,6 +28,8 @@ FLUSH = 1_000_000
 WARM_UP_DOCUMENTS = 400
 TRAINING_TOKENS = 1 << 19
 STREAMS = 256
+#: Words of the documents that are scored side by side; only their symbols are held, two bytes each.
+SCORED_TOKENS = 1 << 21
 
 
 @dataclass
@@ -180,31 +182,42 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     end = int(vocabulary.look(np.array([END_HASH]), np.array([0]))[0][0])
     base_weight = vocabulary.tokens + 0.5 * (vocabulary.words + 1)
 
+    def measure(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Symbols of a slice's words, the sums of each text, and the words that are not in the table."""
+        hashes, groups, bounds = tokens(data, bounds)
+        symbols, times = vocabulary.look(hashes, groups)
+        sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[bounds])
+        counted = np.where(times >= 0, np.log10(np.maximum(times, 0) + 0.5), 0.0)
+        grouped = np.where(symbols >= R.FREQUENT, counted - np.log10(vocabulary.group_weight[groups]), 0.0)
+        open_ones = times < 0
+        return symbols.astype(np.int16), np.diff(bounds), sums(times > 0), sums(counted), sums(grouped), sums(open_ones), hashes[open_ones]
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            parts = [(*tokens(data, bounds), rows) for rows, data, bounds in slices(batch, "text")]
-            if not parts:
-                continue
-            hashes, groups = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
-            bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[2]) for p in parts]))])
-            symbols, times = vocabulary.look(hashes, groups)
-            sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[bounds])
-            counted = np.where(times >= 0, np.log10(np.maximum(times, 0) + 0.5), 0.0)
-            grouped = symbols >= R.FREQUENT
-            found = R.log_likelihoods(weights, symbols, bounds, end) / np.log(10)
-            found += sums(np.where(grouped, counted - np.log10(vocabulary.group_weight[groups]), 0.0))
-            open_ones = times < 0
-            size, ids = len(bounds) - 1, batch.column("doc_id")
-            yield pa.RecordBatch.from_arrays(
+
+        def scored_rows(ids: list[pa.Array], parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            symbols, sizes, known, counted, grouped, open_ones, rare = map(np.concatenate, zip(*parts, strict=True))
+            found = R.log_likelihoods(weights, symbols, np.concatenate([[0], np.cumsum(sizes)]), end) / np.log(10)
+            return pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.arange(row, row + size)), ids, pa.array(np.diff(bounds)), pa.array(sums(times > 0).astype(np.int64)),
-                    pa.array(sums(counted) - np.diff(bounds) * np.log10(base_weight)), pa.array(found),
-                    pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(open_ones)])[bounds], hashes[open_ones]).cast(pa.list_(pa.int64())),
+                    pa.array(np.arange(row, row + len(sizes))), pa.concat_arrays(ids), pa.array(sizes), pa.array(known.astype(np.int64)),
+                    pa.array(counted - sizes * np.log10(base_weight)), pa.array(found + grouped),
+                    pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(open_ones)]), rare).cast(pa.list_(pa.int64())),
                 ],
                 ["row", "doc_id", "n_tokens", "known", "base", "score", "rare"],
             )
-            row += size
+
+        ids, parts, held = [], [], 0
+        for batch in batches:
+            for rows, data, bounds in slices(batch, "text"):
+                ids.append(rows.column("doc_id"))
+                parts.append(measure(data, bounds))
+                held += len(parts[-1][0])
+                if held >= SCORED_TOKENS:
+                    yield scored_rows(ids, parts)
+                    row, ids, parts, held = row + sum(map(len, ids)), [], [], 0
+        if parts:
+            yield scored_rows(ids, parts)
 
     scored = cut_lineage(docs.select("doc_id", "text").mapInArrow(
         score, "row long, doc_id long, n_tokens long, known long, base double, score double, rare array<bigint>"

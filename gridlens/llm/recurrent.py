@@ -11,6 +11,8 @@ CLASSES, WORDS_PER_CLASS, GROUPS = 32, 32, 8
 FREQUENT = CLASSES * WORDS_PER_CLASS
 SYMBOLS = FREQUENT + GROUPS
 INPUT, STATE = 16, 24
+#: States whose outputs are worked out at once.
+STATES = 1 << 15
 
 _SHAPES = {
     "embed": (SYMBOLS, INPUT), "enter": (INPUT, 3 * STATE), "bias": (3 * STATE,), "recur": (STATE, 3 * STATE),
@@ -150,11 +152,12 @@ class Trainer:
         self.flat -= scale * self.mean / (np.sqrt(self.square) + 1e-8)
 
 
-def log_likelihoods(flat: np.ndarray, symbols: np.ndarray, bounds: np.ndarray, end: int, window: int = 64) -> np.ndarray:
+def log_likelihoods(flat: np.ndarray, symbols: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
     """Natural log probability of each whole document, the sum over all its symbols.
 
     Documents run side by side, the longest first, and drop out as they end; the state is
-    carried from window to window to the last symbol.
+    carried on to the last symbol. Outputs are worked out for about STATES states at once,
+    so that memory does not grow with the number of documents.
     """
     view, sizes = _views(flat), np.diff(bounds)
     order = np.argsort(-sizes, kind="stable")
@@ -162,17 +165,19 @@ def log_likelihoods(flat: np.ndarray, symbols: np.ndarray, bounds: np.ndarray, e
     total, state = np.zeros(len(order)), np.zeros((len(order), STATE), np.float32)
     entered = view["embed"] @ view["enter"] + view["bias"]
     last = np.full(len(order), end)
-    for a in range(0, int(sizes[0]) if len(sizes) else 0, window):
-        states, targets, owners = [], [], []
-        for t in range(a, min(a + window, int(sizes[0]))):
-            open_ones = int(np.searchsorted(-sizes, -t, "left"))
-            state = _step(view, entered[last[:open_ones]], state[:open_ones])[0]
-            last = symbols[starts[:open_ones] + t]
-            states.append(state)
-            targets.append(last)
-            owners.append(np.arange(open_ones))
-        log = _output(view, np.concatenate(states), np.concatenate(targets))
-        total += np.bincount(np.concatenate(owners), log, len(total))
+    open_ones = np.searchsorted(-sizes, -np.arange(int(sizes[0]) if len(sizes) else 0), "left")
+    states, targets, owners, held = [], [], [], 0
+    for t, n in enumerate(open_ones.tolist()):
+        state = _step(view, entered[last[:n]], state[:n])[0]
+        last = symbols[starts[:n] + t]
+        states.append(state)
+        targets.append(last)
+        owners.append(np.arange(n))
+        held += n
+        if held >= STATES or t + 1 == len(open_ones):
+            log = _output(view, np.concatenate(states), np.concatenate(targets))
+            total += np.bincount(np.concatenate(owners), log, len(total))
+            states, targets, owners, held = [], [], [], 0
     result = np.empty(len(order))
     result[order] = total
     return result

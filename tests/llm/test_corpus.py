@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gridlens.llm import components
+from gridlens.llm import components, recurrent
 from gridlens.llm.fingerprint import fingerprint, likeness
 from gridlens.llm.language import languages_by_fold
 from gridlens.llm.language_model import score_documents
@@ -148,6 +149,18 @@ def test_scores_of_word_frequencies(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), total)
 
 
+def test_memory_of_scoring_does_not_grow_with_the_documents():
+    weights, peaks = recurrent.initial_weights(np.ones(recurrent.SYMBOLS)), []
+    for documents in (2_000, 10_000):
+        symbols = (np.arange(documents * 64) % recurrent.SYMBOLS).astype(np.int16)
+        tracemalloc.start()
+        found = recurrent.log_likelihoods(weights, symbols, np.arange(documents + 1) * 64, 0)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert len(found) == documents and (found < 0).all()
+    assert peaks[1] < 2 * peaks[0] and peaks[1] < 60e6
+
+
 def test_fingerprints_tell_likeness(spark):
     long = " ".join(f"w{k}" for k in range(300))
     rows = spark.createDataFrame([(long, long.upper()), (long, long[: len(long) // 2]), (long, "other"), (None, ""), ("a", None)], "a string, b string")
