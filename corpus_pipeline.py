@@ -20,21 +20,26 @@ from gridlens.llm.quality import learn_quality, score_quality
 from gridlens.session import work_path
 
 
-def _with_rows(docs: DataFrame) -> DataFrame:
-    """Texts beside their whole rows, so that no column of the documents can clash with a new one."""
-    return docs.select(F.struct("*").alias("_row"), "text")
+def _packed(docs: DataFrame) -> DataFrame:
+    """Texts beside all other columns in one, so that none of these can clash with a new one."""
+    return docs.select(F.struct(*(f"`{c}`" for c in docs.columns if c.lower() != "text")).alias("_row"), "text")
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return rows.select("_row.*", "text").select(*(f"`{c}`" for c in docs.columns))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told; null texts and texts without letters go."""
     model = learn_languages(docs)
-    return identify_languages(_with_rows(docs), model).where(F.col("lang_pred") != UNDETERMINED).select("_row.*")
+    return _unpacked(identify_languages(_packed(docs), model, keep_text=True).where(F.col("lang_pred") != UNDETERMINED), docs)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose quality score reaches the classifier's threshold."""
     model = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(_with_rows(docs), model).where("predicted = 1").select("_row.*")
+    return _unpacked(score_quality(_packed(docs), model, keep_text=True).where("predicted = 1"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

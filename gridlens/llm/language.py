@@ -127,8 +127,8 @@ def learn_languages(
     return LanguageModel(languages, feature, (marks.T @ dual).astype(np.float32))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to documents; the text column is dropped.
+def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` to documents; the text column is dropped unless ``keep_text`` is set.
 
     ``score`` runs from 0.5 (two languages equally likely) to 1. A text that is null or has
     no letter, and any text when the model knows no language, gets ``und`` with score 0.
@@ -153,7 +153,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
             score[a : a + step] = 1 / (1 + np.exp(-6.0 * lead))
         return [names[np.where(found, best, len(names) - 1)], np.where(found, score, 0.0)]
 
-    return add_columns(docs, text, "lang_pred string, score double", predict)
+    return add_columns(docs, text, "lang_pred string, score double", predict, keep_text=keep_text)
 
 
 def languages_by_fold(docs: DataFrame) -> DataFrame:

@@ -108,8 +108,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_texts: int = 8000, le
     return QualityModel(bias, weights)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", least: float = 0.7) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 if the score reaches ``least``); the text is dropped.
+def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", least: float = 0.7, keep_text: bool = False) -> DataFrame:
+    """Add ``score`` (0 to 1) and ``predicted`` (1 if the score reaches ``least``); the text is dropped unless ``keep_text`` is set.
 
     A text without words, or a null one, gets the score of the model's bias alone.
     """
@@ -119,7 +119,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", leas
         value = 1 / (1 + np.exp(-np.clip(total + model.bias, -30, 30)))
         return [value, (value >= least).astype(np.int32)]
 
-    return add_columns(docs, text, "score double, predicted int", score)
+    return add_columns(docs, text, "score double, predicted int", score, keep_text=keep_text)
 
 
 def quality_by_fold(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Iterator
 
@@ -115,20 +116,23 @@ def free_memory() -> None:
     """Give back what a finished task held, as Python workers wait for the next task or job with it."""
     gc.collect()
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it, and needs it
+        trim(0)
 
 
 def add_columns(
-    df: DataFrame, text: str, made: str, function: Callable[[np.ndarray, np.ndarray], list], done: Callable[[], None] = free_memory
+    df: DataFrame, text: str, made: str, function: Callable[[np.ndarray, np.ndarray], list], done: Callable[[], None] = free_memory,
+    keep_text: bool = False,
 ) -> DataFrame:
     """Add columns computed from whole texts, task by task.
 
     ``function`` gets a slice's bytes and row bounds and returns one sequence for
     each column of the schema ``made``. A column of the input that has the name of a
-    new one is replaced. The text column itself is kept only if it is selected twice
-    by the caller under another name. ``done`` is called at the end of each task.
+    new one is replaced. The text column itself is dropped unless ``keep_text`` is set.
+    ``done`` is called at the end of each task.
     """
     new = T.StructType.fromDDL(made)
-    names = {f.name.lower() for f in new} | {text.lower()}
+    names = {f.name.lower() for f in new} | (set() if keep_text else {text.lower()})
     kept = [f for f in df.schema if f.name.lower() not in names]
     types = [_arrow_type(f.dataType) for f in new]
 
@@ -141,7 +145,7 @@ def add_columns(
                 )
         done()
 
-    columns = [F.col(f"`{f.name}`") for f in kept] + [F.col(f"`{text}`")]
+    columns = [F.col(f"`{f.name}`") for f in kept] + ([] if keep_text else [F.col(f"`{text}`")])
     return df.select(*columns).mapInArrow(work, T.StructType(kept + list(new)))
 
 

@@ -211,6 +211,14 @@ def test_pipeline_stages_keep_the_columns(spark):
     assert docs.count() > 0
 
 
+def test_pipeline_sends_each_text_to_the_tasks_once(spark):
+    docs = spark.createDataFrame([(1, "some text", "en"), (2, None, "en"), (3, "1 2 3", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    plan = kept._jdf.queryExecution().analyzed().toString()
+    assert "MapInArrow" in plan and "text, text#" not in plan
+    assert [*map(tuple, kept.collect())] == [(1, "some text", "en")]
+
+
 def test_equal_rows_share_their_source_s_target(spark):
     rows = [(1, "a " * 100, "a")] * 60 + [(2, "b " * 100, "b")] * 200 + [(k, "c " * 100, "c") for k in range(3, 20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
