@@ -11,23 +11,21 @@ from __future__ import annotations
 import codecs
 import heapq
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
+from gridlens.llm.known_ids import KnownIds
 from gridlens.llm.texts import add_columns, free_memory
 
 SPACE = "▁"
-_PART = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _NONE = np.int64(1 << 40)
 #: Parts with more characters than this merge one pair at a time from a heap, as rounds would be many.
 LONG_PART = 256
-#: Known parts are forgotten beyond this number, or beyond so many characters in them.
-MOST_PARTS = 400_000
-MOST_CHARACTERS = 8_000_000
+#: New parts merged at once, so that the arrays of a round stay small.
+PARTS_AT_ONCE = 10_000
 
 codecs.register_error("one_for_each_byte", lambda e: ("\ufffd" * (e.end - e.start), e.end))
 
@@ -63,12 +61,7 @@ class PieceCoder:
             if model.is_control(k):
                 self.surface[k] = b""
         self.is_byte = np.array(byte)
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop all known parts."""
-        self.known: dict[str, bytes] = {}
-        self.characters = 0
+        self.known = KnownIds(self._encode_parts, np.dtype(np.int32))
 
     def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Place of each pair in the pair table, the last place for pairs that do not merge."""
@@ -129,37 +122,43 @@ class PieceCoder:
             offer(k)
         return [s for s, out in zip(symbols, gone, strict=True) if not out]
 
-    def _learn(self, parts: list[str]) -> None:
-        """Encode parts and keep them. Characters without a piece carry -1 - code point meanwhile."""
-        short = [p for p in parts if len(p) <= LONG_PART]
+    def _merge(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part. Characters without a piece carry -1 - code point meanwhile."""
+        short = [p if len(p) <= LONG_PART else "" for p in parts]
         flat = self.symbol_of[np.frombuffer("".join(short).encode("utf-32-le"), np.uint32)]
-        lengths = np.array([*map(len, short)], np.int64)
-        found, owner = self.merge_rounds(flat, np.repeat(np.arange(len(short)), lengths))
+        found, owner = self.merge_rounds(flat, np.repeat(np.arange(len(short)), [*map(len, short)]))
         ends = np.searchsorted(owner, np.arange(len(short) + 1))
         whole, cuts = found.astype(np.int32).tobytes(), (4 * ends).tolist()
-        self.known.update(zip(short, [whole[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)], strict=True))
+        ids = [whole[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         for k in np.unique(owner[found < 0]).tolist():
-            self.known[short[k]] = self._bytes(found[ends[k] : ends[k + 1]].tolist())
-        for p in parts:
-            if len(p) > LONG_PART:
-                self.known[p] = self._bytes(self.merge_heap(self.symbol_of[[*map(ord, p)]].tolist()))
+            ids[k] = self._bytes(found[ends[k] : ends[k + 1]].tolist())
+        for k, part in enumerate(parts):
+            if len(part) > LONG_PART:
+                ids[k] = self._bytes(self.merge_heap(self.symbol_of[[*map(ord, part)]].tolist()))
+        return ids
+
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts, and how many each has."""
+        spaced = [p.replace(" ", SPACE) for p in parts]
+        ids = [x for start in range(0, len(parts), PARTS_AT_ONCE) for x in self._merge(spaced[start : start + PARTS_AT_ONCE])]
+        return np.frombuffer(b"".join(ids), np.int32), np.array([*map(len, ids)]) // 4
 
     def _bytes(self, symbols: list[int]) -> bytes:
         """The ids of a part as 32-bit integers, with byte pieces for characters that have no piece."""
         ids = [i for s in symbols for i in ([s] if s >= 0 else [self.byte_id[b] for b in chr(-1 - s).encode()])]
         return np.array(ids, np.int32).tobytes()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text, without begin or end ids."""
-        cut = [_PART.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if new := set().union(*cut).difference(self.known):
-            self._learn([*new])
-            self.characters += sum(map(len, new))
-        ids_of = self.known.__getitem__
-        ids = [np.frombuffer(b"".join(map(ids_of, parts)), np.int32).tolist() for parts in cut]
-        if len(self.known) > MOST_PARTS or self.characters > MOST_CHARACTERS:
-            self.forget()
-        return ids
+        spaced = [f" {t.replace(SPACE, ' ')}".encode() if t else b"" for t in texts]
+        data, bounds = np.frombuffer(b"".join(spaced), np.uint8), np.cumsum([0, *map(len, spaced)])
+        begins = data == 32
+        begins[1:] &= data[:-1] != 32
+        begins[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts = np.flatnonzero(begins)
+        ids, ends = self.known.find(data, starts, np.append(starts, len(data))[1:])
+        cuts = ends[np.searchsorted(starts, bounds)].tolist()
+        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; bytes that form no character become replacement characters."""
@@ -187,11 +186,12 @@ def encode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     def encode(data, bounds):
         coder = piece_coder(model)
         whole = data.tobytes()
+        free_memory()  # what the slice before this one took
         ids = coder.encode([whole[a:b].decode() for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
-        return [[*map(len, ids)], ids, [*map(coder.decode, ids)]]
+        return [[*map(len, ids)], ids, [coder.decode(x.tolist()) for x in ids]]
 
     def done():
-        piece_coder(model).forget()
+        piece_coder(model).known.forget()
         free_memory()
 
     return add_columns(docs, text, "n_tokens long, ids array<int>, decoded string", encode, done)

@@ -1,12 +1,13 @@
-"""Stored ids of words: the same as the library's, whatever stands beside a word."""
+"""Stored ids of words: the same as the library's, whatever stands beside a word, and small."""
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from gridlens.llm import id_store, known_ids
+from gridlens.llm import id_store, known_ids, pieces
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -49,3 +50,15 @@ def test_words_that_share_a_slot_keep_their_own_ids():
         ids, ends = store.find(data, bounds[:-1], bounds[1:])
         assert ids.tolist() == data.tolist() and ends.tolist() == bounds.tolist()
     assert len(store) == 4
+
+
+def test_known_parts_are_held_as_ids_only():
+    coder = pieces.PieceCoder(os.path.join(FOLDER, "piece_bpe_32k.model"))
+    random.seed(9)
+    # Words made up for the test.
+    text = " ".join("".join(random.choices("abcdefghij", k=12)) for _ in range(20_000))
+    tracemalloc.start()
+    coder.encode([text])
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held / len(coder.known) < 100
