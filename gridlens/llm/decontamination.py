op13_overlap: count words by splitting texts at the gaps

Symptom: Counting the words of every document took about a quarter of the CPU time of op13_overlap.
Evidence: The counting stage used 19 CPU seconds on 0.10 GB. regexp_count matches each word and builds the list of matches only to take its size.
Fix: Texts are split at the characters between words, and empty ends are left out.
Effect: at 0.6 GB of input CPU 867 -> 612 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 6632 -> 4387 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 80 -> 81 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 401 -> 365 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -25,7 +25,6 @@ SHINGLE_WORDS = 3
 
 #: Characters between words: ASCII other than digits and letters.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def plain_words(text: Column) -> Column:
@@ -34,6 +33,11 @@ def plain_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(lowered, GAP, " "))
 
 
+def word_count(text: Column) -> Column:
+    """How many words a text has; a null text has none."""
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")).cast("long")
+
+
 def shingles(words: Column, size: int) -> Column:
     """Every run of ``size`` neighbouring words, in order, from text as ``plain_words`` returns it."""
     run = " ".join(["[^ ]++"] * size)
@@ -115,7 +119,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     named = named.groupBy("_doc").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     marked = hits.join(named, "_doc").select(F.col("_doc.doc_id").alias("_id"), F.col("_doc.text").alias("_text"), "n_hit", "items")
 
-    counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"), F.xxhash64("text").alias("_hash"))
+    counted = docs.select("doc_id", word_count(F.col("text")).alias("n_words"), F.xxhash64("text").alias("_hash"))
     joined = counted.join(marked, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text")), "left")
     hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return joined.select("doc_id", "n_words", hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"), (hit > 0).alias("contaminated"))

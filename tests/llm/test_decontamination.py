@@ -3,7 +3,9 @@
 import random
 import re
 
-from gridlens.llm.decontamination import benchmark_overlap
+from pyspark.sql import functions as F
+
+from gridlens.llm.decontamination import benchmark_overlap, word_count
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -55,3 +57,9 @@ def test_without_items_or_documents(spark):
     items = spark.createDataFrame([(1, "some words")], "item_id long, text string")
     assert [tuple(r) for r in benchmark_overlap(docs, items.limit(0)).collect()] == [(1, 2, 0, [], False)]
     assert benchmark_overlap(docs.limit(0), items).collect() == []
+
+
+def test_word_counts(spark):
+    texts = [None, "", " ", "!?", "a", " a", "a\n", "--a b--", "É à la_carte, d4", "x\x00y\x7fz", "日本 語"]
+    rows = spark.createDataFrame([*enumerate(texts)], "id int, text string").select("id", word_count(F.col("text"))).collect()
+    assert dict(map(tuple, rows)) == {k: len(words(text)) for k, text in enumerate(texts)}
